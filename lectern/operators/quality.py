@@ -1,0 +1,62 @@
+"""Warn-level key tests: ``unique`` and ``not_null``, reported, never raised."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lectern.schemas import QUALITY_REPORT
+
+
+def check_unique(df: DataFrame, col: str) -> DataFrame:
+    """Values (non-NULL) occurring more than once, with ``n_records``."""
+    return (df.where(F.col(col).isNotNull()).groupBy(col)
+            .agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1))
+
+
+def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is NULL."""
+    return df.where(F.col(col).isNull())
+
+
+def key_test_counts(df: DataFrame, model: str, col: str) -> DataFrame:
+    """Both tests of one key in a single pass: two report rows.
+
+    One grouped count by the key feeds both: ``unique`` counts groups of a
+    non-NULL value with more than one row; ``not_null`` sums the NULL group.
+    """
+    per_value = df.groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+    totals = per_value.agg(
+        F.count(F.when(F.col(col).isNotNull() & (F.col("n") > 1), True)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col(col).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+    )
+    rows = totals.select(F.explode(F.array(
+        F.struct(F.lit("unique").alias("test"), F.col("unique").cast("bigint").alias("failures")),
+        F.struct(F.lit("not_null").alias("test"), F.col("not_null").cast("bigint").alias("failures")),
+    )).alias("t"))
+    return rows.select(
+        F.lit(model).alias("model"), F.lit(col).alias("column_name"), F.col("t.test").alias("test"),
+        F.col("t.failures").alias("failures"),
+        F.when(F.col("t.failures") == 0, F.lit("pass")).otherwise(F.lit("warn")).alias("status"),
+    )
+
+
+def quality_report(tables: dict[str, DataFrame], checks: Sequence[tuple[str, str]]) -> DataFrame:
+    """Run ``unique`` and ``not_null`` on each (model, column) and union the outcomes."""
+    parts = [key_test_counts(tables[model], model, col) for model, col in checks]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in QUALITY_REPORT.fields])
+
+
+# The ten declared tests: both tests on the key of each of five models.
+DECLARED_KEY_TESTS = [
+    ("book_silver_stg", "book_id"),
+    ("book_gold", "book_id"),
+    ("fact_book", "book_id"),
+    ("dim_author", "author_dim_id"),
+    ("dim_genre", "genre_dim_id"),
+]
