@@ -25,9 +25,11 @@ SNAPSHOT = T.StructType([
     *[T.StructField(c, T.StringType()) for c in BRONZE_COLUMNS if c != "URL"],
 ])
 
-# Lake layout of a snapshot: bronze strings partitioned by year/month/run_date.
+# Lake layout of a snapshot: bronze strings and the page's fetch time,
+# partitioned by year/month/run_date.
 LAKE = T.StructType([
     *BRONZE.fields,
+    T.StructField("fetched_at", T.TimestampNTZType()),
     T.StructField("year", T.IntegerType()),
     T.StructField("month", T.IntegerType()),
     T.StructField("run_date", T.DateType()),

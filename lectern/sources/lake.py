@@ -22,10 +22,12 @@ def _as_date(run_date) -> dt.date:
 
 
 def lake_frame(df: DataFrame, run_date=None) -> DataFrame:
-    """Bronze strings plus the partition columns. ``run_date`` fixes the day when
-    the rows do not carry one."""
+    """Bronze strings, fetch time (NULL when unknown) and the partition columns.
+    ``run_date`` fixes the day when the rows do not carry one."""
     day = F.lit(_as_date(run_date)) if run_date is not None else F.col("run_date")
+    fetched = F.col("fetched_at") if "fetched_at" in df.columns else F.lit(None)
     return df.select(*[F.col(c).cast("string").alias(c) for c in BRONZE_COLUMNS],
+                     fetched.cast("timestamp_ntz").alias("fetched_at"),
                      F.year(day).alias("year"), F.month(day).alias("month"), day.alias("run_date"))
 
 
@@ -63,10 +65,11 @@ def read_snapshot(spark: SparkSession, lake: str, run_date) -> DataFrame:
 
 
 def read_snapshot_range(spark: SparkSession, lake: str, first, last) -> DataFrame:
-    """Rows of the days from ``first`` through ``last``, pruned to those folders."""
+    """Rows of the days from ``first`` through ``last`` with their fetch times,
+    pruned to those folders."""
     rows = read_lake(spark, lake).where(
         F.col("run_date").between(F.lit(_as_date(first)), F.lit(_as_date(last))))
-    return rows.select(*BRONZE_COLUMNS, "run_date")
+    return rows.select(*BRONZE_COLUMNS, "fetched_at", "run_date")
 
 
 def _ddl(schema: StructType) -> str:
