@@ -162,38 +162,56 @@ def is_index_page(url: Column) -> Column:
     return url == F.concat(url_base(url), F.lit("genres"))
 
 
-def extract_genre_links(pages: DataFrame) -> DataFrame:
-    """(page_id, run_date, genre, listing_url) per kept link on genre index pages."""
-    index = pages.where(is_index_page(F.col("url")))
-    hrefs = index.select("page_id", "run_date", url_base("url").alias("base"),
-                         F.explode(genre_index_links("html")).alias("href"))
+def parse_index_pages(pages: DataFrame) -> DataFrame:
+    """Genre index pages with their link hrefs: (page_id, url, run_date, fetched_at, hrefs)."""
+    return pages.where(is_index_page(F.col("url"))).select(
+        "page_id", "url", "run_date", "fetched_at", genre_index_links("html").alias("hrefs"))
+
+
+def genre_links_from(parsed_index: DataFrame) -> DataFrame:
+    """(page_id, run_date, genre, listing_url) per href with at least three '/' parts."""
+    hrefs = parsed_index.select("page_id", "run_date", url_base("url").alias("base"),
+                                F.explode("hrefs").alias("href"))
     parts = F.split("href", "/")
     return hrefs.where(F.size(parts) >= 3).select(
         "page_id", "run_date", F.get(parts, 2).alias("genre"),
         listing_url("href", "base").alias("listing_url"))
 
 
+def extract_genre_links(pages: DataFrame) -> DataFrame:
+    """(page_id, run_date, genre, listing_url) per kept link on genre index pages."""
+    return genre_links_from(parse_index_pages(pages))
+
+
 def latest_fetch(pages: DataFrame, keys=("url", "run_date")) -> DataFrame:
     """One fetch per (url, run_date): greatest fetched_at, then greatest page_id, with
     ``fetches`` = rows in the group. Works on any columns riding along."""
     return first_per_group(pages, list(keys), ["fetched_at", "page_id"], count_as="fetches", last=True)
 
 
-def extract_book_links(pages: DataFrame) -> DataFrame:
-    """(page_id, run_date, genre, book_url) per book box on the latest fetch of each listing.
+def parse_listing_pages(pages: DataFrame) -> DataFrame:
+    """Listing pages with their book-box hrefs: (page_id, url, run_date, fetched_at, hrefs)."""
+    return pages.where(F.col("url").contains(LISTING_MARKER)).select(
+        "page_id", "url", "run_date", "fetched_at", listing_links("html").alias("hrefs"))
+
 
-    Listing pages are parsed where they are scanned; only their link arrays
-    travel to the per-URL choice of the latest fetch.
+def book_links_from(parsed_listings: DataFrame) -> DataFrame:
+    """(page_id, run_date, url, genre, book_url, pos) from the latest fetch of each listing.
+
+    Only the small link arrays travel to the per-URL choice of the latest fetch.
     """
-    listings = pages.where(F.col("url").contains(LISTING_MARKER)).select(
-        "url", "run_date", "fetched_at", "page_id", listing_links("html").alias("hrefs"))
-    latest = latest_fetch(listings).drop("fetches")
+    latest = latest_fetch(parsed_listings).drop("fetches")
     return latest.select("page_id", "run_date", "url", genre_from_url("url").alias("genre"),
                          url_base("url").alias("base"), F.posexplode("hrefs").alias("pos", "href")) \
         .select("page_id", "run_date", "url", "genre", F.concat("base", "href").alias("book_url"), "pos")
 
 
-def book_page_fields(pages: DataFrame) -> DataFrame:
+def extract_book_links(pages: DataFrame) -> DataFrame:
+    """(page_id, run_date, url, genre, book_url, pos) per book box on the latest fetch of each listing."""
+    return book_links_from(parse_listing_pages(pages))
+
+
+def parse_book_pages(pages: DataFrame) -> DataFrame:
     """The raw listing fields of every stored book page (one row per fetch)."""
     books = pages.where(F.col("url").contains(BOOK_MARKER))
     parsed = books.select("page_id", "url", "run_date", "fetched_at", "http_status",
@@ -202,6 +220,9 @@ def book_page_fields(pages: DataFrame) -> DataFrame:
                          *[F.col(f"f.{c}").alias(c) for c in BOOK_FIELDS])
 
 
+book_page_fields = parse_book_pages
+
+
 # Field values of a link whose page was never fetched.
 MISSING_PAGE_RECORD = {"Title": SENTINEL, "Author": SENTINEL, "NumberOfPages": FAILED_NUMBER,
                        "PublishDate": SENTINEL, "RatingCount": FAILED_NUMBER,
@@ -221,16 +242,27 @@ def resolve_links(links: DataFrame, fields: DataFrame) -> DataFrame:
         *[F.when(F.col("found"), F.col(c)).otherwise(F.lit(MISSING_PAGE_RECORD[c])).alias(c) for c in BOOK_FIELDS])
 
 
-def extract_books(pages: DataFrame) -> DataFrame:
-    """Bronze records (ten strings, fetch time, run_date), one per book link, for the given pages.
+def assemble_records(parsed_index: DataFrame, parsed_listings: DataFrame, parsed_books: DataFrame,
+                     hold_unresolved: bool = False) -> DataFrame:
+    """Bronze records from parsed pages: one per book link reached from an index page.
 
     Listings are those linked from the day's index pages (a listing reached
-    twice counts twice); links come from their latest fetch; each link takes
-    the fields of the latest fetch of its book URL that day, or sentinels.
+    twice counts twice); links come from each listing's latest fetch; each
+    link takes the fields of the latest fetch of its book URL that day, or
+    sentinels when there is none — or, with ``hold_unresolved``, is left out
+    until its page arrives.
     """
-    reached = extract_genre_links(pages).select("run_date", F.col("listing_url").alias("url"))
-    links = extract_book_links(pages).join(reached, ["url", "run_date"])
-    chosen = latest_fetch(book_page_fields(pages)).drop("fetches")
+    reached = genre_links_from(parsed_index).select("run_date", F.col("listing_url").alias("url"))
+    links = book_links_from(parsed_listings).join(reached, ["url", "run_date"])
+    chosen = latest_fetch(parsed_books).drop("fetches")
+    if hold_unresolved:
+        chosen_keys = chosen.select(F.col("url").alias("book_url"), "run_date")
+        links = links.join(chosen_keys, ["book_url", "run_date"], "left_semi")
     records = resolve_links(links.select("run_date", "genre", "book_url"), chosen)
     return records.select(*BOOK_FIELDS[:2], F.col("genre").alias("Genre"),
                           *BOOK_FIELDS[2:], F.col("book_url").alias("URL"), "fetched_at", "run_date")
+
+
+def extract_books(pages: DataFrame) -> DataFrame:
+    """Bronze records (ten strings, fetch time, run_date), one per book link, for the given pages."""
+    return assemble_records(parse_index_pages(pages), parse_listing_pages(pages), parse_book_pages(pages))
