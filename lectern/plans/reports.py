@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions import top_shelf
+from lectern.functions.flags import top_shelf_met
 from lectern.plans.models import CALENDAR_END, CALENDAR_START
 from lectern.schemas import RATING_TYPE
 
@@ -78,7 +79,7 @@ def best_in_genre(gold: DataFrame, min_reviews: int = 10_000, k: int = 10,
 
 def top_shelf_books(gold: DataFrame, genre: str | None = None) -> DataFrame:
     """Books meeting all three top-shelf thresholds, optionally in one genre."""
-    rows = gold.distinct().where(top_shelf() == 1)
+    rows = gold.where(top_shelf_met()).distinct()
     if genre is not None:
         rows = rows.where(F.col("genre") == genre)
     return rows.select("book_id", "title", "author", "genre", "averagerating", "ratingcount",
