@@ -23,44 +23,55 @@ def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list(attribute)).alias("sig")))
 
 
-def signature_pairs(sigs: DataFrame, weight: F.Column | None = None) -> DataFrame:
+def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None) -> DataFrame:
     """(sig_a, sig_b, similarity) for distinct signatures sharing an attribute.
 
-    Default similarity is Jaccard: shared attributes over the union.
+    Only ``open_sigs`` (when given) are taken as ``sig_a``. Similarity is
+    Jaccard: shared attributes over the union.
     """
     distinct = sigs.select("sig").distinct()
     by_attr = distinct.select("sig", F.explode("sig").alias("attr"))
-    pairs = (by_attr.alias("a").join(by_attr.alias("b"), "attr")
+    left = by_attr if open_sigs is None else open_sigs.select("sig").select("sig", F.explode("sig").alias("attr"))
+    pairs = (left.alias("a").join(by_attr.alias("b"), "attr")
              .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct())
     inter = F.size(F.array_intersect("sig_a", "sig_b"))
     union = F.size(F.array_union("sig_a", "sig_b"))
-    sim = weight if weight is not None else (inter / union).cast("double")
-    return pairs.withColumn("similarity", sim)
+    return pairs.withColumn("similarity", (inter / union).cast("double"))
 
 
-def top_k_by_signature(sigs: DataFrame, item: str, k: int, score: F.Column | None = None,
-                       quality: DataFrame | None = None) -> DataFrame:
-    """(item, rank, other, score) — each item's ``k`` best others, ties by ``other`` ascending.
+def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame | None = None) -> DataFrame:
+    """(item, rank, other, similarity, quality) — each item's ``k`` best others.
 
-    ``score`` defaults to the signature similarity; with ``quality`` (item,
-    quality) it is similarity times the other item's quality.
+    Others are ranked by similarity descending, then by ``quality`` (item,
+    quality; higher first, 0 when missing) when given, then by ``other``
+    ascending. A signature with at least ``k + 1`` members fills every
+    member's list from its own members (similarity 1 beats any other
+    signature), so it needs no signature pairs at all; only the smaller
+    signatures look at their neighbours.
     """
     cands = sigs.select("sig", F.col(item).alias("other"))
     if quality is not None:
         cands = cands.join(quality.select(F.col(item).alias("other"), "quality"), "other", "left") \
-            .withColumn("quality", F.coalesce("quality", F.lit(0.0)))
+            .withColumn("quality", F.coalesce("quality", F.lit(0.0)).cast("double"))
     else:
-        cands = cands.withColumn("quality", F.lit(1.0))
+        cands = cands.withColumn("quality", F.lit(0.0))
     per_sig = Window.partitionBy("sig").orderBy(F.col("quality").desc(), F.col("other").asc())
-    heads = cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1).drop("r")
-    pairs = signature_pairs(sigs)
-    scored = (pairs.join(heads.withColumnRenamed("sig", "sig_b"), "sig_b")
-              .withColumn("score", (F.col("similarity") * F.col("quality")).cast("double")))
-    per_a = Window.partitionBy("sig_a").orderBy(F.col("score").desc(), F.col("other").asc())
-    best = scored.withColumn("r", F.row_number().over(per_a)).where(F.col("r") <= k + 1) \
-        .select("sig_a", "other", "score")
+    heads = (cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1)
+             .drop("r")).checkpoint()
+    sizes = sigs.groupBy("sig").agg(F.count(F.lit(1)).alias("members"))
+    full = sizes.where(F.col("members") > k).select("sig")
+    open_sigs = sizes.where(F.col("members") <= k).select("sig")
+    own = heads.join(full, "sig").select(F.col("sig").alias("sig_a"), "other",
+                                         F.lit(1.0).alias("similarity"), "quality")
+    pairs = signature_pairs(sigs, open_sigs)
+    scored = pairs.join(heads.withColumnRenamed("sig", "sig_b"), "sig_b")
+    order = [F.col("similarity").desc(), F.col("quality").desc(), F.col("other").asc()]
+    per_a = Window.partitionBy("sig_a").orderBy(*order)
+    near = (scored.withColumn("r", F.row_number().over(per_a)).where(F.col("r") <= k + 1)
+            .select("sig_a", "other", "similarity", "quality"))
+    best = own.unionByName(near)
     mine = sigs.select(item, F.col("sig").alias("sig_a"))
     offered = mine.join(best, "sig_a").where(F.col("other") != F.col(item))
-    per_item = Window.partitionBy(item).orderBy(F.col("score").desc(), F.col("other").asc())
+    per_item = Window.partitionBy(item).orderBy(*order)
     return (offered.withColumn("rank", F.row_number().over(per_item).cast("bigint"))
-            .where(F.col("rank") <= k).select(item, "rank", "other", "score"))
+            .where(F.col("rank") <= k).select(item, "rank", "other", "similarity", "quality"))

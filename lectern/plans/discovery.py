@@ -61,7 +61,7 @@ def read_next_by_genre_overlap(snapshots: DataFrame, k: int = 5) -> DataFrame:
     """Per URL, the ``k`` URLs with the most similar genre sets (Jaccard), ties by URL."""
     sigs = signatures(snapshots.where(F.col("Genre").isNotNull()), "URL", "Genre")
     top = top_k_by_signature(sigs, "URL", k)
-    return top.select("URL", "rank", F.col("other").alias("other_url"), F.col("score").alias("similarity"))
+    return top.select("URL", "rank", F.col("other").alias("other_url"), "similarity")
 
 
 def rating_quality(gold: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -87,12 +87,13 @@ def rating_quality(gold: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def read_next_recommender(snapshots: DataFrame, gold: DataFrame, k: int = 5) -> DataFrame:
-    """Per URL, ``k`` books to read next: genre-set similarity times learned book quality.
+    """Per URL, ``k`` books to read next: the most alike by listing genres, best first.
 
-    Candidates are books whose listing genres overlap the reader's book;
-    the score is the Jaccard similarity of the two genre sets times the
-    candidate's quality (``rating_quality``). Exact top-k per book, ties by URL.
+    Candidates are books whose listing genres overlap the reader's book,
+    ranked by the Jaccard similarity of the two genre sets, then by the
+    candidate's learned quality (``rating_quality``), then by URL. Exact
+    top-k per book.
     """
     sigs = signatures(snapshots.where(F.col("Genre").isNotNull()), "URL", "Genre")
     top = top_k_by_signature(sigs, "URL", k, quality=rating_quality(gold, snapshots))
-    return top.select("URL", "rank", F.col("other").alias("recommended_url"), "score")
+    return top.select("URL", "rank", F.col("other").alias("recommended_url"), "similarity", "quality")

@@ -139,10 +139,10 @@ def _jaccard_top(sets, k, quality=None):
             if v == u or not (su & sv):
                 continue
             sim = len(su & sv) / len(su | sv)
-            score = sim * (quality.get(v, 0.0) if quality is not None else 1.0)
-            cands.append((-score, v))
+            q = quality.get(v, 0.0) if quality is not None else 0.0
+            cands.append((-sim, -q, v))
         cands.sort()
-        out += [(u, i + 1, v, -s) for i, (s, v) in enumerate(cands[:k])]
+        out += [(u, i + 1, v, -s) for i, (s, _, v) in enumerate(cands[:k])]
     return sorted(out)
 
 
@@ -168,10 +168,10 @@ def test_recommender_matches_all_pairs(spark, small_dir):
     for url, genre in duck(small_dir).execute("SELECT URL, Genre FROM book_snapshots").fetchall():
         sets[url].add(genre)
     want = _jaccard_top(sets, 5, quality)
-    got = sorted(tuple(r) for r in discovery.read_next_recommender(spark, small_dir).collect())
+    got = sorted(tuple(r)[:4] for r in discovery.read_next_recommender(spark, small_dir).collect())
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g[:2] == w[:2] and math.isclose(g[3], w[3], rel_tol=1e-9)
+        assert g[:3] == w[:3] and math.isclose(g[3], w[3], rel_tol=1e-9)
 
 
 def test_overlap_with_a_hot_genre_is_exact(spark):
@@ -187,3 +187,20 @@ def test_overlap_with_a_hot_genre_is_exact(spark):
     got = sorted(tuple(r) for r in read_next_by_genre_overlap(df, k=3).collect())
     assert [g[:3] for g in got] == [w[:3] for w in want]
     assert not any(r[0] == "lonely" for r in got)
+
+
+def test_quality_ranked_top_k_with_a_hot_genre_is_exact(spark):
+    # Made-up listings and qualities: a large one-genre group, smaller mixed groups.
+    rows = [(f"u{i:04d}", "hot") for i in range(300)] + [(f"u{i:04d}", "b") for i in range(0, 300, 4)] + \
+        [(f"v{i:03d}", "b") for i in range(4)] + [(f"v{i:03d}", "c") for i in range(2)]
+    quality = {u: float((hash(u) % 97) / 10.0) for u, _ in rows}
+    from lectern.operators.similarity import signatures, top_k_by_signature
+    sigs = signatures(spark.createDataFrame(rows, "URL string, Genre string"), "URL", "Genre")
+    q = spark.createDataFrame(list(quality.items()), "URL string, quality double")
+    got = sorted((r["URL"], r["rank"], r["other"], r["similarity"])
+                 for r in top_k_by_signature(sigs, "URL", 4, quality=q).collect())
+    sets = defaultdict(set)
+    for u, g in rows:
+        sets[u].add(g)
+    want = _jaccard_top(sets, 4, quality)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
