@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lectern.functions.urls import page_kind
@@ -63,3 +63,22 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     out = per_kind.join(unresolved, ["run_date", "kind"], "left")
     return out.select("run_date", "kind", "fetches", "urls", "ok_urls", "retried_urls",
                       F.coalesce("unresolved", F.lit(0)).cast("bigint").alias("unresolved_links"))
+
+
+def listing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each book stands in each genre listing per crawl day, and how it moved.
+
+    position = 1-based place of the book's first box on the latest fetch of
+    the listing; prev_position is the place on the genre's previous crawl day
+    (NULL when the book was not listed there); moved = prev_position - position,
+    so a climb is positive.
+    """
+    links = extract.extract_book_links(crawl_pages(spark, data_dir))
+    placed = links.groupBy("run_date", "genre", "book_url").agg((F.min("pos") + 1).cast("bigint").alias("position"))
+    days = (links.select("genre", "run_date").distinct()
+            .withColumn("prev_run_date", F.lag("run_date").over(Window.partitionBy("genre").orderBy("run_date"))))
+    prev = placed.select("genre", F.col("run_date").alias("prev_run_date"), "book_url",
+                         F.col("position").alias("prev_position"))
+    out = placed.join(days, ["genre", "run_date"]).join(prev, ["genre", "prev_run_date", "book_url"], "left")
+    return out.select("run_date", "genre", "book_url", "position", "prev_run_date", "prev_position",
+                      (F.col("prev_position") - F.col("position")).alias("moved"))

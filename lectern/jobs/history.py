@@ -64,3 +64,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str, end=None) -> DataFrame
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.load_reconciliation(snapshots(spark, data_dir), load_runs(spark, data_dir))
+
+
+def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each genre's mean listed rating moves from week to week."""
+    return history.genre_rating_drift(snapshots(spark, data_dir))

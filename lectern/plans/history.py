@@ -179,3 +179,21 @@ def late_rows_report(snapshots: DataFrame) -> DataFrame:
         F.count(F.when(late, True)).alias("late"),
         F.coalesce(F.max(F.when(late, days_late())), F.lit(0)).cast("bigint").alias("max_days_late"),
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
+
+
+def genre_rating_drift(snapshots: DataFrame) -> DataFrame:
+    """Per genre and ISO week: listings, distinct books, mean listed rating and its change
+    since the genre's previous week with listings.
+
+    Failed extractions are left out and ratings that are not numbers are
+    ignored. The window runs over one row per (genre, week).
+    """
+    rows = snapshots.where(_valid_title()).withColumn("week_start", F.trunc("run_date", "week"))
+    weekly = rows.groupBy("Genre", "week_start").agg(
+        _count().alias("listings"), F.count_distinct("URL").alias("books"),
+        F.avg(safe_cast_decimal("AverageRating")).cast("double").alias("mean_rating"))
+    by_genre = Window.partitionBy("Genre").orderBy("week_start")
+    return weekly.select(
+        "Genre", "week_start", "listings", "books", "mean_rating",
+        F.lag("week_start").over(by_genre).alias("prev_week_start"),
+        (F.col("mean_rating") - F.lag("mean_rating").over(by_genre)).alias("rating_change"))

@@ -164,3 +164,29 @@ def test_crawl_health(spark, small_dir, odd_dir, which):
     want = sorted((day, k, *v) for (day, k), v in stats.items())
     got = sorted(tuple(r) for r in crawl.crawl_health(spark, data_dir).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_listing_positions(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    listing = [r for r in pages(data_dir) if "/most_read/" in r[1]]
+    place = {}
+    for page_id, url, day, _, _, html in latest(listing).values():
+        genre = url.split("/most_read/")[1]
+        for i, href in enumerate(box_links(html)):
+            place.setdefault((day, genre, base_of(url) + href), i + 1)
+    days = defaultdict(set)
+    for day, genre, _ in place:
+        days[genre].add(day)
+    want = []
+    for (day, genre, book), pos in place.items():
+        earlier = sorted(d for d in days[genre] if d < day)
+        prev_day = earlier[-1] if earlier else None
+        prev = place.get((prev_day, genre, book))
+        want.append((day, genre, book, pos, prev_day, prev, None if prev is None else prev - pos))
+    got = [tuple(r) for r in crawl.listing_positions(spark, data_dir).collect()]
+    assert sorted(got, key=_place_key) == sorted(want, key=_place_key)
+
+
+def _place_key(row):
+    return row[0], row[1], row[2]
