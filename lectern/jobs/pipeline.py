@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lectern.jobs.common import as_date, latest_run_date
 from lectern.jobs.crawl import pages_of_day
 from lectern.operators import extract
-from lectern.plans.pipeline import bronze_of, load_bronze, transform_day
+from lectern.plans.pipeline import bronze_of, daily_pipeline, load_bronze, transform_day
 from lectern.plans.stamps import run_stamp
 from lectern.plans.warehouse import Warehouse
 from lectern.sources.tables import gold_books, snapshots
@@ -59,6 +59,5 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date=None,
     """
     pages, day = pages_of_day(spark, data_dir, run_date)
     wh = warehouse or Warehouse.fresh(spark, "daily-refresh", prior_gold=gold_books(spark, data_dir))
-    load_bronze(wh, extract.extract_books(pages), day)
-    transform_day(wh, bronze_of(wh), run_stamp(day), strict=True)
+    daily_pipeline(wh, pages, day, run_stamp(day), strict=True)
     return top_shelf_report(wh)

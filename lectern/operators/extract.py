@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -81,6 +81,22 @@ def _as_text(value) -> str | None:
     return str(value)
 
 
+def extract_json_ld(root: Element) -> str | None:
+    """Raw body of the first ``application/ld+json`` script (entities stay encoded), or None."""
+    script = next((s for s in root.find_all("script") if s.attrs.get("type") == JSON_LD_TYPE), None)
+    return script.own_text() if script is not None else None
+
+
+def parse_json_ld(body: str | None):
+    """The parsed document, or None when the body is absent, empty or malformed."""
+    if not body:
+        return None
+    try:
+        return json.loads(body)
+    except ValueError:
+        return None
+
+
 def _listing_values(doc) -> tuple | None:
     """(name, author name, pages, ratings, rating, reviews), or None when a path is missing."""
     if not isinstance(doc, dict):
@@ -95,7 +111,31 @@ def _listing_values(doc) -> tuple | None:
             rating["ratingValue"], rating["reviewCount"])
 
 
-def _publish_text(root: Element) -> str:
+def extract_book_fields(doc) -> dict[str, str | None]:
+    """Title, author and the four numbers of a JSON-LD document — all or nothing.
+
+    One missing path (or no usable document) gives 'None' texts and '-1'
+    numbers. A JSON null is not missing: texts become NULL and numbers the
+    text 'None'. Numbers keep their shortest form (4.5, 320, 12.0).
+    """
+    values = _listing_values(doc)
+    if values is None:
+        return {"Title": SENTINEL, "Author": SENTINEL, "NumberOfPages": FAILED_NUMBER,
+                "RatingCount": FAILED_NUMBER, "AverageRating": FAILED_NUMBER,
+                "ReviewCount": FAILED_NUMBER}
+    name, author, pages, ratings, rating, reviews = values
+    return {"Title": _as_text(name), "Author": _as_text(author), "NumberOfPages": str(pages),
+            "RatingCount": str(ratings), "AverageRating": str(rating), "ReviewCount": str(reviews)}
+
+
+def extract_isbn(doc) -> str | None:
+    """The document's ``isbn``, read on its own; 'None' when it is absent."""
+    return _as_text(doc["isbn"]) if isinstance(doc, dict) and "isbn" in doc else SENTINEL
+
+
+def extract_publish_text(root: Element) -> str:
+    """Text after 'First published' in the second paragraph of the first
+    ``div.FeaturedDetails`` of the first ``div.BookDetails``, stripped; else 'None'."""
     details = root.find("div", class_token="BookDetails")
     featured = details.find("div", class_token="FeaturedDetails") if details is not None else None
     paragraphs = list(featured.find_all("p")) if featured is not None else []
@@ -106,34 +146,12 @@ def _publish_text(root: Element) -> str:
 
 
 def book_page_record(html: str | None) -> dict[str, str | None]:
-    """The raw listing fields of a book page, with the extractor's sentinel rules.
-
-    Title, author and the four numbers come from the first JSON-LD script and
-    are all-or-nothing: one missing path (or an unreadable script) gives
-    'None' texts and '-1' numbers. A JSON null is not missing: texts become
-    NULL and numbers the text 'None'. Numbers keep their shortest form.
-    ISBN is read on its own; the publish date comes from the details block.
-    """
+    """The raw listing fields of a book page, with the extractor's sentinel rules."""
     root = parse_html(html)
-    script = next((s for s in root.find_all("script") if s.attrs.get("type") == JSON_LD_TYPE), None)
-    doc = None
-    body = script.own_text() if script is not None else None
-    if body is not None:
-        try:
-            doc = json.loads(body)
-        except ValueError:
-            doc = None
-    values = _listing_values(doc)
-    if values is None:
-        record = {"Title": SENTINEL, "Author": SENTINEL, "NumberOfPages": FAILED_NUMBER,
-                  "RatingCount": FAILED_NUMBER, "AverageRating": FAILED_NUMBER,
-                  "ReviewCount": FAILED_NUMBER}
-    else:
-        name, author, pages, ratings, rating, reviews = values
-        record = {"Title": _as_text(name), "Author": _as_text(author), "NumberOfPages": str(pages),
-                  "RatingCount": str(ratings), "AverageRating": str(rating), "ReviewCount": str(reviews)}
-    record["ISBN"] = _as_text(doc["isbn"]) if isinstance(doc, dict) and "isbn" in doc else SENTINEL
-    record["PublishDate"] = _publish_text(root)
+    doc = parse_json_ld(extract_json_ld(root))
+    record = extract_book_fields(doc)
+    record["ISBN"] = extract_isbn(doc)
+    record["PublishDate"] = extract_publish_text(root)
     return {k: record[k] for k in BOOK_FIELDS}
 
 
@@ -155,6 +173,12 @@ def book_fields(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([book_page_record(h) for h in html], columns=BOOK_FIELDS)
 
 
+@pandas_udf(T.StringType())
+def json_ld_text(html: pd.Series) -> pd.Series:
+    """Column form of ``extract_json_ld``: the raw JSON-LD body of each page."""
+    return html.map(lambda h: extract_json_ld(parse_html(h)))
+
+
 # ---------------------------------------------------------------- DataFrame operators
 
 

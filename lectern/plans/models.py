@@ -18,9 +18,9 @@ from lectern.functions import (
 from lectern.functions.calendar import calendar_columns
 from lectern.functions.text import SENTINEL
 from lectern.operators.relational import (
-    DuplicateKeyError, dedupe, first_per_group, load_passes, mark_value, require_unique, upsert,
+    first_per_group, load_passes, mark_value, require_unique, upsert,
 )
-from lectern.schemas import FACT, GOLD, SILVER
+from lectern.schemas import FACT, GOLD
 
 # Survivor order among listings of one raw (Title, Author): genre first, so a
 # book listed in several genres keeps the alphabetically first one.
@@ -182,8 +182,3 @@ def latest_silver_per_book(daily_silver: DataFrame) -> DataFrame:
     return first_per_group(daily_silver.select("run_date", *GOLD.fieldNames()), ["book_id"],
                            ["run_date"], last=True).select(*GOLD.fieldNames())
 
-
-__all__ = [
-    "DuplicateKeyError", "book_gold", "book_silver", "dedupe", "dedupe_listings", "dim_author",
-    "dim_date", "dim_genre", "fact_book", "fact_rows", "latest_silver_per_book", "to_gold_rows",
-]

@@ -9,6 +9,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lectern.operators.extract import extract_books
 from lectern.operators.quality import DECLARED_KEY_TESTS, quality_report
 from lectern.operators.relational import DuplicateKeyError, duplicate_keys, require_unique
 from lectern.plans.cleaning import daily_silver
@@ -119,6 +120,18 @@ def ingest_day(wh: Warehouse, records: DataFrame, run_date: dt.date) -> int:
     return load_bronze(wh, records, run_date)
 
 
+def daily_pipeline(wh: Warehouse, pages: DataFrame, run_date: dt.date, run_ts: dt.datetime,
+                   strict: bool = True) -> DataFrame:
+    """One day from stored pages to the checked star schema; returns the fact table.
+
+    Extracts the day's records, lands the snapshot and bronze, then runs the
+    transformation on the new bronze. The first failing step stops the chain;
+    every table written before it stays valid.
+    """
+    load_bronze(wh, extract_books(pages.where(F.col("run_date") == F.lit(run_date))), run_date)
+    return transform_day(wh, bronze_of(wh), run_ts, strict=strict)
+
+
 def bronze_of(wh: Warehouse) -> DataFrame:
     return wh.spark.table(wh.bronze_table)
 
@@ -127,5 +140,5 @@ def snapshot_of(wh: Warehouse, run_date: dt.date) -> DataFrame:
     return read_snapshot(wh.spark, wh.lake, run_date)
 
 
-__all__ = ["build_star", "checked_silver", "ingest_day", "load_bronze", "replay_snapshots",
+__all__ = ["build_star", "checked_silver", "daily_pipeline", "ingest_day", "load_bronze", "replay_snapshots",
            "report_key_tests", "to_gold_rows", "transform_day"]

@@ -68,3 +68,9 @@ class VersionedTable:
         conformed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
         conformed.write.mode("errorifexists").parquet(target)
         return target
+
+
+def materialize_table(df: DataFrame, table: VersionedTable) -> DataFrame:
+    """Rebuild a table in full from ``df`` (a new version) and return it as stored."""
+    table.write(df)
+    return table.read()
