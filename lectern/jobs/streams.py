@@ -50,10 +50,11 @@ def streaming_snapshot_upsert(spark: SparkSession, data_dir: str, root: str | No
     return gold_of(table)
 
 
-def streaming_page_extract(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_page_extract(spark: SparkSession, data_dir: str, root: str | None = None,
+                           complete_after_days: int | None = None) -> DataFrame:
     """Listing records extracted by a stream over the stored pages, landed in the lake."""
     root = root or new_workspace(spark, "stream-pages")
-    extractor = PageExtractStream(spark, root, f"{root}/lake")
+    extractor = PageExtractStream(spark, root, f"{root}/lake", complete_after_days)
     stream = table_stream(spark, data_dir, "crawl_pages", CRAWL_PAGES)
     extractor.start(stream, f"{root}/checkpoint").awaitTermination()
     extractor.finalize()

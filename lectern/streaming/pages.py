@@ -6,12 +6,17 @@ once (index links, listing links, book fields) and stores the parsed pieces
 under its batch id, so a replayed batch overwrites its own pieces instead of
 adding them twice. The run dates the batch touched are then reassembled from
 all pieces seen so far and rewritten in the lake; links whose book page has
-not arrived are held back. When the stream has caught up, ``finalize`` writes
-every run date in full, giving a never-fetched page its sentinel record.
+not arrived are held back until the run date is complete: with
+``complete_after_days`` set, a run date counts as complete once pages of a
+run date that many days later have arrived; in any case ``finalize`` (run
+when the stream has caught up) writes every run date in full, giving a
+never-fetched page its sentinel record.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,10 +30,12 @@ PIECES = ("index", "listings", "books")
 
 
 class PageExtractStream:
-    def __init__(self, spark: SparkSession, root: str, lake_path: str):
+    def __init__(self, spark: SparkSession, root: str, lake_path: str,
+                 complete_after_days: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.lake_path = lake_path
+        self.complete_after_days = complete_after_days
 
     def _piece_path(self, kind: str) -> str:
         return f"{self.root}/parsed/{kind}"
@@ -61,11 +68,42 @@ class PageExtractStream:
         records = assemble_records(index, listings, books, hold_unresolved=hold_unresolved)
         lake.write_snapshot(records, self.lake_path)
 
+    def _latest_day(self, before_batch: int | None = None) -> dt.date | None:
+        """Greatest run date among the stored pieces (of batches before ``before_batch``)."""
+        latest = None
+        for kind in PIECES:
+            path = self._piece_path(kind)
+            if not storage.exists(self.spark, path):
+                continue
+            df = self.spark.read.parquet(path)
+            if before_batch is not None:
+                df = df.where(F.col("batch_id") < before_batch)
+            day = df.agg(F.max("run_date").alias("d")).first()["d"]
+            latest = day if latest is None or (day is not None and day > latest) else latest
+        return latest
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             self._store(batch, batch_id)
-            self._write_days(batch.select("run_date").distinct(), hold_unresolved=True)
+            touched = batch.select("run_date").distinct()
+            if self.complete_after_days is None:
+                self._write_days(touched, hold_unresolved=True)
+                return
+            lag = dt.timedelta(days=self.complete_after_days)
+            now, before = self._latest_day(), self._latest_day(before_batch=batch_id)
+            if now is None:
+                return
+            cutoff = now - lag
+            self._write_days(touched.where(F.col("run_date") > F.lit(cutoff)), hold_unresolved=True)
+            newly = F.col("run_date") <= F.lit(cutoff)
+            if before is not None:
+                newly = newly & (F.col("run_date") > F.lit(before - lag))
+            complete = touched.where(F.col("run_date") <= F.lit(cutoff))
+            index = self._pieces()[0]
+            if index is not None:
+                complete = complete.unionByName(index.select("run_date").distinct().where(newly)).distinct()
+            self._write_days(complete, hold_unresolved=False)
         finally:
             batch.unpersist()
 

@@ -96,3 +96,10 @@ def test_page_stream_matches_batch_extraction(spark, small_dir):
     days = [r[0] for r in pages.select("run_date").distinct().collect()]
     per_day = sum(crawl.extract_books(spark, small_dir, d).count() for d in days)
     assert len(got) == per_day
+
+
+def test_page_stream_completes_days_as_later_days_arrive(spark, small_dir):
+    pages = crawl_pages(spark, small_dir)
+    folder = split_table(spark, pages.orderBy("run_date"), "crawl_pages", 6, seed=11)
+    got = spark_rows(streams.streaming_page_extract(spark, folder, root=fresh_root(), complete_after_days=1))
+    assert got == spark_rows(extract_books(pages).drop("fetched_at"))
