@@ -13,18 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from lectern.session import materialise
 
 
 def connected_components(membership: DataFrame, item: str = "item", group: str = "group",
                          max_rounds: int = 100) -> DataFrame:
     """(item, component, size): the component's label is its smallest item."""
-    edges = membership.select(item, group).distinct().checkpoint()
-    labels = edges.groupBy(item).agg(F.min(item).alias("label")).checkpoint()
+    edges = materialise(membership.select(item, group).distinct())
+    labels = materialise(edges.groupBy(item).agg(F.min(item).alias("label")))
     for _ in range(max_rounds):
         group_label = (edges.join(labels, item).groupBy(group).agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, group).groupBy(item).agg(F.min("glabel").alias("label")))
-        merged = (proposed.join(labels.withColumnRenamed("label", "old"), item)
-                  .select(item, F.least("label", "old").alias("label"), "old")).checkpoint()
+        merged = materialise(proposed.join(labels.withColumnRenamed("label", "old"), item)
+                             .select(item, F.least("label", "old").alias("label"), "old"))
         changed = merged.where(F.col("label") != F.col("old")).limit(1).count()
         labels = merged.select(item, "label")
         if changed == 0:

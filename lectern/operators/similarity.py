@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from lectern.session import materialise
 
 
 def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
@@ -56,8 +57,8 @@ def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame |
     else:
         cands = cands.withColumn("quality", F.lit(0.0))
     per_sig = Window.partitionBy("sig").orderBy(F.col("quality").desc(), F.col("other").asc())
-    heads = (cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1)
-             .drop("r")).checkpoint()
+    heads = materialise(cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1)
+                        .drop("r"))
     sizes = sigs.groupBy("sig").agg(F.count(F.lit(1)).alias("members"))
     full = sizes.where(F.col("members") > k).select("sig")
     open_sigs = sizes.where(F.col("members") <= k).select("sig")

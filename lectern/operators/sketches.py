@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from lectern.session import materialise
 
 
 def approx_distinct_with_exact_tail(df: DataFrame, group: str, value: str, rsd: float = 0.01,
@@ -82,7 +83,7 @@ def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, epsilon: floa
     summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_misra_gries(k), _SUMMARY)
     # At most k counters per partition: small enough to materialise once and
     # read twice (for N and for the counters) without recomputing the summaries.
-    merged = summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")).checkpoint()
+    merged = materialise(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")))
     n = merged.where("is_total").agg(F.sum("count").alias("n")).first()["n"] or 0
     counters = merged.where(~F.col("is_total")).select("item", "count")
     return counters.where(F.col("count") >= F.lit((support - epsilon) * n)).select(

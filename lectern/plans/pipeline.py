@@ -22,6 +22,7 @@ from lectern.schemas import BRONZE, GOLD
 from lectern.sources.lake import (
     ensure_table, read_snapshot, register_external, truncate_and_load, write_snapshot,
 )
+from lectern.session import materialise
 
 
 def load_bronze(wh: Warehouse, records: DataFrame, run_date: dt.date) -> int:
@@ -52,7 +53,7 @@ def checked_silver(bronze: DataFrame, strict: bool = True) -> DataFrame:
     here, before any table is written) and cuts the lineage that the key
     check and the write would otherwise both recompute.
     """
-    silver = book_silver(bronze, strict=strict).checkpoint(eager=True)
+    silver = materialise(book_silver(bronze, strict=strict))
     require_unique(silver, ["book_id"], "silver")
     return silver
 
@@ -104,7 +105,7 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame) -> DataFrame:
     equals upserting the days one by one, because a later day's row always
     replaces an earlier one. A key twice within one day's silver fails the run.
     """
-    silver = daily_silver(rows, strict=False).checkpoint(eager=True)
+    silver = materialise(daily_silver(rows, strict=False))
     clash = duplicate_keys(silver, ["run_date", "book_id"]).limit(1).collect()
     if clash:
         raise DuplicateKeyError(f"silver of {clash[0]['run_date']}: key {clash[0]['book_id']} occurs twice")

@@ -66,3 +66,13 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of one input table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialise(df):
+    """Reliably checkpoint ``df`` (eagerly) into the shared checkpoint folder.
+
+    Cuts long lineages and lets a lost executor's work be re-read instead of
+    recomputed; the folder is the cluster's ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -23,6 +23,7 @@ from lectern.plans.models import LISTING_ORDER, silver_columns
 from lectern.plans.stamps import run_stamp_col
 from lectern.schemas import GOLD
 from lectern.sources.versioned import VersionedTable
+from lectern.session import materialise
 
 RAW_FIELDS = ["URL", "fetched_at", "Genre", "NumberOfPages", "PublishDate", "RatingCount",
               "AverageRating", "ReviewCount", "ISBN"]
@@ -100,7 +101,7 @@ def start_gold_upsert(spark: SparkSession, stream: DataFrame, state_path: str, p
                            seed=seed_state(prior_gold, candidate_type))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        candidates = batch_candidates(batch).checkpoint()
+        candidates = materialise(batch_candidates(batch))
         table.write(merge_candidates(table.read(), candidates))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
