@@ -15,7 +15,7 @@ from lectern.schemas import GOLD
 from lectern.sources import lake
 from lectern.sources.tables import snapshots
 from lectern.sources.versioned import VersionedTable
-from tests.conftest import spark_rows
+from tests.conftest import duck_rows, spark_rows
 
 
 def rows(df):
@@ -107,3 +107,45 @@ def test_backfill_scans_only_the_days_in_range(spark, small_dir):
     assert "PartitionFilters" in plan and "2025-02-01" in plan and "2025-02-03" in plan
     assert {r[0] for r in part.select("run_date").distinct().collect()} == {
         dt.date(2025, 2, 1), dt.date(2025, 2, 2), dt.date(2025, 2, 3)}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_daily_refresh_matches_transform_of_extracted_bronze(spark, small_dir, odd_dir, which):
+    """The flagship run equals: extract the day, then the reference transformation SQL on it."""
+    from pathlib import Path
+
+    import duckdb
+
+    from lectern.jobs.crawl import extract_books
+    from lectern.jobs.pipeline import daily_refresh
+
+    data_dir = small_dir if which == "small" else odd_dir
+    day = spark.read.parquet(f"{data_dir}/crawl_pages.parquet").agg(F.max("run_date")).first()[0]
+    bronze = extract_books(spark, data_dir, day).toPandas()
+    bronze["run_date"] = day
+    bronze["fetched_at"] = None
+    con = duckdb.connect()
+    con.register("bronze_rows", bronze)
+    con.execute("CREATE VIEW book_snapshots AS SELECT URL, run_date, CAST(fetched_at AS TIMESTAMP) AS fetched_at, "
+                "Title, Author, Genre, NumberOfPages, PublishDate, RatingCount, AverageRating, ReviewCount, ISBN "
+                "FROM bronze_rows")
+    con.execute(f"CREATE VIEW gold_books AS SELECT * FROM read_parquet('{data_dir}/gold_books.parquet')")
+    sql = (Path(__file__).resolve().parents[1] / "lectern" / "jobs" / "daily_transform.sql").read_text()
+    fact = con.execute(sql).fetchdf()
+    con.register("fact_rows", fact)
+    gold_names = con.execute(
+        "SELECT DISTINCT md5(author) AS author_dim_id, author FROM gold_books WHERE author IS NOT NULL "
+        "UNION SELECT DISTINCT md5(replace(replace(replace(Author, '&apos;', ''''), '&amp;', '&'), '&quot;', '\"')), "
+        "replace(replace(replace(Author, '&apos;', ''''), '&amp;', '&'), '&quot;', '\"') FROM book_snapshots "
+        "WHERE Author IS NOT NULL").fetchdf()
+    con.register("names", gold_names)
+    want = duck_rows(con, """
+        SELECT f.book_id, f.title, n.author, g.genre, CAST(f.averagerating AS DECIMAL(38, 9)),
+               f.ratingcount, f.reviewcount, f.bookurl
+        FROM fact_rows f
+        LEFT JOIN names n ON n.author_dim_id = f.author_dim_id
+        LEFT JOIN (SELECT DISTINCT genre FROM (SELECT genre FROM gold_books UNION SELECT Genre FROM book_snapshots)) g
+          ON md5(g.genre) = f.genre_dim_id
+        WHERE f.topshelf = 1""")
+    got = spark_rows(daily_refresh(spark, data_dir))
+    assert got == want
