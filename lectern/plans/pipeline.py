@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lectern.operators.extract import extract_books
 from lectern.operators.quality import DECLARED_KEY_TESTS, quality_report
-from lectern.operators.relational import DuplicateKeyError, duplicate_keys, require_unique
+from lectern.operators.relational import DuplicateKeyError, duplicate_keys, mark_value, require_unique
 from lectern.plans.cleaning import daily_silver
 from lectern.plans.models import (
     book_gold, book_silver, dim_author, dim_genre, fact_book, latest_silver_per_book, to_gold_rows,
@@ -103,15 +103,20 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame) -> DataFrame:
     at once (lenient dates), stamped with its run date at 15:00; per book the
     row of its latest day wins, and books not seen keep their gold row. This
     equals upserting the days one by one, because a later day's row always
-    replaces an earlier one. A key twice within one day's silver fails the run.
+    replaces an earlier one. Days stamped before gold's newest load are
+    skipped, as a day-by-day upsert would refuse them. A key twice within one
+    day's silver fails the run.
     """
+    previous = wh.gold.read()
+    mark = mark_value(previous, "insertdatetime")
+    if mark is not None:
+        rows = rows.where(run_stamp_col("run_date") >= F.lit(mark))
     silver = materialise(daily_silver(rows, strict=False))
     clash = duplicate_keys(silver, ["run_date", "book_id"]).limit(1).collect()
     if clash:
         raise DuplicateKeyError(f"silver of {clash[0]['run_date']}: key {clash[0]['book_id']} occurs twice")
     stamped = silver.withColumn("insertdatetime", run_stamp_col("run_date"))
     latest = latest_silver_per_book(stamped)
-    previous = wh.gold.read()
     kept = previous.join(latest.select("book_id"), "book_id", "left_anti")
     wh.gold.write(kept.select(*GOLD.fieldNames()).unionByName(latest))
     return wh.gold.read()
