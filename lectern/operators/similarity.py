@@ -15,8 +15,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+
 from lectern.session import materialise
 
+# Salt buckets spreading one attribute's signatures over several join tasks.
+DEFAULT_SALT_BUCKETS = 16
+
 
 def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
     """(item, sig): each item's sorted distinct attribute set."""
@@ -24,20 +28,33 @@ def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
             .agg(F.sort_array(F.collect_list(attribute)).alias("sig")))
 
 
-def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None) -> DataFrame:
+def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None,
+                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
     """(sig_a, sig_b, similarity) for distinct signatures sharing an attribute.
 
     Only ``open_sigs`` (when given) are taken as ``sig_a``. Similarity is
-    Jaccard: shared attributes over the union.
+    Jaccard: shared attributes over the union. Signatures meet through their
+    attributes; a popular attribute would send all its signatures to one
+    task, so the ``sig_a`` side is salted into ``salt_buckets`` and the
+    ``sig_b`` side is copied once per bucket. Each pair is emitted once, by
+    its smallest shared attribute, so no deduplication shuffle follows.
     """
     distinct = sigs.select("sig").distinct()
     by_attr = distinct.select("sig", F.explode("sig").alias("attr"))
-    left = by_attr if open_sigs is None else open_sigs.select("sig").select("sig", F.explode("sig").alias("attr"))
-    pairs = (left.alias("a").join(by_attr.alias("b"), "attr")
-             .select(F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")).distinct())
-    inter = F.size(F.array_intersect("sig_a", "sig_b"))
+    left_sigs = distinct if open_sigs is None else open_sigs.select("sig")
+    left = left_sigs.select("sig", F.explode("sig").alias("attr"),
+                            F.pmod(F.xxhash64("sig"), F.lit(salt_buckets)).alias("salt"))
+    right = by_attr.select("sig", "attr", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
+    # The join multiplies rows, so its width is fixed at the shuffle setting rather
+    # than left to size-based coalescing of its (much smaller) inputs.
+    width = int(sigs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = left.repartition(width, "attr", "salt")
+    met = (left.alias("a").join(right.alias("b"), ["attr", "salt"])
+           .select("attr", F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")))
+    shared = F.array_intersect("sig_a", "sig_b")
+    pairs = met.where(F.col("attr") == F.array_min(shared)).drop("attr")
     union = F.size(F.array_union("sig_a", "sig_b"))
-    return pairs.withColumn("similarity", (inter / union).cast("double"))
+    return pairs.withColumn("similarity", (F.size(shared) / union).cast("double"))
 
 
 def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame | None = None) -> DataFrame:
@@ -50,6 +67,7 @@ def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame |
     signature), so it needs no signature pairs at all; only the smaller
     signatures look at their neighbours.
     """
+    sigs = materialise(sigs)
     cands = sigs.select("sig", F.col(item).alias("other"))
     if quality is not None:
         cands = cands.join(quality.select(F.col(item).alias("other"), "quality"), "other", "left") \
@@ -57,8 +75,7 @@ def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame |
     else:
         cands = cands.withColumn("quality", F.lit(0.0))
     per_sig = Window.partitionBy("sig").orderBy(F.col("quality").desc(), F.col("other").asc())
-    heads = materialise(cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1)
-                        .drop("r"))
+    heads = cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1).drop("r")
     sizes = sigs.groupBy("sig").agg(F.count(F.lit(1)).alias("members"))
     full = sizes.where(F.col("members") > k).select("sig")
     open_sigs = sizes.where(F.col("members") <= k).select("sig")
