@@ -79,7 +79,7 @@ def bronze_validation(spark: SparkSession, data_dir: str,
     flagged = checked.where(F.size("problems") > 0)
     (flagged.write.partitionBy("run_date").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(wh.quarantine))
-    stored = spark.read.parquet(wh.quarantine)
+    stored = spark.read.schema(flagged.schema).parquet(wh.quarantine)
     return stored.select("URL", "run_date", "fetched_at", "Title", "Author", "Genre", "NumberOfPages",
                          "PublishDate", "RatingCount", "AverageRating", "ReviewCount", "ISBN", "problems")
 

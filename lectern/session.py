@@ -9,8 +9,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time, adaptive execution with skew
-# handling, and no web UI.
+# handling, and no web UI. Broadcast joins are chosen only by adaptive
+# execution from measured shuffle sizes (never from static estimates, which
+# can undercount after explodes and joins); anything larger stays a
+# sort-merge join.
 DEFAULT_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -19,11 +19,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.operators.extract import (
     assemble_records, parse_book_pages, parse_index_pages, parse_listing_pages,
 )
+from lectern.schemas import CRAWL_PAGES
 from lectern.sources import lake, storage
 
 PIECES = ("index", "listings", "books")
@@ -40,11 +42,23 @@ class PageExtractStream:
     def _piece_path(self, kind: str) -> str:
         return f"{self.root}/parsed/{kind}"
 
+    def _piece_schema(self, kind: str) -> T.StructType:
+        """Declared schema of a stored piece: what its parser yields, plus the batch id."""
+        empty = self.spark.createDataFrame([], CRAWL_PAGES)
+        parsed = {"index": parse_index_pages, "listings": parse_listing_pages, "books": parse_book_pages}[kind]
+        return parsed(empty).schema.add("batch_id", T.LongType())
+
+    def _read_piece(self, kind: str) -> DataFrame | None:
+        path = self._piece_path(kind)
+        if not storage.exists(self.spark, path):
+            return None
+        return self.spark.read.schema(self._piece_schema(kind)).parquet(path)
+
     def _pieces(self, days: DataFrame | None = None) -> list[DataFrame]:
         out = []
         for kind in PIECES:
-            path = self._piece_path(kind)
-            df = self.spark.read.parquet(path).drop("batch_id") if storage.exists(self.spark, path) else None
+            df = self._read_piece(kind)
+            df = df.drop("batch_id") if df is not None else None
             if df is not None and days is not None:
                 df = df.join(days, "run_date", "left_semi")
             out.append(df)
@@ -54,7 +68,7 @@ class PageExtractStream:
         parsed = {"index": parse_index_pages(batch), "listings": parse_listing_pages(batch),
                   "books": parse_book_pages(batch)}
         for kind, df in parsed.items():
-            (df.withColumn("batch_id", F.lit(batch_id)).write.partitionBy("batch_id")
+            (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.partitionBy("batch_id")
              .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._piece_path(kind)))
 
     def _write_days(self, days: DataFrame, hold_unresolved: bool) -> None:
@@ -62,9 +76,7 @@ class PageExtractStream:
         if index is None or listings is None:
             return
         if books is None:
-            books = parse_book_pages(self.spark.createDataFrame(
-                [], "page_id bigint, url string, run_date date, fetched_at timestamp_ntz, "
-                    "http_status int, html string"))
+            books = parse_book_pages(self.spark.createDataFrame([], CRAWL_PAGES))
         records = assemble_records(index, listings, books, hold_unresolved=hold_unresolved)
         lake.write_snapshot(records, self.lake_path)
 
@@ -72,10 +84,9 @@ class PageExtractStream:
         """Greatest run date among the stored pieces (of batches before ``before_batch``)."""
         latest = None
         for kind in PIECES:
-            path = self._piece_path(kind)
-            if not storage.exists(self.spark, path):
+            df = self._read_piece(kind)
+            if df is None:
                 continue
-            df = self.spark.read.parquet(path)
             if before_batch is not None:
                 df = df.where(F.col("batch_id") < before_batch)
             day = df.agg(F.max("run_date").alias("d")).first()["d"]
