@@ -25,17 +25,25 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "lectern",
-                 prior_gold: DataFrame | None = None):
+                 prior_gold: DataFrame | None = None, buckets: int | None = None):
+        """``buckets``: bucket count of gold and the fact on ``book_id`` (default:
+        ``spark.sql.shuffle.partitions``), so their upserts read both sides
+        partitioned by key."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.lake = f"{self.root}/lake"
         curated = f"{self.root}/curated"
+        self.curated_db = f"{namespace}_curated"
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ensure_database(spark, self.curated_db, f"{curated}/_db")
         self.silver = VersionedTable(spark, f"{curated}/book_silver_stg", SILVER)
-        self.gold = VersionedTable(spark, f"{curated}/book_gold", GOLD, seed=prior_gold)
+        self.gold = VersionedTable(spark, f"{curated}/book_gold", GOLD, seed=prior_gold,
+                                   bucket_by=("book_id", n), catalog_name=f"{self.curated_db}.book_gold")
         self.dim_author = VersionedTable(spark, f"{curated}/dim_author", DIM_AUTHOR)
         self.dim_genre = VersionedTable(spark, f"{curated}/dim_genre", DIM_GENRE)
-        self.fact = VersionedTable(spark, f"{curated}/fact_book", FACT)
+        self.fact = VersionedTable(spark, f"{curated}/fact_book", FACT,
+                                   bucket_by=("book_id", n), catalog_name=f"{self.curated_db}.fact_book")
         self.quality = f"{curated}/quality_report"
         self.quarantine = f"{self.root}/raw/quarantine"
         self.load_log = f"{self.root}/raw/load_log"

@@ -7,10 +7,16 @@ once Spark's job commit has written its ``_SUCCESS`` marker; the current
 version is the newest committed one. A failed write leaves no marker, so the
 previous version stays current and readers never see a half-written table.
 One writer per table is assumed.
+
+A keyed table can be bucketed: every version is written with ``bucketBy`` on
+its key and registered in the catalog with that layout, so a join or upsert
+on the key reads it already hash-partitioned and only the other side moves.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,13 +27,20 @@ _PREFIX = "v"
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType,
-                 seed: DataFrame | None = None):
+                 seed: DataFrame | None = None, bucket_by: tuple[str, int] | None = None,
+                 catalog_name: str | None = None):
         """``seed`` is the table's state before its first version here, e.g. an
-        existing table to be upserted, read in place instead of copied."""
+        existing table to be upserted, read in place instead of copied.
+        ``bucket_by`` = (key, buckets) writes bucketed versions, registered as
+        ``<catalog_name>_v<n>`` (a qualified table name prefix)."""
+        if bucket_by is not None and not catalog_name:
+            raise ValueError("a bucketed table needs a catalog name")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.seed = seed
+        self.bucket_by = bucket_by
+        self.catalog_name = catalog_name
 
     def _versions(self) -> list[int]:
         return sorted(int(name[1:]) for name in storage.list_dirs(self.spark, self.path)
@@ -47,6 +60,22 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.current_path() is not None
 
+    def _version_table(self, folder: str) -> str:
+        """Catalog name of one version: the prefix, the version and a digest of its folder,
+        so that the same folder always has the same name and two folders never share one."""
+        digest = hashlib.md5(folder.encode("utf-8")).hexdigest()[:12]
+        return f"{self.catalog_name}_{folder.rsplit('/', 1)[-1]}_{digest}"
+
+    def _bucketed_read(self, folder: str) -> DataFrame:
+        """Register the version with its bucket layout (if not yet known) and scan it."""
+        key, buckets = self.bucket_by
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        name = self._version_table(folder)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {buckets} BUCKETS "
+                       f"LOCATION '{folder}'")
+        return self.spark.table(name)
+
     def read(self) -> DataFrame:
         """The current version; the seed, or an empty table, when none exists."""
         current = self.current_path()
@@ -55,6 +84,8 @@ class VersionedTable:
                 return self.seed.select(*[self.seed[f.name].cast(f.dataType).alias(f.name)
                                           for f in self.schema.fields])
             return self.spark.createDataFrame([], self.schema)
+        if self.bucket_by is not None:
+            return self._bucketed_read(current)
         return self.spark.read.schema(self.schema).parquet(current)
 
     def write(self, df: DataFrame) -> str:
@@ -66,7 +97,12 @@ class VersionedTable:
         versions = self._versions()
         target = self._version_path((versions[-1] + 1) if versions else 1)
         conformed = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        conformed.write.mode("errorifexists").parquet(target)
+        if self.bucket_by is None:
+            conformed.write.mode("errorifexists").parquet(target)
+            return target
+        key, buckets = self.bucket_by
+        (conformed.write.mode("errorifexists").bucketBy(buckets, key).sortBy(key)
+         .option("path", target).saveAsTable(self._version_table(target)))
         return target
 
 

@@ -149,3 +149,21 @@ def test_daily_refresh_matches_transform_of_extracted_bronze(spark, small_dir, o
         WHERE f.topshelf = 1""")
     got = spark_rows(daily_refresh(spark, data_dir))
     assert got == want
+
+
+def test_gold_and_fact_upserts_read_the_big_side_by_bucket(spark, small_dir):
+    from lectern.operators.relational import upsert
+    from lectern.sources.tables import gold_books
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="lectern-buckets-"), namespace="buckets",
+                   prior_gold=gold_books(spark, small_dir), buckets=8)
+    pipeline.daily_transform(spark, small_dir, "2025-03-06", warehouse=wh)
+    gold = wh.gold.read()
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = upsert(gold, gold.limit(5), ["book_id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
+    scan = [line for line in plan.splitlines() if "book_gold_v" in line and "Bucketed: true" in line]
+    assert scan, plan
+    join_side = plan.split("SortMergeJoin", 1)[1].split("\n")
+    assert not any("Exchange" in line for line in join_side[1:3])
