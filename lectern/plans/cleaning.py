@@ -82,7 +82,9 @@ def silver_daily_counts(snapshots: DataFrame) -> DataFrame:
     """
     per_pair = snapshots.groupBy("run_date", "Title", "Author").agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("Genre").alias("genres"),
+        # A pair's genres are at most the genre list, so a set is small and avoids
+        # the row expansion a distinct count would add beside the survivor.
+        F.size(F.collect_set("Genre")).alias("genres"),
         F.min(survivor_struct(LISTING_ORDER, ["PublishDate"])).alias("s"),
     )
     kept = (F.col("Title") != SENTINEL)
