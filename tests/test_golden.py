@@ -134,3 +134,20 @@ def test_dimensions_and_fact_from_gold(spark):
     assert fact["u6"]["author_dim_id"] is None
     assert fact["u1"]["author_dim_id"] == authors["Ida O'Hara"]
     assert fact["u1"]["topshelf"] == 1 and fact["u5"]["topshelf"] == 0
+
+
+def test_strict_date_profile_fails_on_invalid_text(spark, odd_dir):
+    from lectern.jobs.cleaning import parse_publish_dates
+    assert parse_publish_dates(spark, odd_dir).where("NOT valid").count() > 0
+    with pytest.raises(PySparkException):
+        parse_publish_dates(spark, odd_dir, strict=True).collect()
+
+
+def test_incremental_filter_on_empty_and_newer_targets(spark):
+    from lectern.operators.relational import incremental_filter
+    silver = book_silver(bronze(spark, DAY2))
+    empty = spark.createDataFrame([], GOLD)
+    assert incremental_filter(silver, empty, "insertdatetime", TS1).count() == 2
+    newer = book_gold(silver, empty, TS2)
+    assert incremental_filter(silver, newer, "insertdatetime", TS1).count() == 0
+    assert incremental_filter(silver, newer, "insertdatetime", TS2).count() == 2
