@@ -103,3 +103,18 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(run_date), IsNotNull(Title), EqualTo(run_date,2025-02-01)" in plan
     plan = reports.top_shelf_books(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(ratingcount,100000)" in plan
+
+
+def test_genre_pairs_come_without_a_join(spark, small_dir):
+    from lectern.jobs import history
+    plan = history.genre_cooccurrence(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "CartesianProduct" not in plan
+
+
+def test_no_cross_joins_anywhere(spark, small_dir):
+    from lectern.jobs import discovery, history
+    for df in (discovery.read_next_by_genre_overlap(spark, small_dir), history.listing_churn(spark, small_dir),
+               discovery.book_identity_groups(spark, small_dir)):
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
