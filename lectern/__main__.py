@@ -1,7 +1,7 @@
 """Run one job from the command line (or through spark-submit).
 
     python -m lectern daily_refresh /data/catalogue --run-date 2025-03-09 --out /data/reports/top_shelf
-    spark-submit --master yarn -m lectern top_books /data/catalogue --show 20
+    spark-submit --py-files lectern.zip lectern/__main__.py top_books /data/catalogue --show 20
 
 The job reads ``<data_dir>/<table>.parquet``; its result is written as
 Parquet to ``--out`` (replacing it) or shown on the console.
