@@ -5,8 +5,12 @@ name); two items are connected when they share a group, transitively. Each
 round, a group takes the smallest label among its members, and an item the
 smallest label among its groups. Both steps are grouped ``min`` aggregates
 that combine map-side, so a very large group never gathers its members in one
-task, and no pair of members is ever formed. Labels are checkpointed every
-round to keep the plan short; rounds stop when no label changes.
+task, and no pair of members is ever formed. Each round also jumps pointers:
+a label is itself an item of the component, so an item takes its label's
+label too. Plain propagation needs as many rounds as the longest chain of
+shared groups; with the jump, a chain of n keys settles in about log2(n)
+rounds. Labels are checkpointed every round to keep the plan short; rounds
+stop when no label changes.
 """
 
 from __future__ import annotations
@@ -24,8 +28,14 @@ def connected_components(membership: DataFrame, item: str = "item", group: str =
     for _ in range(max_rounds):
         group_label = (edges.join(labels, item).groupBy(group).agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, group).groupBy(item).agg(F.min("glabel").alias("label")))
-        merged = materialise(proposed.join(labels.withColumnRenamed("label", "old"), item)
-                             .select(item, F.least("label", "old").alias("label"), "old"))
+        step = (proposed.join(labels.withColumnRenamed("label", "old"), item)
+                .select(item, F.least("label", "old").alias("label"), "old"))
+        # Pointer jump: many items share one label, but each label is one item's row,
+        # so the lookup side holds one row per key and a skewed label is split by AQE.
+        via = step.select(F.col(item).alias("via"), F.col("label").alias("via_label"))
+        merged = materialise(
+            step.join(via, step["label"] == via["via"], "left")
+            .select(item, F.least("label", F.coalesce("via_label", "label")).alias("label"), "old"))
         changed = merged.where(F.col("label") != F.col("old")).limit(1).count()
         labels = merged.select(item, "label")
         if changed == 0:

@@ -204,3 +204,23 @@ def test_quality_ranked_top_k_with_a_hot_genre_is_exact(spark):
         sets[u].add(g)
     want = _jaccard_top(sets, 4, quality)
     assert [g[:3] for g in got] == [w[:3] for w in want]
+
+
+def test_components_settle_fast_on_a_long_chain(spark):
+    from lectern.operators.components import connected_components
+    # A chain of 300 keys, each sharing one group with the next, plus odd rows:
+    # repeated memberships, a key alone in its group, and a second small chain.
+    chain = [(f"k{i:04d}", f"g{i}") for i in range(300)] + [(f"k{i + 1:04d}", f"g{i}") for i in range(299)]
+    odd = [("k0005", "g5"), ("k0005", "g5"), ("solo", "alone"), ("x2", "h"), ("x1", "h"), ("x3", "h2"), ("x2", "h2")]
+    rows = chain + odd
+    df = spark.createDataFrame(rows, "item string, group string")
+    got = sorted(tuple(r) for r in connected_components(df, max_rounds=14).collect())
+    edges = [(a, a) for a, _ in rows]
+    first = {}
+    for a, g in rows:
+        edges.append((a, first.setdefault(g, a)))
+    label = _components(edges)
+    sizes = defaultdict(int)
+    for root in label.values():
+        sizes[root] += 1
+    assert got == sorted((k, root, sizes[root]) for k, root in label.items())
