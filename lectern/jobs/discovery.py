@@ -24,6 +24,10 @@ def book_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return discovery.book_identity_groups(snapshots(spark, data_dir))
 
 
+def author_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return discovery.author_identity_groups(snapshots(spark, data_dir))
+
+
 def read_next_by_genre_overlap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return discovery.read_next_by_genre_overlap(snapshots(spark, data_dir), k)
 

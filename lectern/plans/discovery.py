@@ -57,6 +57,34 @@ def book_identity_groups(snapshots: DataFrame) -> DataFrame:
                         F.col("size").cast("bigint").alias("group_size"))
 
 
+def author_identity_groups(snapshots: DataFrame) -> DataFrame:
+    """Resolve raw author spellings that denote one author.
+
+    Two spellings are one author when they normalise to the same name (entity
+    encodings, case, white space) or are listed on the same book page,
+    transitively. Per raw spelling: its group (the group's smallest spelling),
+    the group's canonical spelling (the most listed one, ties to the smallest),
+    the number of spellings in the group and the spelling's own listings.
+    Listings of unreadable pages and listings without an author are left out.
+    """
+    rows = snapshots.where((F.col("Title") != SENTINEL) & F.col("Author").isNotNull()
+                           & (F.col("Author") != SENTINEL))
+    by_name = rows.select(F.col("Author").alias("item"),
+                          F.concat(F.lit("n:"), normalise_text("Author")).alias("group"))
+    by_page = rows.where(F.col("URL").isNotNull()).select(
+        F.col("Author").alias("item"), F.concat(F.lit("u:"), F.col("URL")).alias("group"))
+    comps = connected_components(by_name.unionByName(by_page))
+    listings = rows.groupBy(F.col("Author").alias("item")).agg(F.count(F.lit(1)).alias("listings"))
+    spellings = comps.join(listings, "item")
+    canonical = spellings.groupBy("component").agg(
+        F.min(F.struct(F.negative("listings").alias("rank"), F.col("item").alias("name")))
+        ["name"].alias("canonical_author"))
+    return spellings.join(canonical, "component").select(
+        F.col("item").alias("author"), F.col("component").alias("author_group"),
+        "canonical_author", F.col("size").cast("bigint").alias("group_spellings"),
+        F.col("listings").cast("bigint").alias("listings"))
+
+
 def read_next_by_genre_overlap(snapshots: DataFrame, k: int = 5) -> DataFrame:
     """Per URL, the ``k`` URLs with the most similar genre sets (Jaccard), ties by URL."""
     sigs = signatures(snapshots.where(F.col("Genre").isNotNull()), "URL", "Genre")

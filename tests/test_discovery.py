@@ -224,3 +224,44 @@ def test_components_settle_fast_on_a_long_chain(spark):
     for root in label.values():
         sizes[root] += 1
     assert got == sorted((k, root, sizes[root]) for k, root in label.items())
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_author_groups_match_union_find(spark, small_dir, odd_dir, which):
+    data_dir = small_dir if which == "small" else odd_dir
+    rows = duck(data_dir).execute(
+        "SELECT Author, URL FROM book_snapshots "
+        "WHERE Title <> 'None' AND Author IS NOT NULL AND Author <> 'None'").fetchall()
+    edges, by_url, by_name, listings = [], {}, {}, defaultdict(int)
+    for author, url in rows:
+        listings[author] += 1
+        edges.append((author, by_name.setdefault(_normalise(author), author)))
+        if url is not None:
+            edges.append((author, by_url.setdefault(url, author)))
+    label = _components(edges)
+    members = defaultdict(list)
+    for author, root in label.items():
+        members[root].append(author)
+    canonical = {root: min(names, key=lambda a: (-listings[a], a)) for root, names in members.items()}
+    want = sorted((a, root, canonical[root], len(members[root]), listings[a]) for a, root in label.items())
+    got = sorted(tuple(r) for r in discovery.author_identity_groups(spark, data_dir).collect())
+    assert got == want
+
+
+def test_author_groups_on_made_up_spellings(spark):
+    from lectern.plans.discovery import author_identity_groups
+    # Made-up listings: one author under three encodings, another whose page
+    # shows two different spellings, and a lone author.
+    rows = [("A", "Jane  O&apos;Hara", "u1"), ("B", "jane o'hara", "u2"), ("C", "Jane O'Hara", "u3"),
+            ("C", "Jane O'Hara", "u4"), ("D", "J. Smith", "u5"), ("D", "John Smith", "u5"),
+            ("E", "Solo", "u6"), ("None", "None", "u7"), ("F", None, "u8")]
+    df = spark.createDataFrame(rows, "Title string, Author string, URL string")
+    got = sorted(tuple(r) for r in author_identity_groups(df).collect())
+    assert got == [
+        ("J. Smith", "J. Smith", "J. Smith", 2, 1),
+        ("Jane  O&apos;Hara", "Jane  O&apos;Hara", "Jane O'Hara", 3, 1),
+        ("Jane O'Hara", "Jane  O&apos;Hara", "Jane O'Hara", 3, 2),
+        ("John Smith", "J. Smith", "J. Smith", 2, 1),
+        ("Solo", "Solo", "Solo", 1, 1),
+        ("jane o'hara", "Jane  O&apos;Hara", "Jane O'Hara", 3, 1),
+    ]
