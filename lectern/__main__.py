@@ -4,7 +4,7 @@
     spark-submit --py-files lectern.zip lectern/__main__.py top_books /data/catalogue --show 20
 
 The job reads ``<data_dir>/<table>.parquet``; its result is written as
-Parquet to ``--out`` (replacing it) or shown on the console.
+Parquet to ``--out`` (which must not exist yet) or shown on the console.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--run-date", help="run date (YYYY-MM-DD) for jobs that take one")
-    parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master (default: from spark-submit)")
     args = parser.parse_args(argv)
@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
         kwargs["run_date"] = args.run_date
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 

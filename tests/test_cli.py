@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from lectern.__main__ import available_jobs, main
 
 
@@ -18,3 +20,13 @@ def test_job_writes_its_result(spark, small_dir):
     main(["best_in_genre", small_dir, "--out", out])
     assert spark.read.parquet(out).columns == ["genre", "rank", "book_id", "title", "author",
                                                "averagerating", "reviewcount", "bookurl"]
+
+
+def test_job_refuses_an_existing_output(spark, small_dir):
+    from pyspark.errors import AnalysisException
+    out = tempfile.mkdtemp(prefix="lectern-cli-") + "/result"
+    main(["top_books", small_dir, "--out", out])
+    before = spark.read.parquet(out).count()
+    with pytest.raises(AnalysisException):
+        main(["best_in_genre", small_dir, "--out", out])
+    assert spark.read.parquet(out).count() == before
