@@ -23,9 +23,12 @@ DEFAULT_SALT_BUCKETS = 16
 
 
 def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
-    """(item, sig): each item's sorted distinct attribute set."""
-    return (members.select(item, attribute).distinct().groupBy(item)
-            .agg(F.sort_array(F.collect_list(attribute)).alias("sig")))
+    """(item, sig): each item's sorted distinct attribute set.
+
+    One grouped set per item: duplicates drop map-side, so the rows are
+    shuffled once, by item. An item's set is bounded by the attribute list.
+    """
+    return members.groupBy(item).agg(F.sort_array(F.collect_set(attribute)).alias("sig"))
 
 
 def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None,
