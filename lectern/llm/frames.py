@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lectern.session import new_workspace
 
@@ -23,3 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def temporary_name(stem: str) -> str:
     """A column name that no input column has."""
     return f"__{stem}_{uuid.uuid4().hex[:8]}"
+
+
+def labelled_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                  max_rows: int) -> DataFrame:
+    """(id, text, label) of documents with a label, about ``max_rows`` at most.
+
+    When more rows are labelled, a hash of the id decides which are used, so the choice is
+    repeatable and the rest of the texts are dropped while scanning.
+    """
+    named = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+             .where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")))
+    share = min(1.0, max_rows / max(1, named.count()))
+    drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    return texts.where(drawn).join(named.where(drawn), "id")
