@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import quality, simhash
+from lectern.llm import mixing, quality, simhash
+from lectern.llm.frames import stored
 from lectern.session import table_path
 
 
@@ -32,3 +33,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn_quality(docs.where(~test), table(spark, data_dir, "labels"))
     return quality.score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", test.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_weight(place: int) -> float:
+    """Weights 3, 1, 2 in turn."""
+    return (3.0, 1.0, 2.0)[place % 3]
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a weighted mix of the sources takes, at one and a half
+    times the corpus and no source more than twice."""
+    sized = stored(table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")),
+                   "document-sizes")
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, part: total + part["words"])
+    return mixing.mix_sources(sized, source_weight).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
