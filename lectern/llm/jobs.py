@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import mixing, quality, simhash
+from lectern.llm import mixing, quality, secrets, simhash
 from lectern.llm.frames import stored
 from lectern.session import table_path
 
@@ -48,3 +48,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, part: total + part["words"])
     return mixing.mix_sources(sized, source_weight).select(
         "doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
+
+
+def _span_text(spans):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with a digest of the basic kinds' spans."""
+    found = table(spark, data_dir, "documents").select("doc_id", secrets.secret_spans(F.col("text")).alias("found"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{kind}')) AS long) AS n_{kind}") for kind in kinds]
+    base = F.filter("found", lambda s: s["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"),
+                        _span_text(F.col("found")).alias("spans"))
