@@ -39,3 +39,10 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str
     drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     return texts.where(drawn).join(named.where(drawn), "id")
+
+
+def with_row_key(docs: DataFrame, *columns: str) -> tuple[DataFrame, tuple[str, str]]:
+    """``docs`` with two hash columns (96 bits, never NULL) that identify rows by ``columns``."""
+    names = temporary_name("key"), temporary_name("check")
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns]
+    return docs.withColumns({names[0]: F.xxhash64(*parts), names[1]: F.hash(*reversed(parts))}), names

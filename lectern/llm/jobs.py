@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import mixing, quality, secrets, simhash
+from lectern.llm import mixing, pieces, quality, secrets, simhash
 from lectern.llm.frames import stored
 from lectern.session import table_path
 
@@ -62,3 +64,17 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("found", lambda s: s["kind"].isin(kinds))
     return found.select("doc_id", *counts, F.sha2(_span_text(base), 256).alias("base_sha256"),
                         _span_text(F.col("found")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they decode to.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    return with_pieces(spark, table(spark, data_dir, "documents"), model_file).select("doc_id", "ids", "n_ids", "decoded")
+
+
+def with_pieces(spark: SparkSession, docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    model = pieces.load_pieces(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    coded = docs.withColumn("ids", pieces.encoded(F.col("text"), model))
+    return coded.withColumns({"n_ids": F.size("ids").cast("long"), "decoded": pieces.decoded(F.col("ids"), model)})

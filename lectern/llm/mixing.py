@@ -16,6 +16,7 @@ attached.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.llm.frames import stored
+from lectern.llm.frames import stored, temporary_name, with_row_key
 
 MAX_SOURCES = 100_000
 DRAWS = "array<struct<pass:int,shard:int,place:long,first_word:long,words:long>>"
@@ -189,3 +190,41 @@ def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1
 
     mixed = placed.withColumn("__mix", draw(source_col, F.col("__before") + F.col("__within"), F.col(size_col)))
     return mixed.select(*docs.columns, "__mix.source_size", "__mix.target", "__mix.draws")
+
+
+def word_range(text: bytes, first: int, words: int) -> bytes:
+    """The text from its ``first`` word on, up to the end of the last of ``words`` words."""
+    found = [m.span() for m in re.finditer(rb"[^ \t-\r]+", text)][first:first + words]
+    return text[found[0][0]:found[-1][1]] if found else b""
+
+
+def mixed_documents(docs: DataFrame, weigh: Callable[[int], float], share: float = 1.5, most: float = 2.0,
+                    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+                    shards: int = 64, block: int = 1024, seed: int = 11) -> DataFrame:
+    """The texts of the mix, with the columns of ``docs``, shuffled within ``shards`` partitions.
+
+    A document appears once for each pass that takes any of it, and lies in the shard of its
+    first part. A document taken only in part keeps those words. Documents without words are
+    left out. NULL sources form one source; rows equal in id, source and text are interchangeable.
+    """
+    size, own = temporary_name("size"), temporary_name("parts")
+    keyed, (key, other) = with_row_key(docs, id_col, source_col, text_col)
+    sized = stored(keyed.select(key, other, source_col, count_words(F.col(text_col)).alias(size)), "document-sizes")
+    drawn = mix_sources(sized, weigh, share, most, source_col, size, (key, other), shards, block, seed)
+    parts = drawn.select(key, other, size, F.explode(F.expr(
+        "transform(array_distinct(transform(draws, d -> d.pass)), p -> filter(draws, d -> d.pass = p))")).alias(own))
+    texts = keyed.dropDuplicates([key, other])
+
+    @F.arrow_udf("string")
+    def taken(text: pa.Array, size: pa.Array, parts: pa.Array) -> pa.Array:
+        out = []
+        for t, n, own in zip(text.to_pylist(), size.to_pylist(), parts.to_pylist()):
+            if sum(p["words"] for p in own) < n:
+                ranges = sorted((p["first_word"], p["words"]) for p in own)
+                t = b"\n".join(word_range(t.encode(), a, w) for a, w in ranges).decode()
+            out.append(t)
+        return pa.array(out, pa.string())
+
+    mixed = texts.join(parts, [key, other]).withColumn(text_col, taken(text_col, size, own))
+    return (mixed.repartition(shards, F.col(own)[0]["shard"]).sortWithinPartitions(F.col(own)[0]["place"])
+            .select(docs.columns))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lectern.llm.frames import stored, temporary_name
+from lectern.llm.frames import stored, with_row_key
 from lectern.operators.components import connected_components
 
 BITS = 64
@@ -154,24 +154,34 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
-                          max_bits: int = 4, seed: int = 42) -> DataFrame:
-    """(``id_col``, fingerprint, component_id): one row per input row.
+                          max_bits: int = 4, seed: int = 42, carry: tuple[str, ...] = ()) -> DataFrame:
+    """(``id_col``, fingerprint, group, component_id) and the ``carry`` columns: one row per input row.
 
-    ``component_id`` is the smallest id reachable over links of at most ``max_bits``
-    differing bits. Empty and NULL texts have fingerprint 0 and are linked like any
-    other. Rows with a NULL id keep their group's id (NULL if the whole group has none);
-    repeated rows stay. Other columns are not read.
+    ``component_id`` is the smallest id reachable over links of at most ``max_bits`` differing
+    bits, ``group`` the smallest fingerprint. Empty and NULL texts have fingerprint 0 and are
+    linked like any other. Rows with a NULL id get their group's id too (NULL if the group has
+    none); repeated rows stay.
     """
-    marked = stored(docs.select(F.col(id_col), simhash_column(F.col(text_col), shingle, seed).alias("fingerprint")),
+    marked = stored(docs.select(id_col, *carry, simhash_column(F.col(text_col), shingle, seed).alias("fingerprint")),
                     "fingerprints")
     nodes = stored(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")), "distinct-fingerprints")
     links = stored(near_links(nodes.select("fingerprint"), max_bits).distinct(), "fingerprint-links")
-    group = temporary_name("anchor")
-    members = (links.select("fingerprint", F.col("anchor").alias(group))
-               .union(links.select("anchor", "anchor")).distinct())
-    parts = connected_components(members, "fingerprint", group).select("fingerprint", "component")
-    labelled = nodes.join(parts, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    lowest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    found = labelled.join(lowest, "component").select("fingerprint", "component_id")
-    return marked.join(found, "fingerprint").select(id_col, "fingerprint", "component_id")
+    members = links.union(links.select("anchor", "anchor")).distinct()
+    parts = connected_components(members, "fingerprint", "anchor").select("fingerprint", "component")
+    labelled = nodes.join(parts, "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("group"))
+    lowest = labelled.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    found = labelled.join(lowest, "group").select("fingerprint", "group", "component_id")
+    return marked.join(found, "fingerprint").select(id_col, "fingerprint", "group", "component_id", *carry)
+
+
+def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4,
+                       max_bits: int = 4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id,
+    NULL ids last. Rows equal in id and text are one document."""
+    keyed, keys = with_row_key(docs, id_col, text_col)
+    groups = near_duplicate_groups(keyed, id_col, text_col, shingle, max_bits, carry=keys)
+    first = groups.groupBy("group").agg(
+        F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), *keys)).alias("first")).select(
+        *(F.col("first")[k].alias(k) for k in keys))
+    return keyed.join(first, list(keys)).dropDuplicates(list(keys)).select(docs.columns)
