@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
 
@@ -73,6 +73,14 @@ class PieceTransducer:
             self.score = {p: s for p, s in self.score.items() if len(p) == 1 or self._reached(p)}
         # Every beginning of a piece; None where no piece ends.
         self.arcs = {p[:n]: None for p in self.score for n in range(1, len(p))} | self.score
+        # Marks that no piece has after a letter, so that they can be cut off a word.
+        after = {b for p in self.ids for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.marks = {p for p in self.ids if len(p) == 1 and not p.isalnum()} - after
+        self.lines = not any("\n" in p for p in self.ids)
+        # Text of each id; None for what needs its neighbours or has none.
+        self.plain = [None if i in self.silent or i == self.unknown or self.byte_of.get(i, 0) > 127 else
+                      chr(self.byte_of[i]) if i in self.byte_of else t.replace(SPACE, " ")
+                      for i, t in enumerate(self.texts)]
         self.words: Words | None = None
         self.borders: dict[tuple[str, str], bool] = {}
 
@@ -150,6 +158,8 @@ class PieceTransducer:
         return path[::-1]
 
     def _solve(self, word: str) -> bytes:
+        if word[-1:] in self.marks and word[-2:-1].isalpha():
+            return self.words[word[:-1]] + self.words[word[-1]]
         out = array("i")
         for piece in self.shortest_path(word):
             if piece in self.ids:
@@ -171,10 +181,18 @@ class PieceTransducer:
         if "  " in text or not self.prefix or text[0] == " " or text[-1] == " ":
             words = re.findall(" *[^ ]+| +", " " * self.prefix + text)
             return b"".join([self.words[w.replace(" ", SPACE)] for w in words])
-        return b"".join(map(self.words.__getitem__, (SPACE + text.replace(" ", " " + SPACE)).split(" ")))
+        text = SPACE + text.replace(" ", " " + SPACE)
+        if self.lines:
+            text = text.replace("\n", " \n ")
+        return b"".join(map(self.words.__getitem__, text.split(" ")))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; control pieces have none."""
+        try:
+            text = "".join(map(self.plain.__getitem__, ids))
+            return text[1:] if self.prefix and text[:1] == " " else text
+        except TypeError:  # an id without a text of its own
+            pass
         out = bytearray()
         for i in ids:
             if i in self.byte_of:
@@ -207,6 +225,7 @@ def decoded(ids: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([model.value.decode(r or []) for r in rows.to_pylist()], pa.string())
+        ids, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([model.value.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(ids)

@@ -143,7 +143,7 @@ def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         own = bucket_of(values.to_numpy(zero_copy_only=False).view(np.uint64), lead, PARITY_BITS)
         return pa.array(list(own[:, None] ^ moves[None, :]), type=pa.list_(pa.int64()))
 
-    def link(key, frame: pd.DataFrame) -> pd.DataFrame:
+    def link(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         values = frame["fingerprint"].to_numpy().view(np.uint64)
         anchors = local_forest(np.sort(values), radius, lead, PARITY_BITS, int(key[0]))
         out = pd.DataFrame({"fingerprint": np.sort(values).view(np.int64), "anchor": anchors.view(np.int64)})
