@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import mixing, pieces, quality, secrets, simhash
+from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, topk
 from lectern.llm.frames import stored
 from lectern.session import table_path
 
@@ -78,3 +78,19 @@ def with_pieces(spark: SparkSession, docs: DataFrame, model_file: str | None = N
     model = pieces.load_pieces(spark, model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     coded = docs.withColumn("ids", pieces.encoded(F.col("text"), model))
     return coded.withColumns({"n_ids": F.size("ids").cast("long"), "decoded": pieces.decoded(F.col("ids"), model)})
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every stored page."""
+    text = main_text.main_text_column(F.col("html"))
+    return (table(spark, data_dir, "pages").select("page_id", "url", text.alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, on
+    components rounded down to 1/1024."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("embedding"))
+    return topk.best_products(vectors, F.col("vec_id") % 100 == 0)
