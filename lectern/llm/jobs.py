@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, topk
+from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, topk, toxicity
 from lectern.llm.frames import stored
 from lectern.session import table_path
 
@@ -94,3 +94,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     sound = F.expr("forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
     vectors = table(spark, data_dir, "embeddings").where(sound).select("vec_id", whole.alias("embedding"))
     return topk.best_products(vectors, F.col("vec_id") % 100 == 0)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document from its nearest labelled examples outside the test fold,
+    with those examples as evidence."""
+    docs, test = table(spark, data_dir, "documents"), held_out("doc_id", 3, 1)
+    index = toxicity.learn_toxicity(docs.where(~test), table(spark, data_dir, "labels"))
+    judged = docs.select("doc_id", test.alias("held_out"), toxicity.toxicity_column(F.col("text"), index).alias("found"))
+    return judged.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
+                         "found.evidence")
