@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,19 @@ def with_row_key(docs: DataFrame, *columns: str) -> tuple[DataFrame, tuple[str,
     names = temporary_name("key"), temporary_name("check")
     parts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in columns]
     return docs.withColumns({names[0]: F.xxhash64(*parts), names[1]: F.hash(*reversed(parts))}), names
+
+
+def with_range_bucket(df: DataFrame, column: str, name: str, buckets: int) -> DataFrame:
+    """``df`` with the number of the value range each row falls into: up to ``buckets`` ranges of
+    about equally many rows, in ascending order, NULL in the first.
+
+    The borders are estimated from the column alone, so costly columns aren't computed for it.
+    """
+    borders = np.unique(df.approxQuantile(column, [i / buckets for i in range(1, buckets)], 0.2 / buckets))
+
+    @F.arrow_udf("int")
+    def place(values: pa.Array) -> pa.Array:
+        known = values.to_numpy(zero_copy_only=False).astype(float)
+        return pa.array(np.where(np.isnan(known), 0, np.searchsorted(borders, known, "right")).astype(np.int32))
+
+    return df.withColumn(name, place(column) if len(borders) else F.lit(0))

@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, topk, toxicity
+from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, token_files, topk, toxicity
 from lectern.llm.frames import stored
-from lectern.session import table_path
+from lectern.session import new_workspace, table_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +104,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = docs.select("doc_id", test.alias("held_out"), toxicity.toxicity_column(F.col("text"), index).alias("found"))
     return judged.select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.7).cast("int").alias("predicted"),
                          "found.evidence")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Write all documents as token files, each ended by id 0, and list from the files where each
+    document lies, with a checksum of its ids.
+
+    ``tokenizer_file`` defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names.
+    """
+    tokenizer = token_files.load_tokenizer(
+        spark, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=0)
+    path = new_workspace(spark, "token-files")
+    token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer, path)
+    return token_files.documents_in_files(spark, path)
