@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
 
@@ -225,7 +225,7 @@ def decoded(ids: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        ids, ends = rows.flatten().to_pylist(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
-        return pa.array([model.value.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+        return pa.array([model.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
     return decode(ids)

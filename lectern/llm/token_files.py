@@ -23,7 +23,7 @@ from lectern.llm.frames import with_range_bucket
 from lectern.llm.wavelet import WaveletMatrix
 
 SHARD = 1 << 17
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 SHARDS = ("range int, before long, width int, doc_ids array<long>, ends array<long>, planes binary, ranks binary, "
           "zeros array<long>")
 
