@@ -27,24 +27,14 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from lectern.llm.word_memory import WordMemory
+
 SPACE = "▁"  # stands for a space inside pieces
-REMEMBERED_WORDS = 400_000
+MOST_BORDERS = 500_000  # remembered pairs of pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
 
 
-class Words(dict):
-    """Encoded words; a missing one is solved on first use."""
-
-    def __init__(self, solve):
-        super().__init__()
-        self.solve = solve
-
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = self.solve(word)
-        return found
-
-
 class PieceTransducer:
     """The compiled model. ``encode`` gives ids as packed 32-bit integers."""
 
@@ -81,7 +71,7 @@ class PieceTransducer:
         self.plain = [None if i in self.silent or i == self.unknown or self.byte_of.get(i, 0) > 127 else
                       chr(self.byte_of[i]) if i in self.byte_of else t.replace(SPACE, " ")
                       for i, t in enumerate(self.texts)]
-        self.words: Words | None = None
+        self.words: WordMemory | None = None
         self.borders: dict[tuple[str, str], bool] = {}
 
     def __getstate__(self):
@@ -121,37 +111,62 @@ class PieceTransducer:
             else:
                 limit, ties, left = made_left, False, self.halves[left][1]
 
-    def connected(self, left: str, right: str) -> bool:
-        """``stay_apart``, remembered."""
-        known = self.borders.get((left, right))
-        if known is None:
-            known = self.borders[left, right] = self.stay_apart(left, right)
-        return known
+    def ends(self, word: str, start: int) -> list[int]:
+        """Where arcs from a position lead, nearest first."""
+        arcs, found = self.arcs, []
+        for end in range(start + 1, len(word) + 1):
+            score = arcs.get(word[start:end], False)
+            if score is False:  # no piece begins like this; a single character always has an arc
+                return found or [start + 1]
+            if score is not None:
+                found.append(end)
+        return found or [start + 1]
 
     def shortest_path(self, word: str) -> list[str]:
         """Pieces on the path of least weight through one word."""
-        size, arcs, bpe, connected = len(word), self.arcs, self.bpe, self.connected
-        weight, last = [0.0] + [math.inf] * size, [""] * (size + 1)
-        for start in range(size):
-            before = last[start]
-            if start and not before:
-                continue
-            for end in range(start + 1, size + 1):
+        return self.only_path(word) if self.bpe else self.lightest_path(word)
+
+    def only_path(self, word: str) -> list[str]:
+        """The path of finite weight, longest arcs first. One such path at most leads to each
+        position, so a position without a way on is never tried again."""
+        size, start, path, closed, borders = len(word), 0, [], set(), self.borders
+        if len(borders) > MOST_BORDERS:
+            borders.clear()
+        open_ = {0: self.ends(word, 0)}
+        while start < size:
+            options = open_[start]
+            while options:
+                end = options.pop()
+                if end in closed:
+                    continue
+                piece = word[start:end]
+                if path:
+                    border = path[-1], piece
+                    connected = borders.get(border)
+                    if connected is None:
+                        connected = borders[border] = self.stay_apart(*border)
+                    if not connected:
+                        continue
+                path.append(piece)
+                start = end
+                if end < size:
+                    open_[end] = self.ends(word, end)
+                break
+            else:
+                closed.add(start)
+                start -= len(path.pop())
+        return path
+
+    def lightest_path(self, word: str) -> list[str]:
+        """The path with the greatest sum of scores."""
+        weight, last = [0.0] + [math.inf] * len(word), [""] * (len(word) + 1)
+        for start in range(len(word)):
+            for end in self.ends(word, start):
                 piece = word[start:end]
-                score = arcs.get(piece, False)
-                if score is False and end > start + 1:
-                    break  # no piece begins like this
-                if score is None:
-                    continue  # pieces go on from here, but none ends
-                if not bpe:
-                    total = weight[start] - (self.least if score is False else score)
-                    if total < weight[end]:
-                        weight[end], last[end] = total, piece
-                elif not last[end] and (start == 0 or connected(before, piece)):
-                    last[end] = piece  # only one path of finite weight leads here
-                if score is False:
-                    break
-        path, end = [], size
+                total = weight[start] - self.score.get(piece, self.least)
+                if total < weight[end]:
+                    weight[end], last[end] = total, piece
+        path, end = [], len(word)
         while end:
             path.append(last[end])
             end -= len(last[end])
@@ -171,8 +186,9 @@ class PieceTransducer:
         return out.tobytes()
 
     def encode(self, text: str) -> bytes:
-        if self.words is None or len(self.words) > REMEMBERED_WORDS:
-            self.words, self.borders = Words(self._solve), {}
+        if self.words is None:
+            self.words = WordMemory(self._solve)
+        self.words.renew()
         text = text.replace(SPACE, " ")
         if self.squeeze:
             text = re.sub(" +", " ", text).strip(" ")

@@ -21,53 +21,63 @@ from tokenizers import Tokenizer
 
 from lectern.llm.frames import with_range_bucket
 from lectern.llm.wavelet import WaveletMatrix
+from lectern.llm.word_memory import WordMemory
 
 SHARD = 1 << 17
-REMEMBERED_WORDS = 400_000
 SHARDS = ("range int, before long, width int, doc_ids array<long>, ends array<long>, planes binary, ranks binary, "
           "zeros array<long>")
 
 
-class TextTokenizer(dict):
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
+    characters for themselves, the other bytes in order for the characters from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+class TextTokenizer:
     """Whole texts to packed ids, by a tokenizer file.
 
     A byte-level BPE never joins anything across the start of a word, so its words are encoded
-    once and remembered (this object is the dictionary). Texts with runs of white space, and
-    tokenizers of other kinds, are encoded in one piece.
+    once and remembered. Texts with runs of white space, and tokenizers of other kinds, are
+    encoded in one piece.
     """
 
     def __init__(self, definition: str, end_id: int | None):
-        super().__init__()
         self.definition, self.end_id = definition, end_id
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
+        self.model, self.letters = self.tokenizer.model, byte_letters()
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = np.uint16 if self.width <= 16 else np.uint32
         self.by_word = bool(re.search(r'"pre_tokenizer":\s*{\s*"type":\s*"ByteLevel",\s*"add_prefix_space":\s*false', definition)
                             and re.search(r'"normalizer":\s*null', definition))
+        self.words = WordMemory(self._word)
 
     def __reduce__(self):
         return TextTokenizer, (self.definition, self.end_id)
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+    def _pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.kind).tobytes()
+
+    def _whole(self, text: str) -> bytes:
+        return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def __missing__(self, word: str) -> bytes:
+    def _word(self, word: str) -> bytes:
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            found = self[word[:-1]] + self[word[-1]]
-        else:
-            found = self._ids(word) if word else b""
-        self[word] = found
-        return found
+            return self.words[word[:-1]] + self.words[word[-1]]
+        if word[word[:1] == " ":].isalpha():  # letters alone are never split before the merges
+            return self._pack([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
+        return self._whole(word) if word else b""
 
     def encode(self, text: str) -> bytes:
-        end = b"" if self.end_id is None else self.kind(self.end_id).tobytes()
+        end = b"" if self.end_id is None else self._pack([self.end_id])
         if not self.by_word or "\0" in text or re.search(r"\s\s", text):
-            return self._ids(text) + end
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+            return self._whole(text) + end
+        self.words.renew()
         words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return b"".join(map(self.__getitem__, words)) + end
+        return b"".join(map(self.words.__getitem__, words)) + end
 
 
 def load_tokenizer(spark: SparkSession, tokenizer_file: str, end_id: int | None = None) -> Broadcast:
