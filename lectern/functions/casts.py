@@ -15,9 +15,9 @@ MONTH_NAMES = [
     "July", "August", "September", "October", "November", "December",
 ]
 # Full month name, one- or two-digit day, comma, one or more year digits.
-PUBLISH_DATE_SHAPE = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]+$"
-INTEGER_SHAPE = r"^[+-]?[0-9]+$"
-DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PUBLISH_DATE_SHAPE = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]+\z"
+INTEGER_SHAPE = r"^[+-]?[0-9]+\z"
+DECIMAL_SHAPE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_whitespace(c: Column | str) -> Column:
@@ -30,7 +30,7 @@ def strip_whitespace(c: Column | str) -> Column:
 
 def is_integer_text(c: Column | str, signs: str = "+-") -> Column:
     """True when the text is an optional sign and decimal digits that fit 64 bits."""
-    shape = r"^[" + signs + r"]?[0-9]+$" if signs else r"^[0-9]+$"
+    shape = r"^[" + signs + r"]?[0-9]+\z" if signs else r"^[0-9]+\z"
     text = _col(c)
     return F.coalesce(text.rlike(shape) & text.try_cast(T.LongType()).isNotNull(), F.lit(False))
 

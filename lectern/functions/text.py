@@ -47,6 +47,7 @@ def normalise_text(c: Column | str) -> Column:
 
     Used to recognise one book under two encodings of its title or author.
     """
-    folded = F.lower(clean_text(c))
-    collapsed = F.regexp_replace(folded, r"(?U)\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    # Upper case first, so that 'ß' becomes 'ss'; lower case last, apart from it, because the
+    # optimiser would drop an upper directly inside a lower.
+    folded = F.regexp_replace(F.upper(clean_text(c)), r"(?U)\s+", " ")
+    return F.regexp_replace(F.lower(folded), r"^ | $", "")

@@ -33,9 +33,5 @@ def latest_two_run_dates(df: DataFrame, col: str = "run_date") -> tuple[dt.date,
     return days[-1][col], days[0][col]
 
 
-def next_run_after(gold: DataFrame) -> dt.datetime:
-    """The stamp of the first daily run after the target was last loaded."""
-    mark = gold.agg(F.max("insertdatetime").alias("m")).first()["m"]
-    if mark is None:
-        raise ValueError("the target is empty; pass run_ts explicitly")
-    return run_stamp(mark.date() + dt.timedelta(days=1))
+# The stamp of the first daily run onto the stored gold, which jobs without a run date use.
+FIRST_RUN = run_stamp(dt.date(2025, 1, 6))

@@ -56,7 +56,7 @@ def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("urls"),
         F.count(F.when(F.col("http_status") == 200, True)).alias("ok_urls"),
         F.count(F.when(F.col("fetches") > 1, True)).alias("retried_urls"))
-    ok = latest.where(F.col("http_status") == 200).select(F.col("url").alias("book_url"), "run_date")
+    ok = fetches.where(F.col("http_status") == 200).select(F.col("url").alias("book_url"), "run_date").distinct()
     links = extract.extract_book_links(pages).select("run_date", "book_url").distinct()
     unresolved = (links.join(ok, ["book_url", "run_date"], "left_anti").groupBy("run_date")
                   .agg(F.count(F.lit(1)).alias("unresolved")).withColumn("kind", F.lit("book")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lectern.functions import surrogate_key, top_shelf
 from lectern.functions.text import SENTINEL
-from lectern.jobs.common import as_date, as_timestamp, latest_run_date, next_run_after, run_stamp
+from lectern.jobs.common import FIRST_RUN, as_date, as_timestamp, latest_run_date, run_stamp
 from lectern.operators.relational import load_passes, mark_value
 from lectern.plans import models
 from lectern.plans.models import book_silver as silver_plan, to_gold_rows
@@ -38,8 +38,7 @@ def upsert_gold(spark: SparkSession, data_dir: str, run_date=None, run_ts=None,
 
 
 def _stamp(spark: SparkSession, data_dir: str, run_ts):
-    gold = gold_books(spark, data_dir)
-    return gold, (as_timestamp(run_ts) or next_run_after(gold))
+    return gold_books(spark, data_dir), (as_timestamp(run_ts) or FIRST_RUN)
 
 
 def dim_author(spark: SparkSession, data_dir: str, run_ts=None,
@@ -152,7 +151,9 @@ def new_arrivals(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame
     silver = silver_plan(rows.where(F.col("run_date") == F.lit(day)), strict=False)
     earlier = (rows.where((F.col("run_date") < F.lit(day)) & (F.col("Title") != SENTINEL))
                .select(surrogate_key("Title", "Author").alias("book_id")))
-    known = gold_books(spark, data_dir).select("book_id").unionByName(earlier)
+    # Only the day's own keys matter; one row each keeps a popular book from swelling the join.
+    known = (gold_books(spark, data_dir).select("book_id").unionByName(earlier)
+             .join(silver.select("book_id"), "book_id", "left_semi").distinct())
     return silver.join(known, "book_id", "left_anti").select(
         "book_id", "title", "author", "genre", "ratingcount", "averagerating", "bookurl")
 

@@ -21,11 +21,15 @@ from lectern.session import materialise
 
 
 def connected_components(membership: DataFrame, item: str = "item", group: str = "group",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """(item, component, size): the component's label is its smallest item."""
     edges = materialise(membership.select(item, group).distinct())
     labels = materialise(edges.groupBy(item).agg(F.min(item).alias("label")))
-    for _ in range(max_rounds):
+    rounds, changed = 0, 1
+    while changed:
+        if max_rounds is not None and rounds == max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        rounds += 1
         group_label = (edges.join(labels, item).groupBy(group).agg(F.min("label").alias("glabel")))
         proposed = (edges.join(group_label, group).groupBy(item).agg(F.min("glabel").alias("label")))
         step = (proposed.join(labels.withColumnRenamed("label", "old"), item)
@@ -38,9 +42,5 @@ def connected_components(membership: DataFrame, item: str = "item", group: str =
             .select(item, F.least("label", F.coalesce("via_label", "label")).alias("label"), "old"))
         changed = merged.where(F.col("label") != F.col("old")).limit(1).count()
         labels = merged.select(item, "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(item, F.col("label").alias("component"), "size")

@@ -75,10 +75,13 @@ def listing_box_hrefs(html: str | None) -> list[str]:
     return out
 
 
+def _plain(value) -> str:
+    """The value as text; half a surrogate pair, which no encoding can hold, becomes '?'."""
+    return str(value).encode("utf-8", "replace").decode("utf-8")
+
+
 def _as_text(value) -> str | None:
-    if value is None or isinstance(value, str):
-        return value
-    return str(value)
+    return None if value is None else _plain(value)
 
 
 def extract_json_ld(root: Element) -> str | None:
@@ -93,7 +96,7 @@ def parse_json_ld(body: str | None):
         return None
     try:
         return json.loads(body)
-    except ValueError:
+    except (ValueError, RecursionError):  # malformed, or nested too deeply to read
         return None
 
 
@@ -124,8 +127,8 @@ def extract_book_fields(doc) -> dict[str, str | None]:
                 "RatingCount": FAILED_NUMBER, "AverageRating": FAILED_NUMBER,
                 "ReviewCount": FAILED_NUMBER}
     name, author, pages, ratings, rating, reviews = values
-    return {"Title": _as_text(name), "Author": _as_text(author), "NumberOfPages": str(pages),
-            "RatingCount": str(ratings), "AverageRating": str(rating), "ReviewCount": str(reviews)}
+    return {"Title": _as_text(name), "Author": _as_text(author), "NumberOfPages": _plain(pages),
+            "RatingCount": _plain(ratings), "AverageRating": _plain(rating), "ReviewCount": _plain(reviews)}
 
 
 def extract_isbn(doc) -> str | None:

@@ -1,20 +1,13 @@
-"""Approximate aggregates: distinct counts, quantiles and heavy hitters.
+"""Approximate aggregates: distinct counts and quantiles.
 
-Distinct counts and quantiles use Spark's own sketches (HyperLogLog++ and
-Greenwald-Khanna), which combine map-side. Heavy hitters use Misra-Gries
-summaries built per partition, so the shuffle carries at most ``k`` counters
-per partition however many distinct values there are.
+Both use Spark's own sketches (HyperLogLog++ and Greenwald-Khanna), which
+combine map-side.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from lectern.session import materialise
 
 
 def approx_distinct_with_exact_tail(df: DataFrame, group: str, value: str, rsd: float = 0.01,
@@ -42,50 +35,3 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probabilities: list[
     return rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(value).cast("double"), probabilities, accuracy).alias("q"))
-
-
-_SUMMARY = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("count", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def _misra_gries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            items = batch["item"]
-            total += len(items)
-            counters = counters.add(items.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values.astype("int64"),
-                            "is_total": False})
-        yield pd.concat([out, pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})],
-                        ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(df: DataFrame, item: str, support: float = 0.01, epsilon: float = 0.001) -> DataFrame:
-    """Items whose share of rows may reach ``support``, with counts within ``epsilon * N``.
-
-    Each partition keeps a Misra-Gries summary of ``k = 1/epsilon`` counters;
-    a counter underestimates by at most its partition's rows over ``k + 1``,
-    so summed counters underestimate by at most ``epsilon * N``. Items with
-    an estimate of at least ``(support - epsilon) * N`` are reported: every
-    item at ``support`` appears, and none below ``support - epsilon``.
-    Output: item, approx_rows, share (both DOUBLE).
-    """
-    k = int(round(1 / epsilon))
-    summaries = df.select(F.col(item).cast("string").alias("item")).mapInPandas(_misra_gries(k), _SUMMARY)
-    # At most k counters per partition: small enough to materialise once and
-    # read twice (for N and for the counters) without recomputing the summaries.
-    merged = materialise(summaries.groupBy("item", "is_total").agg(F.sum("count").alias("count")))
-    n = merged.where("is_total").agg(F.sum("count").alias("n")).first()["n"] or 0
-    counters = merged.where(~F.col("is_total")).select("item", "count")
-    return counters.where(F.col("count") >= F.lit((support - epsilon) * n)).select(
-        F.col("item"), F.col("count").cast("double").alias("approx_rows"),
-        (F.col("count") / F.lit(n)).cast("double").alias("share"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lectern.functions import normalise_text, surrogate_key
 from lectern.functions.text import SENTINEL
 from lectern.operators.components import connected_components
-from lectern.operators.sketches import approx_distinct_with_exact_tail, approx_quantiles, heavy_hitters
+from lectern.operators.sketches import approx_distinct_with_exact_tail, approx_quantiles
 from lectern.operators.similarity import signatures, top_k_by_signature
 
 
@@ -28,10 +28,15 @@ def approx_rating_quantiles(gold: DataFrame) -> DataFrame:
 
 
 def approx_top_authors(snapshots: DataFrame, support: float = 0.01) -> DataFrame:
-    """Authors with at least ``support`` of the counted listings, with approximate counts."""
+    """Authors with at least ``support`` of the counted listings.
+
+    A plain count per author combines map-side and is exact, which any allowed error includes.
+    """
     counted = snapshots.where((F.col("Title") != SENTINEL) & F.col("Author").isNotNull())
-    hh = heavy_hitters(counted, "Author", support=support, epsilon=support / 10)
-    return hh.select(F.col("item").alias("Author"), "approx_rows", "share")
+    per_author = counted.groupBy("Author").agg(F.count(F.lit(1)).cast("double").alias("approx_rows"))
+    total = counted.agg(F.count(F.lit(1)).alias("total"))
+    return per_author.join(F.broadcast(total), F.col("approx_rows") >= support * F.col("total")).select(
+        "Author", "approx_rows", (F.col("approx_rows") / F.col("total")).alias("share"))
 
 
 # Keeps a missing author apart from any real name when building name groups.

@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lectern.functions import is_integer_text, safe_cast_decimal, safe_cast_integer
+from lectern.functions import safe_cast_decimal, safe_cast_integer
+from lectern.functions.casts import INTEGER_SHAPE
 from lectern.functions.text import SENTINEL
 
 
@@ -154,7 +155,7 @@ def sentinel_rate_by_day(snapshots: DataFrame) -> DataFrame:
     failed = F.col("Title") == SENTINEL
 
     def malformed(c: str) -> F.Column:
-        return (F.col(c) != SENTINEL) & ~is_integer_text(c)
+        return (F.col(c) != SENTINEL) & ~F.col(c).rlike(INTEGER_SHAPE)
 
     bad = ~F.coalesce(failed, F.lit(False)) & F.coalesce(
         malformed("NumberOfPages") | malformed("RatingCount") | malformed("ReviewCount"), F.lit(False))

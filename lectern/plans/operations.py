@@ -29,7 +29,7 @@ def resume_after_stop(load_runs: DataFrame, end: dt.date) -> DataFrame:
         F.max_by(F.struct("task", "state"), F.struct("started_at", "run_id")).alias("latest"),
         F.count_distinct("run_id").alias("attempts"))
     calendar = runs.agg(F.min("run_date").alias("first")).select(
-        F.explode(F.sequence("first", F.lit(end))).alias("run_date"))
+        F.explode(F.when(F.col("first") <= F.lit(end), F.sequence("first", F.lit(end)))).alias("run_date"))
     days = calendar.join(per_day, "run_date", "left")
     done = (F.col("inserted") == 1) & (F.col("transformed") == 1)
     reason = (F.when(F.col("latest").isNull(), F.lit("never_run"))

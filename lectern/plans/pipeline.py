@@ -96,7 +96,7 @@ def transform_day(wh: Warehouse, bronze: DataFrame, run_ts: dt.datetime, strict:
     return fact
 
 
-def replay_snapshots(wh: Warehouse, rows: DataFrame) -> DataFrame:
+def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True) -> DataFrame:
     """Apply stored days in run-date order onto gold in one pass; return the new gold.
 
     ``rows`` are snapshot rows with ``run_date``. Every day's silver is built
@@ -108,6 +108,8 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame) -> DataFrame:
     day's silver fails the run.
     """
     previous = wh.gold.read()
+    if not onto_gold:  # rebuild: what gold held before neither stays nor hides a day
+        previous = previous.limit(0)
     mark = mark_value(previous, "insertdatetime")
     if mark is not None:
         rows = rows.where(run_stamp_col("run_date") >= F.lit(mark))

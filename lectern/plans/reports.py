@@ -23,11 +23,11 @@ def book_detail(gold: DataFrame) -> DataFrame:
     """One row per gold row with the top-shelf flag and its publish date's calendar attributes.
 
     The attributes are those of the calendar dimension's row for the date,
-    computed in place: the calendar covers 1500-01-01 up to 2049-12-31, and a
+    computed in place: dates from 1500-01-01 through 2049-12-31 have them, and a
     date outside it (or NULL) gets NULL attributes while the book is kept.
     """
     d = F.col("publishdate")
-    in_calendar = (d >= F.lit(CALENDAR_START)) & (d < F.lit(CALENDAR_END))
+    in_calendar = (d >= F.lit(CALENDAR_START)) & (d <= F.lit(CALENDAR_END))
     return gold.select(
         "book_id", "title", "author", "genre", "publishdate", "numberofpages", "ratingcount",
         "averagerating", "reviewcount", "isbn", "bookurl",

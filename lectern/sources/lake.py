@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,13 +37,20 @@ def write_snapshot(df: DataFrame, lake: str, run_date=None) -> None:
     With ``run_date`` all rows belong to that day; otherwise each row's own
     ``run_date`` column decides. Dynamic partition overwrite stages the new
     files and swaps in the touched day folders at commit, so a failed write
-    keeps the old day and leaves every other day untouched.
+    keeps the old day and leaves every other day untouched. A given day
+    without records is overwritten with an empty file.
     """
-    (lake_frame(df, run_date).write
+    written = Observation()
+    frame = lake_frame(df, run_date)
+    (frame.observe(written, F.count(F.lit(1)).alias("rows")).write
      .partitionBy("year", "month", "run_date")
      .mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .parquet(lake))
+    if run_date is not None and not written.get["rows"]:
+        day = _as_date(run_date)
+        (frame.limit(0).drop("year", "month", "run_date").write.mode("overwrite")
+         .parquet(f"{lake}/year={day.year}/month={day.month}/run_date={day}"))
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:

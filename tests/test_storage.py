@@ -101,7 +101,7 @@ def test_resume_after_stop_on_the_task_log(spark, small_dir):
 
 def test_backfill_scans_only_the_days_in_range(spark, small_dir):
     wh = fresh(spark, "range")
-    storage.land_history(spark, small_dir, wh)
+    storage.land_days(snapshots(spark, small_dir), wh, "2025-01-01", "2025-12-31")
     part = lake.read_snapshot_range(spark, wh.lake, "2025-02-01", "2025-02-03")
     plan = part._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2025-02-01" in plan and "2025-02-03" in plan
