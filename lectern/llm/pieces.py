@@ -30,7 +30,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 from lectern.llm.word_memory import WordMemory
 
 SPACE = "▁"  # stands for a space inside pieces
-MOST_BORDERS = 500_000  # remembered pairs of pieces
+MOST_BORDERS = 100_000  # remembered pairs of pieces
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
 
@@ -229,9 +229,13 @@ def encoded(text: Column, model: Broadcast) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found = [model.value.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        ids, ends = bytearray(), [0]
+        for text in texts:
+            ids += model.value.encode(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        # The array takes over the buffer: a batch of long texts is held once.
+        values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
     return encode(text)
 
