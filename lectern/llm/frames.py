@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.session import new_workspace
@@ -64,3 +64,14 @@ def with_range_bucket(df: DataFrame, column: str, name: str, buckets: int) -> Da
         return pa.array(np.where(np.isnan(known), 0, np.searchsorted(borders, known, "right")).astype(np.int32))
 
     return df.withColumn(name, place(column) if len(borders) else F.lit(0))
+
+
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python in batches of at most ``rows`` from now on in this session.
+
+    Spark's default of 10,000 rows makes a batch of long documents, with its results, take
+    hundreds of megabytes in every worker.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))

@@ -27,6 +27,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from lectern.llm.frames import limit_batches
 from lectern.llm.word_memory import WordMemory
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -221,6 +222,7 @@ class PieceTransducer:
 
 def load_pieces(spark: SparkSession, model_file: str) -> Broadcast:
     """Compile a model file once and hand it to the executors; its size is the vocabulary's."""
+    limit_batches(spark)
     return spark.sparkContext.broadcast(PieceTransducer(Path(model_file).read_bytes()))
 
 

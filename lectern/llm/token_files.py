@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lectern.llm.frames import with_range_bucket
+from lectern.llm.frames import limit_batches, with_range_bucket
 from lectern.llm.wavelet import WaveletMatrix
 from lectern.llm.word_memory import WordMemory
 
@@ -82,6 +82,7 @@ class TextTokenizer:
 
 def load_tokenizer(spark: SparkSession, tokenizer_file: str, end_id: int | None = None) -> Broadcast:
     """Hand a tokenizer file to the executors; ``end_id`` is appended to each document."""
+    limit_batches(spark)
     return spark.sparkContext.broadcast(TextTokenizer(Path(tokenizer_file).read_text(), end_id))
 
 

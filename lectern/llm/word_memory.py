@@ -12,7 +12,7 @@ class WordMemory(dict):
     back, the others are forgotten with the next renewal.
     """
 
-    def __init__(self, solve: Callable[[str], bytes], most: int = 150_000):
+    def __init__(self, solve: Callable[[str], bytes], most: int = 300_000):
         super().__init__()
         self.solve, self.most, self.older = solve, most, {}
 
