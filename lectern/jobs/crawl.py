@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lectern.functions.urls import page_kind
+from lectern.functions import clean_text, surrogate_key
+from lectern.functions.urls import BOOK_MARKER, page_kind
 from lectern.jobs.common import as_date, latest_run_date
 from lectern.operators import extract
+from lectern.operators.relational import first_per_group
 from lectern.sources.tables import crawl_pages
 
 
@@ -82,3 +84,46 @@ def listing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     out = placed.join(days, ["genre", "run_date"]).join(prev, ["genre", "prev_run_date", "book_url"], "left")
     return out.select("run_date", "genre", "book_url", "position", "prev_run_date", "prev_position",
                       (F.col("prev_position") - F.col("position")).alias("moved"))
+
+
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawler's work list: per crawl day, every linked page that was never fetched, returned
+    an error or can't be read, and when it was last good.
+
+    Pages are judged where they are scanned; after that each URL has one small row a day.
+    """
+    pages = crawl_pages(spark, data_dir)
+    wanted = (extract.extract_genre_links(pages).select("run_date", F.col("listing_url").alias("url"), F.lit(True).alias("listing"))
+              .unionByName(extract.extract_book_links(pages).select("run_date", F.col("book_url").alias("url"),
+                                                                    F.lit(False).alias("listing")))
+              .groupBy("run_date", "url").agg(F.max("listing").alias("listing"), F.count(F.lit(1)).alias("links")))
+    fields = extract.book_fields(F.when(F.col("url").contains(BOOK_MARKER), F.col("html")))
+    judged = pages.select("url", "run_date", "fetched_at", "page_id", "http_status",
+                          ((F.col("http_status") == 200) & (F.coalesce(F.length("html"), F.lit(0)) > 0)).alias("opened"),
+                          fields.alias("f"))
+    lost = F.lit(True)
+    for name in ("Title", "Author", "NumberOfPages", "RatingCount", "AverageRating", "ReviewCount"):
+        lost = lost & F.col(f"f.{name}").eqNullSafe(extract.MISSING_PAGE_RECORD[name])
+    readable = F.col("opened") & ~(F.col("url").contains(BOOK_MARKER) & lost)
+    latest = extract.latest_fetch(judged.withColumn("readable", readable).drop("f"))
+
+    earlier = Window.partitionBy("url").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = wanted.join(latest, ["run_date", "url"], "full").withColumns({
+        f"{state}_before": F.max(F.when(F.col(state), F.col("run_date"))).over(earlier) for state in ("opened", "readable")})
+    usable = F.when(F.col("listing"), F.col("opened")).otherwise(F.col("readable"))
+    reason = (F.when(F.col("page_id").isNull(), "never_fetched").when(F.col("http_status") != 200, "error")
+              .otherwise("unreadable"))
+    return days.where(F.col("links").isNotNull() & ~F.coalesce(usable, F.lit(False))).select(
+        "run_date", "url", F.when(F.col("listing"), "listing").otherwise("book").alias("kind"), reason.alias("reason"),
+        "links", F.when(F.col("listing"), F.col("opened_before")).otherwise(F.col("readable_before")).alias("last_good"))
+
+
+def book_author_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author of every book page with the author dimension's key, so that books of
+    co-authors and translators can be found. A later unreadable page never hides a good one."""
+    pages = crawl_pages(spark, data_dir).where(F.col("url").contains(BOOK_MARKER))
+    named = pages.select("url", "run_date", "fetched_at", "page_id", extract.page_authors("html").alias("names"))
+    latest = first_per_group(named.where("names is not null"), ["url"], ["fetched_at", "page_id"], last=True)
+    entries = latest.select("url", "run_date", F.posexplode("names").alias("place", "name")).where("name is not null")
+    return entries.select("url", (F.col("place") + 1).cast("bigint").alias("position"), clean_text("name").alias("author"),
+                          surrogate_key(clean_text("name")).alias("author_dim_id"), "run_date")

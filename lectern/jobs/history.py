@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.jobs.common import as_date, latest_run_date
-from lectern.plans import history, operations
+from lectern.plans import history, lineage, operations
 from lectern.sources.tables import load_runs, snapshots
 
 
@@ -69,3 +69,18 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each genre's mean listed rating moves from week to week."""
     return history.genre_rating_drift(snapshots(spark, data_dir))
+
+
+def repair_failed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing history without holes: failed extractions filled from the page's last good one."""
+    return lineage.repair_failed_listings(snapshots(spark, data_dir))
+
+
+def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the load: what the models made of every raw listing."""
+    return lineage.listing_lineage(snapshots(spark, data_dir))
+
+
+def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each book page's descriptive fields, with its period of validity."""
+    return lineage.book_history(snapshots(spark, data_dir))

@@ -158,6 +158,19 @@ def book_page_record(html: str | None) -> dict[str, str | None]:
     return {k: record[k] for k in BOOK_FIELDS}
 
 
+def author_names(html: str | None) -> list[str | None] | None:
+    """The name of every author of a book page, None for an entry without one; None for a page
+    whose JSON-LD document lists no authors."""
+    doc = parse_json_ld(extract_json_ld(parse_html(html)))
+    authors = doc.get("author") if isinstance(doc, dict) else None
+    if isinstance(authors, dict):
+        authors = [authors]
+    if not isinstance(authors, list) or not authors:
+        return None
+    names = [a.get("name") if isinstance(a, dict) else None for a in authors]
+    return [_plain(name) if isinstance(name, str) else None for name in names]
+
+
 # ---------------------------------------------------------------- UDFs
 
 
@@ -182,6 +195,11 @@ def json_ld_text(html: pd.Series) -> pd.Series:
     return html.map(lambda h: extract_json_ld(parse_html(h)))
 
 
+@pandas_udf(T.ArrayType(T.StringType()))
+def page_authors(html: pd.Series) -> pd.Series:
+    return html.map(author_names)
+
+
 # ---------------------------------------------------------------- DataFrame operators
 
 
