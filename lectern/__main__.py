@@ -13,7 +13,9 @@ import argparse
 import inspect
 
 from lectern.jobs import cleaning, crawl, discovery, history, models, pipeline, reports, storage, streams
+from lectern.plans.warehouse import Warehouse
 from lectern.session import build_session
+from lectern.sources.tables import gold_books
 
 JOB_MODULES = (cleaning, crawl, discovery, history, models, pipeline, reports, storage, streams)
 
@@ -38,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(jobs))
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--run-date", help="run date (YYYY-MM-DD) for jobs that take one")
+    parser.add_argument("--warehouse", help="folder that keeps the job's tables from run to run")
     parser.add_argument("--out", help="write the result here as Parquet (a new folder)")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     parser.add_argument("--master", help="Spark master (default: from spark-submit)")
@@ -48,6 +51,12 @@ def main(argv: list[str] | None = None) -> None:
     kwargs = {}
     if args.run_date and "run_date" in inspect.signature(fn).parameters:
         kwargs["run_date"] = args.run_date
+    if args.warehouse:
+        if "warehouse" not in inspect.signature(fn).parameters:
+            parser.error(f"{args.job} keeps no tables")
+        # The series builds gold from nothing; other jobs start from the stored gold.
+        prior = None if args.job == "successive_daily_loads" else gold_books(spark, args.data_dir)
+        kwargs["warehouse"] = Warehouse.at(spark, args.warehouse, prior_gold=prior)
     result = fn(spark, args.data_dir, **kwargs)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from lectern.jobs.common import as_date, latest_run_date
 from lectern.jobs.crawl import pages_of_day
+from lectern.jobs.history import resume_after_stop
 from lectern.operators import extract
-from lectern.plans.pipeline import bronze_of, daily_pipeline, load_bronze, transform_day
+from lectern.plans.pipeline import bronze_of, catch_up, daily_pipeline, daily_series, load_bronze, transform_day
 from lectern.plans.stamps import run_stamp
 from lectern.plans.warehouse import Warehouse
-from lectern.sources.tables import gold_books, snapshots
+from lectern.sources.tables import crawl_pages, gold_books, snapshots
 
 
 def daily_ingest(spark: SparkSession, data_dir: str, run_date=None,
@@ -61,3 +62,19 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date=None,
     wh = warehouse or Warehouse.fresh(spark, "daily-refresh", prior_gold=gold_books(spark, data_dir))
     daily_pipeline(wh, pages, day, run_stamp(day), strict=True)
     return top_shelf_report(wh)
+
+
+def successive_daily_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load every crawl day in turn on one warehouse and return what each run changed.
+
+    With a warehouse only the days it hasn't loaded yet are run, each on the gold and fact that
+    the run before it left.
+    """
+    return daily_series(warehouse or Warehouse.fresh(spark, "daily-series"), crawl_pages(spark, data_dir))
+
+
+def catch_up_missed_days(spark: SparkSession, data_dir: str, end=None, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rerun every daily load missed through ``end`` from the stored pages; return gold."""
+    wh = warehouse or Warehouse.fresh(spark, "catch-up", prior_gold=gold_books(spark, data_dir))
+    missed = [row["run_date"] for row in resume_after_stop(spark, data_dir, end).select("run_date").collect()]
+    return catch_up(wh, missed, crawl_pages(spark, data_dir), snapshots(spark, data_dir))

@@ -5,8 +5,10 @@ table as the last successful step left it."""
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark.sql import DataFrame
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.operators.extract import extract_books
@@ -16,11 +18,12 @@ from lectern.plans.cleaning import daily_silver
 from lectern.plans.models import (
     book_gold, book_silver, dim_author, dim_genre, fact_book, latest_silver_per_book, to_gold_rows,
 )
-from lectern.plans.stamps import run_stamp_col
+from lectern.plans.stamps import run_stamp, run_stamp_col
 from lectern.plans.warehouse import Warehouse
-from lectern.schemas import BRONZE, GOLD
+from lectern.schemas import BRONZE, BRONZE_COLUMNS, GOLD
+from lectern.sources import storage
 from lectern.sources.lake import (
-    ensure_table, read_snapshot, register_external, truncate_and_load, write_snapshot,
+    ensure_table, read_lake, register_external, truncate_and_load, write_snapshot,
 )
 from lectern.session import materialise
 
@@ -96,7 +99,7 @@ def transform_day(wh: Warehouse, bronze: DataFrame, run_ts: dt.datetime, strict:
     return fact
 
 
-def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True) -> DataFrame:
+def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True, skip_older: bool = True) -> DataFrame:
     """Apply stored days in run-date order onto gold in one pass; return the new gold.
 
     ``rows`` are snapshot rows with ``run_date``. Every day's silver is built
@@ -104,13 +107,13 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True) ->
     row of its latest day wins, and books not seen keep their gold row. This
     equals upserting the days one by one, because a later day's row always
     replaces an earlier one. Days stamped before gold's newest load are
-    skipped, as a day-by-day upsert would refuse them. A key twice within one
-    day's silver fails the run.
+    skipped, as a day-by-day upsert would refuse them, unless ``skip_older`` is
+    off. A key twice within one day's silver fails the run.
     """
     previous = wh.gold.read()
     if not onto_gold:  # rebuild: what gold held before neither stays nor hides a day
         previous = previous.limit(0)
-    mark = mark_value(previous, "insertdatetime")
+    mark = mark_value(previous, "insertdatetime") if skip_older else None
     if mark is not None:
         rows = rows.where(run_stamp_col("run_date") >= F.lit(mark))
     silver = materialise(daily_silver(rows, strict=False))
@@ -124,10 +127,6 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True) ->
     return wh.gold.read()
 
 
-def ingest_day(wh: Warehouse, records: DataFrame, run_date: dt.date) -> int:
-    return load_bronze(wh, records, run_date)
-
-
 def daily_pipeline(wh: Warehouse, pages: DataFrame, run_date: dt.date, run_ts: dt.datetime,
                    strict: bool = True) -> DataFrame:
     """One day from stored pages to the checked star schema; returns the fact table.
@@ -140,13 +139,81 @@ def daily_pipeline(wh: Warehouse, pages: DataFrame, run_date: dt.date, run_ts: d
     return transform_day(wh, bronze_of(wh), run_ts, strict=strict)
 
 
-def bronze_of(wh: Warehouse) -> DataFrame:
-    return wh.spark.table(wh.bronze_table)
+def append_log(spark: SparkSession, path: str, row: tuple, schema: str) -> None:
+    """Write one row about a run date, replacing what the log held about that date."""
+    (spark.createDataFrame([row], schema).write.partitionBy("run_date").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    if not storage.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
+
+
+DAILY_RUNS = ("run_date date, bronze_rows bigint, silver_rows bigint, inserted bigint, replaced bigint, "
+              "gold_rows bigint, authors bigint, genres bigint, top_shelf bigint")
+RECOVERED_DAYS = "run_date date, outcome string"
+
 
+def recorded_day(wh: Warehouse, pages: DataFrame, run_date: dt.date) -> None:
+    """Run one day on the warehouse's stored state and record what it changed."""
+    before = wh.gold.read()
+    fact = daily_pipeline(wh, pages, run_date, run_stamp(run_date))
+    silver = wh.silver.read().select("book_id")
+    silver_rows = silver.count()
+    replaced = silver.join(before.select("book_id"), "book_id", "left_semi").count()
+    append_log(wh.spark, wh.daily_runs, (
+        run_date, bronze_of(wh).count(), silver_rows, silver_rows - replaced, replaced, wh.gold.read().count(),
+        wh.dim_author.read().count(), wh.dim_genre.read().count(), fact.where("topshelf = 1").count()), DAILY_RUNS)
 
-def snapshot_of(wh: Warehouse, run_date: dt.date) -> DataFrame:
-    return read_snapshot(wh.spark, wh.lake, run_date)
+
+def daily_series(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Run every crawl day the warehouse hasn't loaded yet, in date order; return the record of all runs.
+
+    A day that fails is logged as an error and ends the series: the days after it wait until it
+    has been loaded.
+    """
+    done = read_log(wh.spark, wh.daily_runs, DAILY_RUNS).select("run_date")
+    waiting = pages.select("run_date").distinct().join(done, "run_date", "left_anti")
+    for day in sorted(row["run_date"] for row in waiting.collect()):  # one row per day
+        try:
+            recorded_day(wh, pages, day)
+        except (DuplicateKeyError, PySparkException):
+            logging.getLogger(__name__).exception("the load of %s failed; later days are not loaded", day)
+            break
+    return read_log(wh.spark, wh.daily_runs, DAILY_RUNS)
+
+
+def catch_up(wh: Warehouse, missed: list[dt.date], pages: DataFrame, history: DataFrame) -> DataFrame:
+    """Rerun missed days in date order and bring gold to where it would stand without the gap.
+
+    A day's records come from its stored pages, else from its stored listings; a day with
+    neither is skipped and stays missed. Each day is landed in the lake and noted, so that after a
+    stop the next call goes on with the first unfinished day. Gold is then written once: per book
+    the latest day wins, so an old day recovered late never hides a newer sighting.
+    """
+    columns = [*BRONZE_COLUMNS, "fetched_at", "run_date"]
+    finished = read_log(wh.spark, wh.recovered_days, RECOVERED_DAYS).where("outcome <> 'skipped'")
+    recovered = {row["run_date"] for row in finished.collect()}
+    crawled, listed = ({row["run_date"] for row in df.where(F.col("run_date").isin(missed)).select("run_date").distinct().collect()}
+                       for df in (pages, history))
+    for day in sorted(set(missed) - recovered):
+        of_day = F.col("run_date") == F.lit(day)
+        outcome = "from_pages" if day in crawled else "from_listings" if day in listed else "skipped"
+        if outcome != "skipped":
+            write_snapshot(extract_books(pages.where(of_day)) if day in crawled else history.where(of_day), wh.lake, day)
+            recovered.add(day)
+        append_log(wh.spark, wh.recovered_days, (day, outcome), RECOVERED_DAYS)
+    is_recovered = F.col("run_date").isin(sorted(recovered))
+    rows = history.where(~is_recovered).select(*columns).unionByName(
+        read_lake(wh.spark, wh.lake).where(is_recovered).select(*columns))
+    return replay_snapshots(wh, rows, skip_older=False)
+
+
+def bronze_of(wh: Warehouse) -> DataFrame:
+    return wh.spark.table(wh.bronze_table)
 
 
-__all__ = ["build_star", "checked_silver", "daily_pipeline", "ingest_day", "load_bronze", "replay_snapshots",
+__all__ = ["build_star", "catch_up", "checked_silver", "daily_pipeline", "daily_series", "load_bronze", "replay_snapshots",
            "report_key_tests", "to_gold_rows", "transform_day"]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lectern.schemas import DIM_AUTHOR, DIM_GENRE, FACT, GOLD, QUALITY_REPORT, SILVER
+from lectern.schemas import DIM_AUTHOR, DIM_GENRE, FACT, GOLD, SILVER
 from lectern.session import new_workspace
 from lectern.sources.lake import ensure_database
 from lectern.sources.versioned import VersionedTable
@@ -47,6 +48,8 @@ class Warehouse:
         self.quality = f"{curated}/quality_report"
         self.quarantine = f"{self.root}/raw/quarantine"
         self.load_log = f"{self.root}/raw/load_log"
+        self.daily_runs = f"{self.root}/raw/daily_runs"
+        self.recovered_days = f"{self.root}/raw/recovered_days"
         self.raw_db = f"{namespace}_raw"
         self.bronze_table = f"{self.raw_db}.book_bronze_stg"
         self.external_table = f"{self.raw_db}.ext_book_bronze_stg"
@@ -55,8 +58,11 @@ class Warehouse:
     def ensure_raw_database(self) -> None:
         ensure_database(self.spark, self.raw_db, f"{self.root}/raw/_db")
 
-    def quality_report_schema(self):
-        return QUALITY_REPORT
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, prior_gold: DataFrame | None = None) -> "Warehouse":
+        """The warehouse in a folder the caller names; its tables last from session to session."""
+        return cls(spark, root, namespace=f"lectern_{hashlib.md5(root.rstrip('/').encode()).hexdigest()[:10]}",
+                   prior_gold=prior_gold)
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str, prior_gold: DataFrame | None = None) -> "Warehouse":
