@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lectern.session import new_workspace
@@ -28,19 +28,25 @@ def temporary_name(stem: str) -> str:
     return f"__{stem}_{uuid.uuid4().hex[:8]}"
 
 
+def drawn(id_col: str, share: float) -> Column:
+    """Whether a row belongs to a repeatable sample of about ``share`` of the ids, by a hash of the id."""
+    return F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
+
+
 def labelled_rows(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                  max_rows: int) -> DataFrame:
-    """(id, text, label) of documents with a label, about ``max_rows`` at most.
+                  max_rows: int | None = None) -> DataFrame:
+    """(id, text, label) of documents with a label; with ``max_rows``, about so many at most.
 
     When more rows are labelled, a hash of the id decides which are used, so the choice is
     repeatable and the rest of the texts are dropped while scanning.
     """
     named = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
              .where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")))
-    share = min(1.0, max_rows / max(1, named.count()))
-    drawn = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    return texts.where(drawn).join(named.where(drawn), "id")
+    if max_rows is None:
+        return texts.join(named, "id")
+    chosen = drawn("id", min(1.0, max_rows / max(1, named.count())))
+    return texts.where(chosen).join(named.where(chosen), "id")
 
 
 def with_row_key(docs: DataFrame, *columns: str) -> tuple[DataFrame, tuple[str, str]]:

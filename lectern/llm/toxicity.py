@@ -1,104 +1,134 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over telling terms: words and beginnings
-of words whose presence shifts the share of toxic examples by more than chance. The
-examples lie in an inverted index cut into blocks, with each term's largest weight per
-block. A search visits blocks by their upper bound and stops when no block left can beat
-the k-th best, so its result is exact.
+Texts are compared by the cosine of TF-IDF vectors over words and beginnings of words. A
+term weighs the more, the further its share of toxic texts lies from the overall share, as
+counted over all labelled texts; one whose share is what chance gives weighs nothing. So a
+word that only toxic texts use tells something however rare it is. The examples lie in an
+inverted index cut into blocks, with each term's largest weight per block. A search visits
+blocks by their upper bound and stops when no block left can beat the k-th best, so its
+result is exact.
 
 The nearest examples vote with their cosine as weight. The score is smoothed towards the
-share of toxic examples among texts without any telling term, and comes with its evidence.
+share of toxic examples, and comes with its evidence.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.frames import labelled_rows, stored
+from lectern.llm.frames import drawn, labelled_rows, stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 BLOCK = 64
+# Terms and words held in a worker's memory at a time.
+MOST_HELD = 200_000
 EVIDENCE = "array<struct<example:long,cosine:double,label:int>>"
 
 
+def word_terms(word: str) -> list[str]:
+    """The word and its beginnings, these marked with a star."""
+    return [word, *(word[:size] + "*" for size in BEGINNINGS if len(word) > size)]
+
+
 def term_counts(text: str) -> Counter[str]:
     """Words in lower case, and their beginnings marked with a star."""
-    words = Counter(WORD.findall(text.lower()))
-    terms = Counter(words)
-    for word, n in words.items():
-        for size in BEGINNINGS:
-            if len(word) > size:
-                terms[word[:size] + "*"] += n
+    terms = Counter()
+    for word, n in Counter(WORD.findall(text.lower())).items():
+        for term in word_terms(word):
+            terms[term] += n
     return terms
 
 
+def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers from each ``first`` up to before its ``last`` in one row, and how many each gives."""
+    sizes = last - first
+    return np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum()), sizes
+
+
 class ExampleIndex:
-    """Labelled examples as unit vectors, in blocks with a bound for each term."""
+    """Labelled examples as unit vectors, in blocks with a bound for each term.
+
+    A term's postings lie in one stretch, ordered by example and so by block; ``first`` has
+    where each pair of term and block begins, ``lists`` where each term's pairs begin.
+    """
 
-    def __init__(self, terms: list[str], idf: np.ndarray, examples: list[tuple[int, int, Counter[str]]]):
+    def __init__(self, terms: list[str], term_weights: np.ndarray, examples: Iterable[tuple[int, int, dict[str, int]]]):
         self.terms = {t: i for i, t in enumerate(terms)}
         self.stems = {t.rstrip("*")[:BEGINNINGS[0]] for t in terms}
-        self.idf = idf
+        self.term_weights = np.asarray(term_weights, dtype=np.float64)
+        self.known: dict[str, tuple[int, ...]] = {}
         vectors = [(i, label, *self.vector(counts)) for i, label, counts in examples]
-        told = sorted((v for v in vectors if len(v[2])), key=lambda v: (v[2][np.argmax(v[3])], v[0]))
-        silent = [v[1] for v in vectors if not len(v[2])]
-        # Share of toxic examples where no term tells anything, with one example of each kind added.
-        self.base = (sum(silent) + 1) / (len(silent) + 2)
-        self.ids = np.array([v[0] for v in told], dtype=np.int64)
-        self.labels = np.array([v[1] for v in told], dtype=np.int64)
-        blocks = -(-len(told) // BLOCK)
-        self.most = np.zeros((blocks, len(terms)), dtype=np.float64)
-        self.postings: list[dict[int, tuple[np.ndarray, np.ndarray]]] = []
-        for b in range(blocks):
-            lists: dict[int, list[tuple[int, float]]] = {}
-            for row, (_, _, own, weights) in enumerate(told[b * BLOCK:(b + 1) * BLOCK]):
-                for term, weight in zip(own, weights):
-                    lists.setdefault(int(term), []).append((row, weight))
-            self.postings.append({t: (np.array([r for r, _ in p]), np.array([w for _, w in p])) for t, p in lists.items()})
-            for term, (_, weights) in self.postings[-1].items():
-                self.most[b, term] = weights.max()
-
-    def vector(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
+        vectors.sort(key=lambda v: (v[2][np.argmax(v[3])] if len(v[2]) else -1, v[0]))
+        self.ids = np.array([v[0] for v in vectors], dtype=np.int64)
+        self.labels = np.array([v[1] for v in vectors], dtype=np.int64)
+        # Share of toxic examples, with one example of each kind added.
+        self.base = (self.labels.sum() + 1) / (len(vectors) + 2)
+        rows = np.repeat(np.arange(len(vectors)), [len(v[2]) for v in vectors])
+        own = np.concatenate([np.zeros(0, dtype=np.int64), *(v[2] for v in vectors)])
+        order = np.lexsort((rows, own))
+        self.rows, own = rows[order], own[order]
+        self.held = np.concatenate([np.zeros(0), *(v[3] for v in vectors)])[order]
+        begins = np.flatnonzero(np.diff(own * (len(vectors) // BLOCK + 1) + self.rows // BLOCK, prepend=-1))
+        self.blocks = self.rows[begins] // BLOCK
+        self.most = np.maximum.reduceat(self.held, begins) if len(begins) else np.zeros(0)
+        self.first = np.append(begins, len(own))
+        self.lists = np.searchsorted(own[begins], np.arange(len(terms) + 1))
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights of length one."""
-        own = [(self.terms[t], n) for t, n in counts.items() if t in self.terms]
-        terms = np.array([t for t, _ in own], dtype=np.int64)
-        weights = (1 + np.log([n for _, n in own])) * self.idf[terms] if own else np.zeros(0)
+        return self.unit({self.terms[t]: n for t, n in counts.items() if t in self.terms})
+
+    def unit(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        terms = np.fromiter(counts, np.int64, len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.term_weights[terms]
         return terms, weights / max(1e-12, np.linalg.norm(weights))
 
+    def text_vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """``vector`` of a text's terms; the terms of words met before are remembered."""
+        counts: dict[int, int] = {}
+        for word, n in Counter(WORD.findall(text.lower())).items():
+            if word[:BEGINNINGS[0]] not in self.stems:
+                continue
+            own = self.known.get(word)
+            if own is None:
+                if len(self.known) >= MOST_HELD:
+                    self.known.clear()
+                own = self.known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+            for term in own:
+                counts[term] = counts.get(term, 0) + n
+        return self.unit(counts)
+
     def nearest(self, text: str, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` most similar examples that share a term, ties to the
         example that comes first."""
-        words = {w: n for w, n in Counter(WORD.findall(text.lower())).items() if w[:BEGINNINGS[0]] in self.stems}
-        counts = Counter(words)
-        for word, n in words.items():
-            for size in BEGINNINGS:
-                if len(word) > size:
-                    counts[word[:size] + "*"] += n
-        terms, weights = self.vector(counts)
+        terms, weights = self.text_vector(text)
         rows, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        if not len(terms):
-            return rows, cosines
-        bounds = self.most[:, terms] @ weights
-        for block in np.argsort(-bounds, kind="stable"):
-            # A little slack, so that rounding never hides a tie.
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                if int(term) in self.postings[block]:
-                    own, held = self.postings[block][int(term)]
-                    scores[own] += weight * held
+        pairs, sizes = ranges(self.lists[terms], self.lists[terms + 1])
+        weights, blocks = np.repeat(weights, sizes), self.blocks[pairs]
+        bounds = np.bincount(blocks, weights * self.most[pairs])
+        order = np.argsort(-bounds, kind="stable")
+        at, step = 0, 8
+        # A little slack, so that rounding never hides a tie.
+        while at < len(order) and bounds[order[at]] > 0 and (len(rows) < k or bounds[order[at]] >= cosines[-1] - 1e-9):
+            visited = np.zeros(len(bounds), dtype=bool)
+            visited[order[at:at + step]] = True
+            now = np.flatnonzero(visited[blocks])
+            places, sizes = ranges(self.first[pairs[now]], self.first[pairs[now] + 1])
+            scores = np.bincount(self.rows[places], np.repeat(weights[now], sizes) * self.held[places])
             found = np.flatnonzero(scores)
-            rows, cosines = np.concatenate([rows, block * BLOCK + found]), np.concatenate([cosines, scores[found]])
+            rows, cosines = np.concatenate([rows, found]), np.concatenate([cosines, scores[found]])
             top = np.lexsort((rows, -cosines.round(12)))[:k]
             rows, cosines = rows[top], cosines[top]
+            at, step = at + step, step * 2
         return rows, cosines
 
     def score(self, text: str, k: int) -> tuple[float, list[dict]]:
@@ -109,41 +139,61 @@ class ExampleIndex:
         return float((votes + 0.5 * self.base) / (cosines.sum() + 0.5)), evidence
 
 
-def telling_terms(examples: DataFrame, least_z: float = 6.0, most_terms: int = 4096) -> tuple[list[str], np.ndarray]:
-    """Terms whose examples are toxic (or harmless) more often than chance allows, with their
-    inverse document frequencies. ``examples`` has text and label."""
-    totals = examples.agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+def telling_terms(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
+    """Terms of the examples with their weights, by the counts of all labelled texts.
+
+    ``labelled`` has text, label and whether the text is an example. A term weighs its inverse
+    document frequency times the information its presence gives about the label. That is
+    lowered where few texts hold the term, and nothing where chance explains it as well.
+    """
+    totals = labelled.agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     size, share = totals[0], min(max(totals[1], 1e-6), 1 - 1e-6)
 
     def count(batches):
-        held, toxic = Counter(), Counter()
+        def counted():
+            names = list(held)
+            return pa.RecordBatch.from_pydict({"term": pa.array(names, pa.string()), "held": pa.array([held[t] for t in names], pa.int64()),
+                                               "toxic": pa.array([toxic[t] for t in names], pa.int64()),
+                                               "example": pa.array([t in shown for t in names], pa.bool_())})
+
+        held, toxic, shown = Counter(), Counter(), set()
         for batch in batches:
-            for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                terms = term_counts(text).keys()
+            for text, label, example in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "example"))):
+                terms = {t for word in set(WORD.findall(text.lower())) for t in word_terms(word)}
                 held.update(terms)
                 if label:
                     toxic.update(terms)
-        names = list(held)
-        for at in range(0, len(names), 100_000):
-            part = names[at:at + 100_000]
-            yield pa.RecordBatch.from_pydict({"term": pa.array(part, pa.string()), "held": pa.array([held[t] for t in part], pa.int64()),
-                                              "toxic": pa.array([toxic[t] for t in part], pa.int64())})
-
-    counts = (examples.select("text", "label").mapInArrow(count, "term string, held long, toxic long")
-              .groupBy("term").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic")))
-    z = F.abs(F.col("toxic") - share * F.col("held")) / F.sqrt(F.col("held") * share * (1 - share))
-    found = (counts.where((z >= least_z) & (F.col("held") >= 3)).orderBy(z.desc(), "term").limit(most_terms)
-             .select("term", "held").collect())
-    return [r[0] for r in found], np.log((1 + size) / np.array([r[1] for r in found], dtype=float))
+                if example:
+                    shown |= terms
+                if len(held) >= MOST_HELD:
+                    yield counted()
+                    held, toxic, shown = Counter(), Counter(), set()
+        yield counted()
+
+    counts = (labelled.select("text", "label", "example").mapInArrow(count, "term string, held long, toxic long, example boolean")
+              .groupBy("term").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"), F.max("example").alias("example")))
+    own = F.col("toxic") / F.col("held")
+    gain = (F.when(own > 0, own * F.log(own / share)).otherwise(0.0)
+            + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - share))).otherwise(0.0))
+    # How much better an own share explains the term's texts than the overall share does, less
+    # what one more free number explains by chance.
+    evidence = F.col("held") * F.col("gain") - 0.5 * F.log1p("held")
+    # Of a great many terms some look telling by chance: at odds of 1 to 1,000 a term counts half.
+    trust = F.col("evidence") / (F.col("evidence") + math.log(1000))
+    found = (counts.where("example").withColumn("gain", gain).withColumn("evidence", evidence).where("evidence > 0")
+             .select("term", (F.log((1 + size) / F.col("held")) * F.col("gain") * trust).alias("weight")).toArrow().sort_by("term"))
+    return found["term"].to_pylist(), found["weight"].to_numpy()
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", max_rows: int = 10_000) -> ExampleIndex:
-    """Index labelled rows of ``docs``; beyond about ``max_rows`` of them, a sample chosen by a
-    hash of the id. Without labelled rows every text scores one half."""
-    examples = stored(labelled_rows(docs, labels, id_col, text_col, label_col, max_rows), "toxicity-examples")
-    terms, idf = telling_terms(examples)
-    index = ExampleIndex(terms, idf, [])
+    """Weigh terms by all labelled rows of ``docs`` and index these as examples; beyond about
+    ``max_rows`` of them, a sample chosen by a hash of the id. Without labelled rows every text
+    scores one half."""
+    labelled = stored(labelled_rows(docs, labels, id_col, text_col, label_col), "toxicity-labelled")
+    labelled = labelled.withColumn("example", drawn("id", min(1.0, max_rows / max(1, labelled.count()))))
+    terms, weights = telling_terms(labelled)
+    index = ExampleIndex(terms, weights, [])
 
     def held(batches):
         for batch in batches:
@@ -152,13 +202,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                                               pa.array([list(c.items()) for c in counts], pa.map_(pa.string(), pa.int64()))],
                                              ["id", "label", "counts"])
 
-    rows = examples.select(F.col("id").cast("long"), "label", "text").mapInArrow(held, "id long, label int, counts map<string,long>")
-    return ExampleIndex(terms, idf, [(r[0], r[1], Counter(r[2])) for r in sorted(rows.collect(), key=lambda r: r[0])])
+    rows = (labelled.where("example").select(F.col("id").cast("long"), "label", "text")
+            .mapInArrow(held, "id long, label int, counts map<string,long>").toArrow().sort_by("id"))
+    return ExampleIndex(terms, weights, ((i.as_py(), label.as_py(), dict(counts.as_py())) for i, label, counts in zip(*rows.columns)))
 
 
 def toxicity_column(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
     """score (0 to 1) and evidence: the nearest examples with cosine and label. NULL and empty
-    texts get the score of a text without telling terms."""
+    texts get the share of toxic examples."""
 
     @F.arrow_udf("struct<score:double,evidence:" + EVIDENCE + ">")
     def judge(texts: pa.Array) -> pa.Array:

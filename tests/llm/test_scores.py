@@ -53,6 +53,17 @@ def test_toxicity_finds_held_out_texts_with_evidence(spark):
     assert all(r["found"]["evidence"][0]["label"] == 1 for r in judged if r["toxic"])
 
 
+def test_toxicity_counts_rare_words_in_all_labelled_texts(spark):
+    # Made up for the test: a language of few texts, whose toxic word is in three examples only.
+    rng = random.Random(5)
+    other = "jezero hlava kniha mesto okno cesta strom zahrada".split()
+    rare = [(10_000 + i, " ".join(rng.choices(other, k=30)) + " grozhnik" * (i % 2), 1, i % 2) for i in range(60)]
+    rows = spark.createDataFrame(list(texts(3000, 1)) + rare, SCHEMA)
+    index = toxicity.learn_toxicity(rows, rows.select("doc_id", "toxic"), max_rows=300)
+    assert len(index.ids) < 400
+    assert index.score("kniha okno grozhnik cesta", 15)[0] >= 0.7 > index.score("kniha okno cesta", 15)[0]
+
+
 def test_block_search_equals_a_full_scan(spark):
     examples = [(i, t, toxicity.term_counts(text)) for i, text, _, t in texts(300, 3)]
     terms = sorted({w for _, _, c in examples for w in c})
