@@ -111,6 +111,15 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip an unknown or unclosed ``<![...>`` like a comment, as browsers do; the parser
+        raises an error there, or waits for an end that never comes."""
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i)
+
 
 def parse_html(html: str | None) -> Element:
     """Parse a page into an element tree; never raises on malformed markup."""

@@ -121,3 +121,8 @@ def test_main_text_is_the_article():
     assert main_text.main_text("") == "" and main_text.main_text("<p>") == ""
     assert main_text.main_text("plain text") == "plain text"
     assert not re.search("[<>]", main_text.main_text("<div>" * 3000 + "deep"))
+
+
+def test_pages_go_on_after_unknown_sections():
+    for section in ("<![foo]>", "<![ endif]>", "<![if !IE]>", "<![temp x>", "<![endif]-->"):
+        assert main_text.main_text(f"<p>one</p>{section}<p>two</p>").endswith("two"), section
