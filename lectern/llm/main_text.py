@@ -4,7 +4,8 @@ Every block of the page gets a density: its characters per tag, lowered by the s
 them that is link text. The block whose children's densities add up to most holds the
 article. From there the choice widens towards ``body`` while the enclosing block is dense
 enough, so that an article split into sections stays whole. Parts that are never article
-text (menus, forms, adverts, reader comments and so on) are cut off before.
+text (menus, forms, adverts, reader comments and so on) are cut off before, but never for
+their name alone when they enclose the article.
 """
 
 from __future__ import annotations
@@ -27,21 +28,50 @@ OTHER_PARTS = frozenset({
     "newsletter", "notice", "notices", "notification", "pagination", "popup", "promo", "related", "replies", "respond",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"})
 OTHER_ROLES = frozenset({"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"})
+# Names such as "no-sidebar" or "hasSidebar" tell how a part is laid out, not what it is.
+LAYOUT = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]\S*")
 BLOCKS = CLOSES_PARAGRAPH | {"body", "html", "#document", "li", "dt", "dd", "tr", "td", "th", "caption", "tbody", "thead", "tfoot"}
 ARTICLE = frozenset({"article", "main"})
 WIDEN = 0.25
 
 
-def is_other(node: Element, in_article: bool) -> bool:
-    """Whether a part never belongs to the article. A header inside the article does."""
+def enclosing_parts(root: Element) -> set[Element]:
+    """Elements around the longest ``article`` (or else ``main``) of the page; without one, those
+    that hold most of the text outside links."""
+    order, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        order.append(node)
+        stack.extend(c for c in node.children if isinstance(c, Element) and c.tag not in NEVER_TEXT and c.tag != "a")
+    plain = dict.fromkeys(order, 0)
+    for node in reversed(order):
+        plain[node] += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        if node.parent:
+            plain[node.parent] += plain[node]
+    for tag in ("article", "main"):
+        if found := [n for n in order if n.tag == tag]:
+            node, around = max(found, key=plain.get), set()
+            while node:
+                around.add(node)
+                node = node.parent
+            return around
+    return {n for n in order if 2 * plain[n] > plain[root]}
+
+
+def is_other(node: Element, in_article: bool, encloses: bool = False) -> bool:
+    """Whether a part never belongs to the article. A header inside the article does, and so
+    does a part that ``encloses`` the article, whatever its name."""
     if node.tag in NEVER_TEXT or node.tag == "header" and not in_article:
         return True
     if node.tag in ARTICLE or node.tag in ("html", "body") or not node.attrs:
         return False
     if "hidden" in node.attrs or node.attrs.get("aria-hidden") == "true" or node.attrs.get("role") in OTHER_ROLES:
         return True
+    if encloses:
+        return False
     named = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}"
-    return named != " " and not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+    words = LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", named).lower())
+    return not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", words))
 
 
 class Block:
@@ -59,7 +89,7 @@ class Block:
 
 def measured(root: Element) -> list[Block]:
     """All blocks in page order, the whole page first."""
-    top = Block(root.tag, None)
+    top, enclosing = Block(root.tag, None), enclosing_parts(root)
     order = [top]
     stack: list[tuple[Element | str, Block, bool, bool]] = [(c, top, False, False) for c in reversed(root.children)]
     while stack:
@@ -70,7 +100,7 @@ def measured(root: Element) -> list[Block]:
             block.chars += size
             block.link_chars += size * linked
             continue
-        if is_other(node, in_article):
+        if is_other(node, in_article, node in enclosing):
             continue
         block.tags += 1
         if node.tag in BLOCKS:

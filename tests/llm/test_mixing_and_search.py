@@ -126,3 +126,11 @@ def test_main_text_is_the_article():
 def test_pages_go_on_after_unknown_sections():
     for section in ("<![foo]>", "<![ endif]>", "<![if !IE]>", "<![temp x>", "<![endif]-->"):
         assert main_text.main_text(f"<p>one</p>{section}<p>two</p>").endswith("two"), section
+
+
+def test_wrappers_named_after_their_layout_keep_the_article():
+    text = "A paragraph of the article that is long enough to count."
+    aside = '<div class="sidebar"><p>Other things to read.</p></div>'
+    for name in ("content no-sidebar", "main has-sidebar", "withSidebar", "sidebar-left"):
+        assert main_text.main_text(f'<body><div class="{name}"><p>{text}</p><p>{text}</p></div>{aside}') == f"{text}\n{text}", name
+        assert main_text.main_text(f'<body><div class="{name}"><article><p>{text}</p></article></div>{aside}') == text, name
