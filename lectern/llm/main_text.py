@@ -3,7 +3,8 @@
 Every block of the page gets a density: its characters per tag, lowered by the share of
 them that is link text. The block whose children's densities add up to most holds the
 article. From there the choice widens towards ``body`` while the enclosing block is dense
-enough, so that an article split into sections stays whole. Parts that are never article
+enough, and up to ``body`` it takes in the parts beside it that are as dense as the page, so
+that an article split into sections stays whole. Parts that are never article
 text (menus, forms, adverts, reader comments and so on) are cut off before, but never for
 their name alone when they enclose the article.
 """
@@ -32,6 +33,7 @@ OTHER_ROLES = frozenset({"navigation", "banner", "contentinfo", "complementary",
 LAYOUT = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]\S*")
 BLOCKS = CLOSES_PARAGRAPH | {"body", "html", "#document", "li", "dt", "dd", "tr", "td", "th", "caption", "tbody", "thead", "tfoot"}
 ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 WIDEN = 0.25
 
 
@@ -123,25 +125,49 @@ def measured(root: Element) -> list[Block]:
     return order
 
 
-def article_block(order: list[Block]) -> Block:
-    """The block with the largest sum of its children's densities, widened towards the body."""
+def article_parts(order: list[Block]) -> list[str | Block]:
+    """The block with the largest sum of its children's densities, widened towards the body,
+    and the other parts of the article in page order."""
     best = max(order, key=lambda b: sum(c.density for c in b.blocks) or b.density)
     around = best
     while around.parent:
         around = around.parent
         if around.tag in ARTICLE:
-            return around
+            return [around]
     # On the way to the body, an enclosing block must be denser than the page as a whole.
-    least = max(WIDEN * best.density, next((b.density for b in order if b.tag == "body"), 0.0))
+    page = next((b.density for b in order if b.tag == "body"), order[0].density)
+    least = max(WIDEN * best.density, page)
     while best.parent and best.parent.tag not in ("body", "html", "#document") and best.parent.density >= least:
         best = best.parent
-    return best
+    parts: list[str | Block] = [best]
+    while best.parent:
+        parts, best = with_dense_neighbours(best, parts, page), best.parent
+    return parts
+
+
+def with_dense_neighbours(block: Block, parts: list[str | Block], least: float) -> list[str | Block]:
+    """``parts`` of a block, with what lies beside the block from the first part that is dense
+    enough, and the headings before it, to the last. Parts between them that are mostly links
+    stay out."""
+    beside = block.parent.texts
+    dense = [i for i, x in enumerate(beside) if x is block or (
+        len(x.strip()) >= max(1, least) if isinstance(x, str) else x.chars and x.density >= least)]
+    first = dense[0]
+    while first and (not beside[first - 1].strip() if isinstance(beside[first - 1], str) else beside[first - 1].tag in HEADINGS):
+        first -= 1
+    found: list[str | Block] = []
+    for x in beside[first:dense[-1] + 1]:
+        if x is block:
+            found += parts
+        elif isinstance(x, str) or 2 * x.link_chars <= x.chars:
+            found.append(x)
+    return found
 
 
 def main_text(html: str) -> str:
     """Text of the article, one line per block; empty if the page has none."""
     lines, run = [], []
-    stack: list[str | Block | None] = [article_block(measured(parse_html(html)))]
+    stack: list[str | Block | None] = [None, *reversed(article_parts(measured(parse_html(html))))]
     while stack:
         item = stack.pop()
         if isinstance(item, str):

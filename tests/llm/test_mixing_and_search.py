@@ -134,3 +134,11 @@ def test_wrappers_named_after_their_layout_keep_the_article():
     for name in ("content no-sidebar", "main has-sidebar", "withSidebar", "sidebar-left"):
         assert main_text.main_text(f'<body><div class="{name}"><p>{text}</p><p>{text}</p></div>{aside}') == f"{text}\n{text}", name
         assert main_text.main_text(f'<body><div class="{name}"><article><p>{text}</p></article></div>{aside}') == text, name
+
+
+def test_sections_right_under_the_body_stay_together():
+    paragraphs = [f"{i} " + "word " * 59 + "end." for i in range(12)]
+    sections = ["<section>" + "".join(f"<p>{p}</p>" for p in paragraphs[i:i + 4]) + "</section>" for i in (0, 4, 8)]
+    links = "<div>" + "<a href=/>Another page</a> " * 5 + "</div>"
+    page = f"<body>{links}<h1>Title</h1>{sections[0]}<h2>More</h2>{sections[1]}{links}{sections[2]}<div>Imprint</div></body>"
+    assert main_text.main_text(page).split("\n") == ["Title", *paragraphs[:4], "More", *paragraphs[4:]]
