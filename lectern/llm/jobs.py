@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import main_text, mixing, pieces, quality, secrets, simhash, token_files, topk, toxicity
+from lectern.llm import filter_orders, infilling, main_text, mixing, pieces, quality, secrets, simhash, token_files, topk, toxicity
 from lectern.llm.frames import stored
 from lectern.session import new_workspace, table_path
 
@@ -117,3 +117,45 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     path = new_workspace(spark, "token-files")
     token_files.write_token_files(table(spark, data_dir, "documents"), tokenizer, path)
     return token_files.documents_in_files(spark, path)
+
+
+def checked_texts(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, text_key) with one condition for each filter a text can fail.
+
+    ``short``: under 200 words. ``repetitive``: under half its words are distinct. ``capitals``:
+    over 2% of its characters are A-Z. ``symbols``: it holds any of #$%&*|.
+    """
+    spaces = " \t\n\x0b\x0c\r"
+    text = F.coalesce("text", F.lit(""))
+    bare = F.btrim(text, F.lit(spaces))
+    words = F.split(bare, f"[{spaces}]+")
+    n_words = F.when(bare == "", 0).otherwise(F.size(words))
+    return docs.select(
+        "doc_id", "source", F.unhex(F.sha2(text, 256)).alias("text_key"), (n_words < 200).alias("short"),
+        (100 * F.size(F.array_distinct(words)) < 50 * n_words).alias("repetitive"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 2 * F.length(text)).alias("capitals"),
+        text.rlike("[#$%&*|]").alias("symbols"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source in every order they could run in, and
+    how many good and toxic documents go with it.
+
+    A to D are the conditions of ``checked_texts`` in turn, E fails repeated texts.
+    """
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("bad"))
+    rows = checked_texts(table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    failures = dict(zip("ABCD", map(F.col, ("short", "repetitive", "capitals", "symbols"))))
+    counts = filter_orders.failure_counts(rows, F.col("source"), failures, repeats="E",
+                                          flags={"good_lost": F.col("good"), "toxic_lost": F.col("bad")})
+    return filter_orders.filter_orders(counts, "ABCDE")
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: where it is cut, and checksums of the result
+    and of the text rebuilt from it."""
+    moved = table(spark, data_dir, "documents").select("doc_id", infilling.middle_moved(F.col("text"), F.col("doc_id")).alias("moved"))
+    back = infilling.restored(F.col("moved.output"), F.col("moved.form"))
+    return moved.select("doc_id", F.col("moved.n_chars").alias("n"), "moved.form", "moved.prefix_chars", "moved.middle_chars",
+                        F.sha2("moved.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
