@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lectern.llm import filter_orders, infilling, main_text, mixing, pieces, quality, secrets, simhash, token_files, topk, toxicity
+from lectern.llm import filter_orders, infilling, main_text, mixing, pieces, quality, repeats, secrets, simhash, token_files, topk, toxicity
 from lectern.llm.frames import stored
 from lectern.session import new_workspace, table_path
 
@@ -159,3 +159,11 @@ def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     back = infilling.restored(F.col("moved.output"), F.col("moved.form"))
     return moved.select("doc_id", F.col("moved.n_chars").alias("n"), "moved.form", "moved.prefix_chars", "moved.middle_chars",
                         F.sha2("moved.output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def unrepeated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes and more that occur
+    elsewhere too, as counts and a checksum."""
+    docs = repeats.without_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
+                       F.sha2("repeats.kept", 256).alias("kept_sha256"))
