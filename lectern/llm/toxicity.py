@@ -1,15 +1,15 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts are compared by the cosine of TF-IDF vectors over words and beginnings of words. A
-term weighs the more, the further its share of toxic texts lies from the overall share, as
-counted over all labelled texts; one whose share is what chance gives weighs nothing. So a
-word that only toxic texts use tells something however rare it is. The examples lie in an
-inverted index cut into blocks, with each term's largest weight per block. A search visits
-blocks by their upper bound and stops when no block left can beat the k-th best, so its
-result is exact.
-
-The nearest examples vote with their cosine as weight. The score is smoothed towards the
-share of toxic examples, and comes with its evidence.
+Texts are compared by the cosine of TF-IDF vectors over terms whose texts are mostly toxic, and
+more often so than chance explains: words, beginnings of words, and beginnings that a text uses more
+than once, as languages with long endings hide an insult in many forms. A term weighs the
+more, the more its presence tells. The examples lie in an inverted index cut into blocks, with
+each term's largest weight per block. A search visits blocks by their upper bound and stops
+when no block left can beat the k-th best, so its result is exact.
+
+The nearest examples vote with their cosine as weight. A logistic curve, fitted to the votes
+that the examples themselves get from the others, turns the vote into a probability. The score
+comes with its evidence.
 """
 
 from __future__ import annotations
@@ -24,13 +24,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lectern.llm.frames import drawn, labelled_rows, stored
+from lectern.llm.frames import drawn, stored
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (3, 5, 7)
 BLOCK = 64
+# A term tells something if its label counts are e to this power times likelier by its own share
+# of toxic texts than by the overall share.
+LEAST_EVIDENCE = 8
 # Terms and words held in a worker's memory at a time.
 MOST_HELD = 200_000
+LONGEST_HELD = 40
 EVIDENCE = "array<struct<example:long,cosine:double,label:int>>"
 
 
@@ -39,13 +43,18 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:size] + "*" for size in BEGINNINGS if len(word) > size)]
 
 
-def term_counts(text: str) -> Counter[str]:
-    """Words in lower case, and their beginnings marked with a star."""
+def with_repeats(counts: dict[str, int]) -> dict[str, int]:
+    """Add a term with a second star for each beginning counted more than once."""
+    return counts | {term + "*": 1 for term, n in counts.items() if n > 1 and term[-1] == "*"}
+
+
+def term_counts(text: str) -> dict[str, int]:
+    """Terms of the text's words in lower case, with their numbers."""
     terms = Counter()
     for word, n in Counter(WORD.findall(text.lower())).items():
         for term in word_terms(word):
             terms[term] += n
-    return terms
+    return with_repeats(terms)
 
 
 def ranges(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,9 +72,11 @@ class ExampleIndex:
 
     def __init__(self, terms: list[str], term_weights: np.ndarray, examples: Iterable[tuple[int, int, dict[str, int]]]):
         self.terms = {t: i for i, t in enumerate(terms)}
+        self.counted = {t[:-1] if t.endswith("**") else t for t in terms}
         self.stems = {t.rstrip("*")[:BEGINNINGS[0]] for t in terms}
+        self.curve = (0.0, 0.0)
         self.term_weights = np.asarray(term_weights, dtype=np.float64)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
         vectors = [(i, label, *self.vector(counts)) for i, label, counts in examples]
         vectors.sort(key=lambda v: (v[2][np.argmax(v[3])] if len(v[2]) else -1, v[0]))
         self.ids = np.array([v[0] for v in vectors], dtype=np.int64)
@@ -84,28 +95,28 @@ class ExampleIndex:
         self.lists = np.searchsorted(own[begins], np.arange(len(terms) + 1))
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights of length one."""
-        return self.unit({self.terms[t]: n for t, n in counts.items() if t in self.terms})
-
-    def unit(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.fromiter(counts, np.int64, len(counts))
-        weights = (1 + np.log(np.fromiter(counts.values(), np.float64, len(counts)))) * self.term_weights[terms]
+        """Term numbers and weights of length one. A term's frequency counts in two steps only, once
+        and more often, by the terms of ``with_repeats``."""
+        terms = np.array([self.terms[t] for t in counts if t in self.terms], dtype=np.int64)
+        weights = self.term_weights[terms]
         return terms, weights / max(1e-12, np.linalg.norm(weights))
 
     def text_vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """``vector`` of a text's terms; the terms of words met before are remembered."""
-        counts: dict[int, int] = {}
+        counts: dict[str, int] = {}
         for word, n in Counter(WORD.findall(text.lower())).items():
             if word[:BEGINNINGS[0]] not in self.stems:
                 continue
             own = self.known.get(word)
             if own is None:
-                if len(self.known) >= MOST_HELD:
-                    self.known.clear()
-                own = self.known[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+                own = tuple(t for t in word_terms(word) if t in self.counted)
+                if len(word) <= LONGEST_HELD:
+                    if len(self.known) >= MOST_HELD:
+                        self.known.clear()
+                    self.known[word] = own
             for term in own:
                 counts[term] = counts.get(term, 0) + n
-        return self.unit(counts)
+        return self.vector(with_repeats(counts))
 
     def nearest(self, text: str, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the ``k`` most similar examples that share a term, ties to the
@@ -131,20 +142,48 @@ class ExampleIndex:
             at, step = at + step, step * 2
         return rows, cosines
 
-    def score(self, text: str, k: int) -> tuple[float, list[dict]]:
-        rows, cosines = self.nearest(text, k)
-        votes = (cosines * self.labels[rows]).sum()
+    def vote(self, text: str, k: int, own_id: int | None = None) -> tuple[float, list[dict]]:
+        """The share of toxic examples among the nearest by cosine, and the three nearest. An
+        example with the text's own id has no vote."""
+        rows, cosines = self.nearest(text, k + (own_id is not None))
+        if own_id is not None:
+            others = self.ids[rows] != own_id
+            rows, cosines = rows[others][:k], cosines[others][:k]
         evidence = [{"example": int(self.ids[r]), "cosine": float(c), "label": int(self.labels[r])}
                     for r, c in zip(rows[:3], cosines[:3])]
-        return float((votes + 0.5 * self.base) / (cosines.sum() + 0.5)), evidence
+        return float(((cosines * self.labels[rows]).sum() + 0.5 * self.base) / (cosines.sum() + 0.5)), evidence
+
+    def score(self, text: str, k: int) -> tuple[float, list[dict]]:
+        vote, evidence = self.vote(text, k)
+        return 1 / (1 + math.exp(-self.curve[0] - self.curve[1] * vote)), evidence
+
+
+def fitted_curve(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Intercept and slope of the logistic curve from votes to the probability of label 1.
+
+    Targets stay a little off 0 and 1, as if one more example of the other kind were there, so
+    votes that part the labels without fault give a finite curve too.
+    """
+    toxic, clean = counts[labels == 1].sum(), counts[labels == 0].sum()
+    target = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
+    inputs, curve = np.stack([np.ones(len(votes)), votes], 1), np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-inputs @ curve))
+        bend = (inputs * (counts * chance * (1 - chance))[:, None]).T @ inputs + 1e-6 * np.eye(2)
+        step = np.linalg.solve(bend, inputs.T @ (counts * (target - chance)))
+        curve += step * min(1, 2 / max(1e-12, np.abs(step).max()))
+        if np.abs(step).max() < 1e-9:
+            break
+    return float(curve[0]), float(curve[1])
 
 
 def telling_terms(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Terms of the examples with their weights, by the counts of all labelled texts.
+    """Terms of the examples that most texts holding them are toxic, with their weights by the
+    counts of all rows.
 
     ``labelled`` has text, label and whether the text is an example. A term weighs its inverse
-    document frequency times the information its presence gives about the label. That is
-    lowered where few texts hold the term, and nothing where chance explains it as well.
+    document frequency times the information its presence gives about the label, as if one more
+    text of average toxicity held it.
     """
     totals = labelled.agg(F.count(F.lit(1)), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     size, share = totals[0], min(max(totals[1], 1e-6), 1 - 1e-6)
@@ -159,7 +198,7 @@ def telling_terms(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
         held, toxic, shown = Counter(), Counter(), set()
         for batch in batches:
             for text, label, example in zip(*(batch.column(c).to_pylist() for c in ("text", "label", "example"))):
-                terms = {t for word in set(WORD.findall(text.lower())) for t in word_terms(word)}
+                terms = term_counts(text).keys()
                 held.update(terms)
                 if label:
                     toxic.update(terms)
@@ -170,27 +209,37 @@ def telling_terms(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                     held, toxic, shown = Counter(), Counter(), set()
         yield counted()
 
+    def information(own: Column) -> Column:
+        return own * F.log(own / share) + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - share))).otherwise(0.0)
+
     counts = (labelled.select("text", "label", "example").mapInArrow(count, "term string, held long, toxic long, example boolean")
               .groupBy("term").agg(F.sum("held").alias("held"), F.sum("toxic").alias("toxic"), F.max("example").alias("example")))
-    own = F.col("toxic") / F.col("held")
-    gain = (F.when(own > 0, own * F.log(own / share)).otherwise(0.0)
-            + F.when(own < 1, (1 - own) * F.log((1 - own) / (1 - share))).otherwise(0.0))
-    # How much better an own share explains the term's texts than the overall share does, less
-    # what one more free number explains by chance.
-    evidence = F.col("held") * F.col("gain") - 0.5 * F.log1p("held")
-    # Of a great many terms some look telling by chance: at odds of 1 to 1,000 a term counts half.
-    trust = F.col("evidence") / (F.col("evidence") + math.log(1000))
-    found = (counts.where("example").withColumn("gain", gain).withColumn("evidence", evidence).where("evidence > 0")
-             .select("term", (F.log((1 + size) / F.col("held")) * F.col("gain") * trust).alias("weight")).toArrow().sort_by("term"))
+    telling = counts.where("example and 2 * toxic > held").where(
+        (F.col("toxic") > share * F.col("held")) & (F.col("held") * information(F.col("toxic") / F.col("held")) >= LEAST_EVIDENCE))
+    gain = information((F.col("toxic") + share) / (F.col("held") + 1))
+    found = telling.select("term", (F.log((1 + size) / F.col("held")) * gain).alias("weight")).toArrow().sort_by("term")
     return found["term"].to_pylist(), found["weight"].to_numpy()
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> DataFrame:
+    """(id, text, label) of documents with a label; of more than ``most`` labels, those with the
+    smallest hash of their id. The chosen labels are sent to the documents, which stay in place."""
+    named = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+             .where("id is not null and label is not null").groupBy("id").agg(F.max("label").alias("label")))
+    chosen = named.orderBy(F.xxhash64("id"), "id").limit(most)
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", max_rows: int = 10_000) -> ExampleIndex:
-    """Weigh terms by all labelled rows of ``docs`` and index these as examples; beyond about
-    ``max_rows`` of them, a sample chosen by a hash of the id. Without labelled rows every text
-    scores one half."""
-    labelled = stored(labelled_rows(docs, labels, id_col, text_col, label_col), "toxicity-labelled")
+                   label_col: str = "toxic", max_rows: int = 10_000, max_counted: int = 50_000,
+                   neighbours: int = 30) -> ExampleIndex:
+    """Weigh terms by the labelled rows of ``docs``, index these as examples and fit the curve.
+
+    Of more than ``max_counted`` labels that many are used; beyond about ``max_rows`` texts, a
+    sample of them becomes the examples. Both are chosen by a hash of the id. Without labelled
+    rows every text scores one half.
+    """
+    labelled = stored(labelled_texts(docs, labels, id_col, text_col, label_col, max_counted), "toxicity-labelled")
     labelled = labelled.withColumn("example", drawn("id", min(1.0, max_rows / max(1, labelled.count()))))
     terms, weights = telling_terms(labelled)
     index = ExampleIndex(terms, weights, [])
@@ -202,14 +251,23 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
                                               pa.array([list(c.items()) for c in counts], pa.map_(pa.string(), pa.int64()))],
                                              ["id", "label", "counts"])
 
-    rows = (labelled.where("example").select(F.col("id").cast("long"), "label", "text")
-            .mapInArrow(held, "id long, label int, counts map<string,long>").toArrow().sort_by("id"))
-    return ExampleIndex(terms, weights, ((i.as_py(), label.as_py(), dict(counts.as_py())) for i, label, counts in zip(*rows.columns)))
+    examples = labelled.where("example").select(F.col("id").cast("long"), "label", "text")
+    rows = examples.mapInArrow(held, "id long, label int, counts map<string,long>").toArrow().sort_by("id")
+    index = ExampleIndex(terms, weights, ((i.as_py(), label.as_py(), dict(counts.as_py())) for i, label, counts in zip(*rows.columns)))
+
+    @F.arrow_udf("double")
+    def vote(texts: pa.Array, ids: pa.Array) -> pa.Array:
+        return pa.array([index.vote(t, neighbours, i)[0] for t, i in zip(texts.to_pylist(), ids.to_pylist())], pa.float64())
+
+    votes = examples.groupBy(F.round(vote("text", "id"), 3).alias("vote"), "label").count().toArrow()
+    if votes.num_rows:
+        index.curve = fitted_curve(*(votes[c].to_numpy() for c in ("vote", "label", "count")))
+    return index
 
 
-def toxicity_column(text: Column, index: ExampleIndex, neighbours: int = 15) -> Column:
+def toxicity_column(text: Column, index: ExampleIndex, neighbours: int = 30) -> Column:
     """score (0 to 1) and evidence: the nearest examples with cosine and label. NULL and empty
-    texts get the share of toxic examples."""
+    texts score like texts without any telling term."""
 
     @F.arrow_udf("struct<score:double,evidence:" + EVIDENCE + ">")
     def judge(texts: pa.Array) -> pa.Array:
