@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lectern.functions import surrogate_key, top_shelf
 from lectern.functions.text import SENTINEL
 from lectern.jobs.common import FIRST_RUN, as_date, as_timestamp, latest_run_date, run_stamp
-from lectern.operators.relational import load_passes, mark_value
+from lectern.operators.relational import load_passes, mark_value, require_unique
 from lectern.plans import models
 from lectern.plans.models import book_silver as silver_plan, to_gold_rows
-from lectern.plans.pipeline import report_key_tests
+from lectern.plans.pipeline import build_star, report_key_tests, upsert_fact, upsert_gold as upsert_into_gold
 from lectern.plans.warehouse import Warehouse
+from lectern.session import materialise
 from lectern.sources.tables import gold_books, snapshots
 
 
@@ -33,7 +34,9 @@ def upsert_gold(spark: SparkSession, data_dir: str, run_date=None, run_ts=None,
     silver, day = _silver_of_day(spark, data_dir, run_date)
     stamp = as_timestamp(run_ts) or run_stamp(day)
     wh = warehouse or Warehouse.fresh(spark, "upsert-gold", prior_gold=gold_books(spark, data_dir))
-    wh.gold.write(models.book_gold(silver, wh.gold.read(), stamp))
+    silver = materialise(silver)
+    require_unique(silver, ["book_id"], "gold upsert source")
+    upsert_into_gold(wh, silver, stamp)
     return wh.gold.read()
 
 
@@ -46,7 +49,7 @@ def dim_author(spark: SparkSession, data_dir: str, run_ts=None,
     """Rebuild the author dimension from gold, replacing the table in full."""
     gold, stamp = _stamp(spark, data_dir, run_ts)
     wh = warehouse or Warehouse.fresh(spark, "dim-author")
-    wh.dim_author.write(models.dim_author(gold, stamp))
+    wh.dim_author.write(models.dim_author(gold, stamp), stamp)
     return wh.dim_author.read()
 
 
@@ -55,7 +58,7 @@ def dim_genre(spark: SparkSession, data_dir: str, run_ts=None,
     """Rebuild the genre dimension from gold, replacing the table in full."""
     gold, stamp = _stamp(spark, data_dir, run_ts)
     wh = warehouse or Warehouse.fresh(spark, "dim-genre")
-    wh.dim_genre.write(models.dim_genre(gold, stamp))
+    wh.dim_genre.write(models.dim_genre(gold, stamp), stamp)
     return wh.dim_genre.read()
 
 
@@ -64,8 +67,8 @@ def fact_book(spark: SparkSession, data_dir: str, run_ts=None,
     """Upsert the fact table from gold (created on the first run); gold keys must be unique."""
     gold, stamp = _stamp(spark, data_dir, run_ts)
     wh = warehouse or Warehouse.fresh(spark, "fact-book")
-    previous = wh.fact.read() if wh.fact.exists() else None
-    wh.fact.write(models.fact_book(gold, stamp, previous=previous))
+    require_unique(gold, ["book_id"], "gold")
+    upsert_fact(wh, gold, stamp)
     return wh.fact.read()
 
 
@@ -79,15 +82,11 @@ def quality_report(spark: SparkSession, data_dir: str, run_date=None,
     silver, day = _silver_of_day(spark, data_dir, run_date)
     stamp = run_stamp(day)
     wh = warehouse or Warehouse.fresh(spark, "quality-report", prior_gold=gold_books(spark, data_dir))
-    wh.silver.write(silver)
-    stored_silver = wh.silver.read()
-    wh.gold.write(models.book_gold(stored_silver, wh.gold.read(), stamp, check_keys=False))
-    gold = wh.gold.read()
-    wh.dim_author.write(models.dim_author(gold, stamp))
-    wh.dim_genre.write(models.dim_genre(gold, stamp))
-    wh.fact.write(models.fact_book(gold, stamp, check_keys=False))
-    return report_key_tests(wh, stamp, stored_silver, gold, wh.fact.read(), wh.dim_author.read(),
-                            wh.dim_genre.read())
+    with wh.log.together():
+        wh.silver.write(silver)
+        upsert_into_gold(wh, wh.silver.read(), stamp)
+        build_star(wh, stamp)
+    return report_key_tests(wh, stamp)
 
 
 def dim_date(spark: SparkSession, data_dir: str | None = None) -> DataFrame:

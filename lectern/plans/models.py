@@ -110,6 +110,11 @@ def dim_genre(gold: DataFrame, run_ts: dt.datetime) -> DataFrame:
                          F.lit(run_ts).cast("timestamp_ntz").alias("insertdatetime"))
 
 
+def dimension_members(gold: DataFrame, name: str, key: str) -> DataFrame:
+    """One row per distinct ``name`` (NULL included): its key, the name and how many books have it."""
+    return gold.groupBy(name).agg(F.count(F.lit(1)).alias("books")).select(surrogate_key(name).alias(key), name, "books")
+
+
 def dimension_key(c: str) -> F.Column:
     """The key a dimension lookup on ``c`` returns: the member's hash, NULL for NULL.
 

@@ -1,6 +1,6 @@
 """The daily runs: ingest a day's pages, transform bronze into the star schema,
-replay stored snapshots. Each step writes one table; a failed step leaves every
-table as the last successful step left it."""
+replay stored snapshots. The curated tables change together, in one new state of
+the warehouse; a run that fails or stops leaves them all as they were."""
 
 from __future__ import annotations
 
@@ -10,21 +10,23 @@ import logging
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
+from lectern.functions import surrogate_key
 from lectern.operators.extract import extract_books
-from lectern.operators.quality import DECLARED_KEY_TESTS, quality_report
-from lectern.operators.relational import DuplicateKeyError, duplicate_keys, mark_value, require_unique
+from lectern.operators.relational import DuplicateKeyError, duplicate_keys, load_passes, require_unique
 from lectern.plans.cleaning import daily_silver
 from lectern.plans.models import (
-    book_gold, book_silver, dim_author, dim_genre, fact_book, latest_silver_per_book, to_gold_rows,
+    book_silver, dimension_members, fact_rows, latest_silver_per_book, to_gold_rows,
 )
 from lectern.plans.stamps import run_stamp, run_stamp_col
 from lectern.plans.warehouse import Warehouse
-from lectern.schemas import BRONZE, BRONZE_COLUMNS, GOLD
+from lectern.schemas import BRONZE, BRONZE_COLUMNS, QUALITY_REPORT
 from lectern.sources import storage
 from lectern.sources.lake import (
     ensure_table, read_lake, register_external, truncate_and_load, write_snapshot,
 )
+from lectern.sources.versioned import VersionedTable
 from lectern.session import materialise
 
 
@@ -61,42 +63,92 @@ def checked_silver(bronze: DataFrame, strict: bool = True) -> DataFrame:
     return silver
 
 
-def report_key_tests(wh: Warehouse, run_ts: dt.datetime, silver: DataFrame, gold: DataFrame,
-                     fact: DataFrame, authors: DataFrame, genres: DataFrame) -> DataFrame:
-    """Run the ten key tests and store the report for the run; failures only warn."""
-    report = quality_report({"book_silver_stg": silver, "book_gold": gold, "fact_book": fact,
-                             "dim_author": authors, "dim_genre": genres}, DECLARED_KEY_TESTS)
-    stamped = report.withColumn("run_ts", F.lit(run_ts).cast("timestamp_ntz"))
+def report_key_tests(wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
+    """Report the ten key tests of the current tables and store the report for the run; failures
+    only warn. The counts were taken bucket by bucket as the buckets were written."""
+    rows = []
+    for table in (wh.silver, wh.gold, wh.fact, wh.dim_author, wh.dim_genre):
+        figures = table.figures()
+        for test, failures in (("unique", figures["repeated"]), ("not_null", figures["missing"])):
+            rows.append((table.name, table.key, test, failures, "warn" if failures else "pass", run_ts))
+    stamped = wh.spark.createDataFrame(rows, StructType([*QUALITY_REPORT.fields, StructField("run_ts", TimestampNTZType())]))
     (stamped.write.partitionBy("run_ts").mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").parquet(wh.quality))
     stored = wh.spark.read.schema(stamped.schema).parquet(wh.quality)
     return stored.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz")).drop("run_ts")
 
 
-def build_star(wh: Warehouse, run_ts: dt.datetime) -> DataFrame:
-    """Rebuild both dimensions from the current gold and upsert the fact onto the last one."""
+def dimensions(wh: Warehouse) -> list[tuple[VersionedTable, str]]:
+    """Each dimension's table and the gold column that it lists."""
+    return [(wh.dim_author, "author"), (wh.dim_genre, "genre")]
+
+
+def upsert_gold(wh: Warehouse, silver: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Upsert a day's silver into gold; return the new rows and those they replaced.
+
+    A run stamped before gold's newest load changes nothing. Only buckets that hold one of the
+    day's books are read and rewritten.
+    """
+    passes = load_passes(run_ts, wh.gold.high_water_mark())
+    changes = materialise(to_gold_rows(silver if passes else silver.limit(0), run_ts))
+    replaced = materialise(wh.gold.matching(changes))
+    wh.gold.upsert(changes)
+    return changes, replaced
+
+
+def upsert_fact(wh: Warehouse, gold: DataFrame, run_ts: dt.datetime) -> None:
+    """Carry gold rows into the fact, whose rows all get the run's stamp. An older run changes nothing."""
+    entry = wh.fact.entry()
+    if entry is None:
+        wh.fact.write(fact_rows(gold, run_ts), run_ts, wh.gold.version())
+    elif load_passes(run_ts, dt.datetime.fromisoformat(entry["stamp"])):
+        wh.fact.upsert(fact_rows(gold, run_ts), run_ts, wh.gold.version())
+
+
+def build_star(wh: Warehouse, run_ts: dt.datetime) -> None:
+    """Build both dimensions and the fact from all of gold."""
     gold = wh.gold.read()
-    wh.dim_author.write(dim_author(gold, run_ts))
-    wh.dim_genre.write(dim_genre(gold, run_ts))
-    previous = wh.fact.read() if wh.fact.exists() else None
-    wh.fact.write(fact_book(gold, run_ts, previous=previous, check_keys=False))
-    return wh.fact.read()
+    for table, name in dimensions(wh):
+        table.write(dimension_members(gold, name, table.key), run_ts, wh.gold.version())
+    wh.fact.write(fact_rows(gold, run_ts), run_ts, wh.gold.version())
+
+
+def update_star(wh: Warehouse, changes: DataFrame, replaced: DataFrame, run_ts: dt.datetime) -> None:
+    """Bring dimensions and fact up to date with the rows that changed in gold.
+
+    A dimension counts the books of each member. New rows add to the counts, replaced ones are
+    taken off, and a member goes with its last book.
+    """
+    for table, name in dimensions(wh):
+        moves = changes.select(name, F.lit(1).alias("n")).unionByName(replaced.select(name, F.lit(-1).alias("n")))
+        moved = materialise(moves.groupBy(name).agg(F.sum("n").alias("n")).where("n <> 0").select(
+            surrogate_key(name).alias(table.key), name, "n"))
+        held = table.matching(moved).select(table.key, "books")
+        now = moved.join(held, table.key, "left").withColumn("books", F.coalesce("books", F.lit(0)) + F.col("n")).where("books > 0")
+        table.replace(moved, now, run_ts, wh.gold.version())
+    upsert_fact(wh, changes, run_ts)
 
 
 def transform_day(wh: Warehouse, bronze: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
-    """Bronze to silver, upsert gold, rebuild dimensions, upsert fact, report key tests.
+    """Bronze to silver, upsert gold, carry its changes to dimensions and fact, report key tests.
 
-    An unparseable date (when strict) or a key twice in silver fails the run
-    before any table is written. Returns the fact table.
+    All tables change together: a run that fails or stops at any point leaves every one of them
+    as it was. An unparseable date (when strict) or a key twice in silver fails the run. Returns
+    the fact table.
     """
     silver = checked_silver(bronze, strict)
-    wh.silver.write(silver)
-    stored_silver = wh.silver.read()
-    wh.gold.write(book_gold(stored_silver, wh.gold.read(), run_ts, check_keys=False))
-    fact = build_star(wh, run_ts)
-    report_key_tests(wh, run_ts, stored_silver, wh.gold.read(), fact, wh.dim_author.read(),
-                     wh.dim_genre.read())
-    return fact
+    with wh.log.together() as state:
+        before = wh.gold.version()
+        wh.silver.write(silver)
+        changes, replaced = upsert_gold(wh, silver, run_ts)
+        derived = [wh.fact, *(table for table, _ in dimensions(wh))]
+        if before and all(table.exists() and table.entry()["source"] == before for table in derived):
+            update_star(wh, changes, replaced, run_ts)
+        else:
+            build_star(wh, run_ts)
+        state["run_date"] = run_ts.date().isoformat()
+    report_key_tests(wh, run_ts)
+    return wh.fact.read()
 
 
 def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True, skip_older: bool = True) -> DataFrame:
@@ -110,10 +162,8 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True, ski
     skipped, as a day-by-day upsert would refuse them, unless ``skip_older`` is
     off. A key twice within one day's silver fails the run.
     """
-    previous = wh.gold.read()
-    if not onto_gold:  # rebuild: what gold held before neither stays nor hides a day
-        previous = previous.limit(0)
-    mark = mark_value(previous, "insertdatetime") if skip_older else None
+    # In a rebuild, what gold held before neither stays nor hides a day.
+    mark = wh.gold.high_water_mark() if skip_older and onto_gold else None
     if mark is not None:
         rows = rows.where(run_stamp_col("run_date") >= F.lit(mark))
     silver = materialise(daily_silver(rows, strict=False))
@@ -122,8 +172,10 @@ def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True, ski
         raise DuplicateKeyError(f"silver of {clash[0]['run_date']}: key {clash[0]['book_id']} occurs twice")
     stamped = silver.withColumn("insertdatetime", run_stamp_col("run_date"))
     latest = latest_silver_per_book(stamped)
-    kept = previous.join(latest.select("book_id"), "book_id", "left_anti")
-    wh.gold.write(kept.select(*GOLD.fieldNames()).unionByName(latest))
+    if onto_gold:
+        wh.gold.upsert(latest)
+    else:
+        wh.gold.write(latest)
     return wh.gold.read()
 
 
@@ -132,8 +184,8 @@ def daily_pipeline(wh: Warehouse, pages: DataFrame, run_date: dt.date, run_ts: d
     """One day from stored pages to the checked star schema; returns the fact table.
 
     Extracts the day's records, lands the snapshot and bronze, then runs the
-    transformation on the new bronze. The first failing step stops the chain;
-    every table written before it stays valid.
+    transformation on the new bronze. The first failing step stops the chain
+    and leaves the curated tables as they were.
     """
     load_bronze(wh, extract_books(pages.where(F.col("run_date") == F.lit(run_date))), run_date)
     return transform_day(wh, bronze_of(wh), run_ts, strict=strict)
@@ -156,33 +208,59 @@ DAILY_RUNS = ("run_date date, bronze_rows bigint, silver_rows bigint, inserted b
 RECOVERED_DAYS = "run_date date, outcome string"
 
 
+def recorded_runs(wh: Warehouse) -> DataFrame:
+    """What each daily run changed, one row per run date."""
+    runs = wh.log.current()["notes"].get("runs", {})
+    return wh.spark.createDataFrame([(dt.date.fromisoformat(day), *figures) for day, figures in runs.items()], DAILY_RUNS)
+
+
 def recorded_day(wh: Warehouse, pages: DataFrame, run_date: dt.date) -> None:
-    """Run one day on the warehouse's stored state and record what it changed."""
-    before = wh.gold.read()
-    fact = daily_pipeline(wh, pages, run_date, run_stamp(run_date))
-    silver = wh.silver.read().select("book_id")
-    silver_rows = silver.count()
-    replaced = silver.join(before.select("book_id"), "book_id", "left_semi").count()
-    append_log(wh.spark, wh.daily_runs, (
-        run_date, bronze_of(wh).count(), silver_rows, silver_rows - replaced, replaced, wh.gold.read().count(),
-        wh.dim_author.read().count(), wh.dim_genre.read().count(), fact.where("topshelf = 1").count()), DAILY_RUNS)
-
-
-def daily_series(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Run one day on the warehouse's stored state and record, in the same state, what it changed."""
+    with wh.log.together() as state:
+        before = wh.gold.read().select("book_id")
+        fact = daily_pipeline(wh, pages, run_date, run_stamp(run_date))
+        silver_rows = wh.silver.figures()["rows"]
+        replaced = wh.silver.read().join(before, "book_id", "left_semi").count()
+        sizes = [table.figures()["rows"] for table in (wh.gold, wh.dim_author, wh.dim_genre)]
+        figures = [bronze_of(wh).count(), silver_rows, silver_rows - replaced, replaced, *sizes, fact.where("topshelf = 1").count()]
+        state["notes"]["runs"] = state["notes"].get("runs", {}) | {run_date.isoformat(): figures}
+
+
+def daily_series(wh: Warehouse, pages: DataFrame, keep_states: int | None = None) -> DataFrame:
     """Run every crawl day the warehouse hasn't loaded yet, in date order; return the record of all runs.
 
     A day that fails is logged as an error and ends the series: the days after it wait until it
-    has been loaded.
+    has been loaded. With ``keep_states`` older states than that many run dates are given up.
     """
-    done = read_log(wh.spark, wh.daily_runs, DAILY_RUNS).select("run_date")
-    waiting = pages.select("run_date").distinct().join(done, "run_date", "left_anti")
+    waiting = pages.select("run_date").distinct().join(recorded_runs(wh).select("run_date"), "run_date", "left_anti")
     for day in sorted(row["run_date"] for row in waiting.collect()):  # one row per day
         try:
             recorded_day(wh, pages, day)
         except (DuplicateKeyError, PySparkException):
             logging.getLogger(__name__).exception("the load of %s failed; later days are not loaded", day)
             break
-    return read_log(wh.spark, wh.daily_runs, DAILY_RUNS)
+        if keep_states:
+            clean_up(wh, keep_states)
+    return recorded_runs(wh)
+
+
+def run_states(wh: Warehouse) -> dict[dt.date, int]:
+    """The number of the state that each run date left, in date order, as far as it is kept."""
+    found = {dt.date.fromisoformat(s["run_date"]): n for n, s in sorted(wh.log.states().items()) if s.get("run_date")}
+    return dict(sorted(found.items()))
+
+
+def clean_up(wh: Warehouse, keep_states: int = 2) -> list[str]:
+    """Give up all states but those of the latest run dates, and free what only they used.
+
+    A state that someone reads stays until a later clean-up. The lake and the record of runs
+    stay whole. Returns files of earlier sessions that are no longer used; only files of this one
+    are removed here.
+    """
+    if keep_states < 1:
+        raise ValueError("at least one state must be kept")
+    numbers = list(run_states(wh).values())[-keep_states:]
+    return wh.log.remove_before(min(numbers)) if numbers else []
 
 
 def catch_up(wh: Warehouse, missed: list[dt.date], pages: DataFrame, history: DataFrame) -> DataFrame:
@@ -214,6 +292,3 @@ def catch_up(wh: Warehouse, missed: list[dt.date], pages: DataFrame, history: Da
 def bronze_of(wh: Warehouse) -> DataFrame:
     return wh.spark.table(wh.bronze_table)
 
-
-__all__ = ["build_star", "catch_up", "checked_silver", "daily_pipeline", "daily_series", "load_bronze", "replay_snapshots",
-           "report_key_tests", "to_gold_rows", "transform_day"]

@@ -6,11 +6,12 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lectern.schemas import DIM_AUTHOR, DIM_GENRE, FACT, GOLD, SILVER
 from lectern.session import new_workspace
 from lectern.sources.lake import ensure_database
-from lectern.sources.versioned import VersionedTable
+from lectern.sources.versioned import ROWS_PER_BUCKET, StateLog, VersionedTable
 
 
 class Warehouse:
@@ -18,37 +19,36 @@ class Warehouse:
 
     - ``lake``: dated snapshots, ``year=/month=/run_date=`` partitions;
     - bronze and the external snapshot table in the ``<namespace>_raw`` database;
-    - silver, gold, the dimensions, the fact and the quality reports as
-      versioned tables under ``curated/``.
+    - silver, gold, the dimensions and the fact under ``curated/``, as tables of
+      one ``StateLog``, so that a run changes all of them or none; the quality
+      reports beside them.
 
     ``prior_gold`` seeds gold with an existing table, read in place until the
     first upsert here writes a version of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, namespace: str = "lectern",
-                 prior_gold: DataFrame | None = None, buckets: int | None = None):
-        """``buckets``: bucket count of gold and the fact on ``book_id`` (default:
-        ``spark.sql.shuffle.partitions``), so their upserts read both sides
-        partitioned by key."""
+                 prior_gold: DataFrame | None = None, rows_per_bucket: int = ROWS_PER_BUCKET):
+        """``rows_per_bucket``: how many rows of a curated table are rewritten together at least."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.namespace = namespace
         self.lake = f"{self.root}/lake"
         curated = f"{self.root}/curated"
-        self.curated_db = f"{namespace}_curated"
-        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ensure_database(spark, self.curated_db, f"{curated}/_db")
-        self.silver = VersionedTable(spark, f"{curated}/book_silver_stg", SILVER)
-        self.gold = VersionedTable(spark, f"{curated}/book_gold", GOLD, seed=prior_gold,
-                                   bucket_by=("book_id", n), catalog_name=f"{self.curated_db}.book_gold")
-        self.dim_author = VersionedTable(spark, f"{curated}/dim_author", DIM_AUTHOR)
-        self.dim_genre = VersionedTable(spark, f"{curated}/dim_genre", DIM_GENRE)
-        self.fact = VersionedTable(spark, f"{curated}/fact_book", FACT,
-                                   bucket_by=("book_id", n), catalog_name=f"{self.curated_db}.fact_book")
+        self.log = StateLog(spark, f"{curated}/states")
+
+        def table(name: str, schema: StructType, key: str, **options) -> VersionedTable:
+            return VersionedTable(spark, f"{curated}/{name}", schema, key, self.log, rows_per_bucket=rows_per_bucket, **options)
+
+        self.silver = table("book_silver_stg", SILVER, "book_id")
+        self.gold = table("book_gold", GOLD, "book_id", seed=prior_gold, mark="insertdatetime")
+        books = (StructField("books", LongType()),)
+        self.dim_author = table("dim_author", DIM_AUTHOR, "author_dim_id", stamp="insertdatetime", extra=books)
+        self.dim_genre = table("dim_genre", DIM_GENRE, "genre_dim_id", stamp="insertdatetime", extra=books)
+        self.fact = table("fact_book", FACT, "book_id", stamp="insertdatetime")
         self.quality = f"{curated}/quality_report"
         self.quarantine = f"{self.root}/raw/quarantine"
         self.load_log = f"{self.root}/raw/load_log"
-        self.daily_runs = f"{self.root}/raw/daily_runs"
         self.recovered_days = f"{self.root}/raw/recovered_days"
         self.raw_db = f"{namespace}_raw"
         self.bronze_table = f"{self.raw_db}.book_bronze_stg"

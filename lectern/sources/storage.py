@@ -18,14 +18,37 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when it does not exist."""
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; empty when it does not exist."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that must not exist yet; of two writers one fails."""
+    fs, hpath = _fs_and_path(spark, path)
+    out = fs.create(hpath, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs_and_path(spark, path)
+    source = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder with all it holds. Callers pass only what they made themselves."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

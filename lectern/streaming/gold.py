@@ -11,8 +11,6 @@ Books the stream never touches keep their prior gold row.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +22,6 @@ from lectern.operators.relational import DuplicateKeyError, survivor_struct
 from lectern.plans.models import LISTING_ORDER, silver_columns
 from lectern.plans.stamps import run_stamp_col
 from lectern.schemas import GOLD
-from lectern.sources.lake import ensure_database
 from lectern.sources.versioned import VersionedTable
 from lectern.session import materialise
 
@@ -97,23 +94,14 @@ def seed_state(prior_gold: DataFrame, candidate_type: T.DataType) -> DataFrame:
 
 def start_gold_upsert(spark: SparkSession, stream: DataFrame, state_path: str, prior_gold: DataFrame,
                       checkpoint: str, available_now: bool = True) -> tuple[StreamingQuery, VersionedTable]:
-    """Start the stream; every batch writes the whole new state as one new version.
-
-    The state is bucketed by ``book_id``, so merging a batch shuffles only the
-    batch's candidates, never the state.
-    """
+    """Start the stream; every batch rewrites the buckets of the books it holds, as one new state."""
     probe = batch_candidates(spark.createDataFrame([], stream.schema))
     candidate_type = _nullable(probe.schema["survivor"].dataType)
-    database = f"lectern_stream_{hashlib.md5(state_path.encode('utf-8')).hexdigest()[:10]}"
-    ensure_database(spark, database, f"{state_path.rstrip('/')}/_db")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = VersionedTable(spark, state_path, _state_schema(candidate_type),
-                           seed=seed_state(prior_gold, candidate_type),
-                           bucket_by=("book_id", buckets), catalog_name=f"{database}.gold_state")
+    table = VersionedTable(spark, state_path, _state_schema(candidate_type), "book_id", seed=seed_state(prior_gold, candidate_type))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         candidates = materialise(batch_candidates(batch))
-        table.write(merge_candidates(table.read(), candidates))
+        table.replace(candidates, merge_candidates(table.matching(candidates), candidates))
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -28,9 +28,9 @@ def test_each_run_builds_on_the_last(spark, small_dir):
 def test_a_named_warehouse_goes_on_where_it_stopped(spark, small_dir):
     root = new_workspace(spark, "test-series")
     first = spark_rows(pipeline.successive_daily_loads(spark, small_dir, Warehouse.at(spark, root)))
-    gold = Warehouse.at(spark, root).gold.current_path()
+    gold = Warehouse.at(spark, root).gold.version()
     assert spark_rows(pipeline.successive_daily_loads(spark, small_dir, Warehouse.at(spark, root))) == first
-    assert Warehouse.at(spark, root).gold.current_path() == gold
+    assert Warehouse.at(spark, root).gold.version() == gold
 
 
 def test_a_recovered_day_never_hides_a_newer_one(spark):

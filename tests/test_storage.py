@@ -151,19 +151,81 @@ def test_daily_refresh_matches_transform_of_extracted_bronze(spark, small_dir, o
     assert got == want
 
 
-def test_gold_and_fact_upserts_read_the_big_side_by_bucket(spark, small_dir):
-    from lectern.operators.relational import upsert
+def gold_row(spark, key: str, **values):
+    row = dict.fromkeys(GOLD.fieldNames()) | {"book_id": key, "title": "t", "author": "a", "genre": "g", "bookurl": "u",
+                                              "insertdatetime": dt.datetime(2025, 1, 6, 15)} | values
+    return spark.createDataFrame([tuple(row[c] for c in GOLD.fieldNames())], GOLD)
+
+
+def test_an_upsert_of_one_book_writes_one_bucket(spark, small_dir):
     from lectern.sources.tables import gold_books
-    wh = Warehouse(spark, tempfile.mkdtemp(prefix="lectern-buckets-"), namespace="buckets",
-                   prior_gold=gold_books(spark, small_dir), buckets=8)
-    pipeline.daily_transform(spark, small_dir, "2025-03-06", warehouse=wh)
-    gold = wh.gold.read()
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        plan = upsert(gold, gold.limit(5), ["book_id"])._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10MB")
-    scan = [line for line in plan.splitlines() if "book_gold_v" in line and "Bucketed: true" in line]
-    assert scan, plan
-    join_side = plan.split("SortMergeJoin", 1)[1].split("\n")
-    assert not any("Exchange" in line for line in join_side[1:3])
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="lectern-buckets-"), GOLD, "book_id", mark="insertdatetime", rows_per_bucket=10)
+    gold = gold_books(spark, small_dir)
+    table.write(gold)
+    before = table.entry()
+    assert before["buckets"] == -(-gold.count() // 10) > 2
+    one = gold.limit(1).withColumn("title", F.lit("changed")).withColumn("insertdatetime", F.lit(dt.datetime(2026, 1, 1)))
+    table.upsert(one)
+    after = table.entry()["parts"]
+    assert sum(part != after[bucket] for bucket, part in before["parts"].items()) == 1
+    want = gold.join(one, "book_id", "left_anti").unionByName(one)
+    assert rows(table.read()) == rows(want)
+    scan = table.matching(one)._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryFileIndex(1 paths)" in scan
+    assert table.figures() == {"rows": gold.count(), "repeated": 0, "missing": 0, "mark": "2026-01-01 00:00:00"}
+    assert table.high_water_mark() == dt.datetime(2026, 1, 1)
+
+
+def test_buckets_multiply_with_the_rows_and_report_their_keys(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="lectern-growth-"), GOLD, "book_id", rows_per_bucket=5)
+    table.upsert(gold_row(spark, "k0"))
+    many = spark.range(1, 30).join(gold_row(spark, "x").drop("book_id")).select(F.concat(F.lit("k"), "id").alias("book_id"), "*").drop("id")
+    table.upsert(many)
+    assert table.entry()["buckets"] == 6 and table.read().count() == 30
+    table.write(many.unionByName(many.limit(3)).unionByName(gold_row(spark, None)))
+    figures = table.figures()
+    assert (figures["rows"], figures["repeated"], figures["missing"]) == (33, 3, 1)
+
+
+def test_tables_change_together_or_not_at_all(spark, monkeypatch):
+    """A run stopped while any of its tables is written leaves all of them, and the files, as before."""
+    from lectern.plans.pipeline import transform_day
+    from tests.test_edge_cases import listing
+    wh = fresh(spark, "together")
+    first, second = dt.datetime(2025, 1, 7, 15), dt.datetime(2025, 1, 8, 15)
+    transform_day(wh, listing(spark, "One").union(listing(spark, "Two", Author="Bo")), first)
+    tables = [wh.silver, wh.gold, wh.dim_author, wh.dim_genre, wh.fact]
+    before = [rows(table.read()) for table in tables]
+    write = VersionedTable._put
+    for stopped in [*(table.name for table in tables), "state"]:
+        def put(self, *args):
+            write(self, *args)
+            if self.name == stopped:
+                raise KeyboardInterrupt
+        monkeypatch.setattr(VersionedTable, "_put", put)
+        if stopped == "state":
+            monkeypatch.setattr("lectern.sources.storage.write_new_text", lambda *args: 1 / 0)
+        with pytest.raises((KeyboardInterrupt, ZeroDivisionError)):
+            transform_day(wh, listing(spark, "Two", Author="Cy").union(listing(spark, "Three")), second)
+        assert [rows(table.read()) for table in tables] == before
+        assert rows(Warehouse(spark, wh.root, "reader").fact.read()) == before[-1]
+        monkeypatch.undo()
+    transform_day(wh, listing(spark, "Two", Author="Cy").union(listing(spark, "Three")), second)
+    assert wh.gold.read().count() == 4
+
+
+def test_changed_rows_keep_dimensions_and_fact_as_a_rebuild_would(spark):
+    from lectern.plans.pipeline import build_star, transform_day
+    from tests.test_edge_cases import listing
+    wh = fresh(spark, "members")
+    stamps = [dt.datetime(2025, 1, day, 15) for day in (7, 8, 9)]
+    transform_day(wh, listing(spark, "One", Genre="old").union(listing(spark, "Two", Author=None)), stamps[0])
+    transform_day(wh, listing(spark, "One", Genre="new").union(listing(spark, "Three", Genre="new")), stamps[1])
+    derived = [wh.dim_author, wh.dim_genre, wh.fact]
+    assert {r["genre"] for r in wh.dim_genre.read().collect()} == {"1", "new"}  # "old" went with its last book
+    updated = [rows(table.read()) for table in derived]
+    build_star(wh, stamps[1])
+    assert [rows(table.read()) for table in derived] == updated
+    # A run older than gold's newest load changes no book.
+    transform_day(wh, listing(spark, "One", Genre="late"), stamps[0])
+    assert {r["genre"] for r in wh.gold.read().collect()} == {"1", "new"}
