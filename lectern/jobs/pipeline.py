@@ -9,7 +9,9 @@ from lectern.jobs.common import as_date, latest_run_date
 from lectern.jobs.crawl import pages_of_day
 from lectern.jobs.history import resume_after_stop
 from lectern.operators import extract
-from lectern.plans.pipeline import bronze_of, catch_up, daily_pipeline, daily_series, load_bronze, transform_day
+from lectern.plans.pipeline import (
+    bronze_of, catch_up, clean_up, daily_pipeline, daily_series, load_bronze, run_states, transform_day,
+)
 from lectern.plans.stamps import run_stamp
 from lectern.plans.warehouse import Warehouse
 from lectern.sources.tables import crawl_pages, gold_books, snapshots
@@ -64,13 +66,28 @@ def daily_refresh(spark: SparkSession, data_dir: str, run_date=None,
     return top_shelf_report(wh)
 
 
-def successive_daily_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def successive_daily_loads(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None,
+                           keep_states: int = 7) -> DataFrame:
     """Load every crawl day in turn on one warehouse and return what each run changed.
 
     With a warehouse only the days it hasn't loaded yet are run, each on the gold and fact that
-    the run before it left.
+    the run before it left. The tables stay readable as the latest ``keep_states`` runs left them.
     """
-    return daily_series(warehouse or Warehouse.fresh(spark, "daily-series"), crawl_pages(spark, data_dir))
+    return daily_series(warehouse or Warehouse.fresh(spark, "daily-series"), crawl_pages(spark, data_dir), keep_states)
+
+
+def warehouse_cleanup(spark: SparkSession, data_dir: str, keep_states: int = 2, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the days the warehouse lacks, give up all but the latest states of its tables, and
+    return the rows of each table in each state that is left."""
+    wh = warehouse or Warehouse.fresh(spark, "warehouse-cleanup")
+    daily_series(wh, crawl_pages(spark, data_dir))
+    clean_up(wh, keep_states)
+    states, found = wh.log.states(), spark.createDataFrame([], "run_date date, table_name string, rows long")
+    for day, number in run_states(wh).items():
+        for name, table in (("gold", wh.gold), ("fact", wh.fact), ("dim_author", wh.dim_author), ("dim_genre", wh.dim_genre)):
+            rows = table.read(states[number]).agg(F.count(F.lit(1)).alias("rows"))
+            found = found.unionByName(rows.select(F.lit(day).alias("run_date"), F.lit(name).alias("table_name"), "rows"))
+    return found
 
 
 def catch_up_missed_days(spark: SparkSession, data_dir: str, end=None, warehouse: Warehouse | None = None) -> DataFrame:

@@ -36,14 +36,18 @@ def survivor_struct(order_by: Sequence[str | Column], payload: Sequence[str],
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
                     count_as: str | None = None, last: bool = False) -> DataFrame:
-    """One whole row per key: the first (or last) by ``order_by``, NULLs last.
+    """One whole row per key: the first by ``order_by``, NULLs last, or with ``last`` the last one,
+    where a value beats NULL too.
 
     Ties between identical rows are harmless because they are interchangeable.
     ``count_as`` adds the number of rows in each group.
     """
     payload = [c for c in df.columns if c not in keys]
-    packed = survivor_struct(order_by, payload)
-    pick = F.max(packed) if last else F.min(packed)
+    if last:
+        present = [F.struct(c.isNotNull(), c) for c in (F.col(c) if isinstance(c, str) else c for c in order_by)]
+        pick = F.max(survivor_struct(present, payload, nulls_last=False))
+    else:
+        pick = F.min(survivor_struct(order_by, payload))
     aggs = [pick.alias("_survivor")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterable
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from lectern.functions import surrogate_key
+from lectern.functions.text import SENTINEL
 from lectern.operators.extract import extract_books
 from lectern.operators.relational import DuplicateKeyError, duplicate_keys, load_passes, require_unique
 from lectern.plans.cleaning import daily_silver
@@ -26,7 +28,7 @@ from lectern.sources import storage
 from lectern.sources.lake import (
     ensure_table, read_lake, register_external, truncate_and_load, write_snapshot,
 )
-from lectern.sources.versioned import VersionedTable
+from lectern.sources.versioned import VersionedTable, few
 from lectern.session import materialise
 
 
@@ -96,13 +98,21 @@ def upsert_gold(wh: Warehouse, silver: DataFrame, run_ts: dt.datetime) -> tuple[
     return changes, replaced
 
 
-def upsert_fact(wh: Warehouse, gold: DataFrame, run_ts: dt.datetime) -> None:
-    """Carry gold rows into the fact, whose rows all get the run's stamp. An older run changes nothing."""
-    entry = wh.fact.entry()
+def upsert_fact(wh: Warehouse, gold: DataFrame, run_ts: dt.datetime, lost: DataFrame | None = None) -> None:
+    """Carry gold rows into the fact, whose rows all get the run's stamp, and drop ``lost`` books.
+    A run older than the fact's stamp changes nothing."""
+    entry, rows = wh.fact.entry(), fact_rows(gold, run_ts)
     if entry is None:
-        wh.fact.write(fact_rows(gold, run_ts), run_ts, wh.gold.version())
+        wh.fact.write(rows, run_ts, wh.gold.version())
     elif load_passes(run_ts, dt.datetime.fromisoformat(entry["stamp"])):
-        wh.fact.upsert(fact_rows(gold, run_ts), run_ts, wh.gold.version())
+        keys = rows.select("book_id") if lost is None else rows.select("book_id").unionByName(lost.select("book_id"))
+        wh.fact.replace(keys, rows, run_ts, wh.gold.version())
+
+
+def in_step(wh: Warehouse, version: str | None) -> bool:
+    """Whether dimensions and fact were made from that version of gold."""
+    tables = [wh.fact, *(table for table, _ in dimensions(wh))]
+    return version is not None and all(table.exists() and table.entry()["source"] == version for table in tables)
 
 
 def build_star(wh: Warehouse, run_ts: dt.datetime) -> None:
@@ -117,7 +127,7 @@ def update_star(wh: Warehouse, changes: DataFrame, replaced: DataFrame, run_ts:
     """Bring dimensions and fact up to date with the rows that changed in gold.
 
     A dimension counts the books of each member. New rows add to the counts, replaced ones are
-    taken off, and a member goes with its last book.
+    taken off, and a member goes with its last book. So does the fact row of a book that gold lost.
     """
     for table, name in dimensions(wh):
         moves = changes.select(name, F.lit(1).alias("n")).unionByName(replaced.select(name, F.lit(-1).alias("n")))
@@ -126,7 +136,8 @@ def update_star(wh: Warehouse, changes: DataFrame, replaced: DataFrame, run_ts:
         held = table.matching(moved).select(table.key, "books")
         now = moved.join(held, table.key, "left").withColumn("books", F.coalesce("books", F.lit(0)) + F.col("n")).where("books > 0")
         table.replace(moved, now, run_ts, wh.gold.version())
-    upsert_fact(wh, changes, run_ts)
+    lost = replaced.join(changes.select("book_id"), "book_id", "left_anti")
+    upsert_fact(wh, changes, run_ts, lost)
 
 
 def transform_day(wh: Warehouse, bronze: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
@@ -141,44 +152,105 @@ def transform_day(wh: Warehouse, bronze: DataFrame, run_ts: dt.datetime, strict:
         before = wh.gold.version()
         wh.silver.write(silver)
         changes, replaced = upsert_gold(wh, silver, run_ts)
-        derived = [wh.fact, *(table for table, _ in dimensions(wh))]
-        if before and all(table.exists() and table.entry()["source"] == before for table in derived):
+        if in_step(wh, before):
             update_star(wh, changes, replaced, run_ts)
         else:
             build_star(wh, run_ts)
         state["run_date"] = run_ts.date().isoformat()
+        note_days(state, [run_ts.date()])
     report_key_tests(wh, run_ts)
     return wh.fact.read()
 
 
+def note_days(state: dict, days: Iterable[dt.date], held: bool = True) -> None:
+    """Note which run dates gold holds, and that a day just loaded is no longer withdrawn."""
+    named, notes = {day.isoformat() for day in days}, state["notes"]
+    before = set(notes.get("days", []))
+    notes["days"] = sorted(before | named if held else before - named)
+    withdrawn = set(notes.get("withdrawn", []))
+    notes["withdrawn"] = sorted(withdrawn - named if held else withdrawn | named)
+
+
+def noted_days(wh: Warehouse, note: str) -> list[dt.date]:
+    return [dt.date.fromisoformat(day) for day in wh.log.current()["notes"].get(note, [])]
+
+
+def stored_history(wh: Warehouse) -> DataFrame:
+    """All listings in the lake but those of withdrawn days."""
+    return read_lake(wh.spark, wh.lake).where(~F.col("run_date").isin(noted_days(wh, "withdrawn"))).select(
+        *BRONZE_COLUMNS, "fetched_at", "run_date")
+
+
+def latest_rows(rows: DataFrame) -> tuple[DataFrame, list[dt.date]]:
+    """The gold row of each book's latest day in ``rows``, and the days.
+
+    Every day's silver is built at once (lenient dates) and stamped with its run date at 15:00. A
+    key twice within one day's silver raises ``DuplicateKeyError``.
+    """
+    silver = materialise(daily_silver(rows, strict=False))
+    clash = duplicate_keys(silver, ["run_date", "book_id"]).limit(1).collect()
+    if clash:
+        raise DuplicateKeyError(f"silver of {clash[0]['run_date']}: key {clash[0]['book_id']} occurs twice")
+    days = [row["run_date"] for row in silver.select("run_date").distinct().collect()]  # one row per day
+    return latest_silver_per_book(silver.withColumn("insertdatetime", run_stamp_col("run_date"))), days
+
+
 def replay_snapshots(wh: Warehouse, rows: DataFrame, onto_gold: bool = True, skip_older: bool = True) -> DataFrame:
     """Apply stored days in run-date order onto gold in one pass; return the new gold.
 
-    ``rows`` are snapshot rows with ``run_date``. Every day's silver is built
-    at once (lenient dates), stamped with its run date at 15:00; per book the
-    row of its latest day wins, and books not seen keep their gold row. This
-    equals upserting the days one by one, because a later day's row always
-    replaces an earlier one. Days stamped before gold's newest load are
-    skipped, as a day-by-day upsert would refuse them, unless ``skip_older`` is
-    off. A key twice within one day's silver fails the run.
+    Per book the row of its latest day wins, and books not seen keep their gold row. This equals
+    upserting the days one by one, because a later day's row always replaces an earlier one. Days
+    stamped before gold's newest load are skipped, as a day-by-day upsert would refuse them. With
+    ``skip_older`` off they fill gaps instead: gold's stamps tell which books have been seen since,
+    and those keep their rows. Without ``onto_gold`` gold is rebuilt from these days alone.
     """
     # In a rebuild, what gold held before neither stays nor hides a day.
     mark = wh.gold.high_water_mark() if skip_older and onto_gold else None
     if mark is not None:
         rows = rows.where(run_stamp_col("run_date") >= F.lit(mark))
-    silver = materialise(daily_silver(rows, strict=False))
-    clash = duplicate_keys(silver, ["run_date", "book_id"]).limit(1).collect()
-    if clash:
-        raise DuplicateKeyError(f"silver of {clash[0]['run_date']}: key {clash[0]['book_id']} occurs twice")
-    stamped = silver.withColumn("insertdatetime", run_stamp_col("run_date"))
-    latest = latest_silver_per_book(stamped)
-    if onto_gold:
-        wh.gold.upsert(latest)
-    else:
-        wh.gold.write(latest)
+    latest, days = latest_rows(rows)
+    with wh.log.together() as state:
+        if not onto_gold:
+            state["notes"]["days"] = []
+            wh.gold.write(latest)
+        elif skip_older:
+            wh.gold.upsert(latest)
+        else:
+            held = wh.gold.matching(latest).groupBy("book_id").agg(F.max("insertdatetime").alias("held_at"))
+            wh.gold.upsert(latest.join(held, "book_id", "left").where("held_at is null or held_at <= insertdatetime"))
+        note_days(state, days)
     return wh.gold.read()
 
 
+def withdraw_day(wh: Warehouse, day: dt.date) -> DataFrame:
+    """Take one day's load back; return every gold row that changed.
+
+    A book last seen that day goes back to its latest other day in the lake, else to its row in the
+    gold the warehouse began with (``restored``); one seen only then disappears (``removed``).
+    Only these books' listings are read. Gold, dimensions and fact change together, and the day's
+    snapshot is set aside: later replays skip it until the day is loaded again.
+    """
+    stamp = F.lit(run_stamp(day)).cast("timestamp_ntz")
+    loaded = materialise(wh.gold.read().where(F.col("insertdatetime") == stamp))
+    keys = few(loaded.select("book_id").distinct())
+    others = stored_history(wh).where((F.col("run_date") != F.lit(day)) & (F.col("Title") != SENTINEL))
+    seen, _ = latest_rows(others.withColumn("book_id", surrogate_key("Title", "Author")).join(keys, "book_id", "left_semi").drop("book_id"))
+    restored = seen
+    if wh.gold.seed is not None:
+        prior = wh.gold.seed.select(seen.columns).join(keys, "book_id", "left_semi")
+        restored = seen.unionByName(prior.join(seen.select("book_id"), "book_id", "left_anti"))
+    restored = materialise(restored)
+    with wh.log.together() as state:
+        before = wh.gold.version()
+        wh.gold.replace(loaded, restored)
+        if in_step(wh, before):
+            update_star(wh, restored, loaded, dt.datetime.fromisoformat(wh.fact.entry()["stamp"]))
+        note_days(state, [day], held=False)
+    removed = loaded.join(restored.select("book_id"), "book_id", "left_anti")
+    return (restored.select(F.lit("restored").alias("action"), *loaded.columns)
+            .unionByName(removed.select(F.lit("removed").alias("action"), *loaded.columns)))
+
+
 def daily_pipeline(wh: Warehouse, pages: DataFrame, run_date: dt.date, run_ts: dt.datetime,
                    strict: bool = True) -> DataFrame:
     """One day from stored pages to the checked star schema; returns the fact table.
@@ -268,8 +340,9 @@ def catch_up(wh: Warehouse, missed: list[dt.date], pages: DataFrame, history: Da
 
     A day's records come from its stored pages, else from its stored listings; a day with
     neither is skipped and stays missed. Each day is landed in the lake and noted, so that after a
-    stop the next call goes on with the first unfinished day. Gold is then written once: per book
-    the latest day wins, so an old day recovered late never hides a newer sighting.
+    stop the next call goes on with the first unfinished day. The days that gold lacks are then
+    applied at once: per book the latest day wins, so an old day recovered late never hides a newer
+    sighting.
     """
     columns = [*BRONZE_COLUMNS, "fetched_at", "run_date"]
     finished = read_log(wh.spark, wh.recovered_days, RECOVERED_DAYS).where("outcome <> 'skipped'")
@@ -283,10 +356,11 @@ def catch_up(wh: Warehouse, missed: list[dt.date], pages: DataFrame, history: Da
             write_snapshot(extract_books(pages.where(of_day)) if day in crawled else history.where(of_day), wh.lake, day)
             recovered.add(day)
         append_log(wh.spark, wh.recovered_days, (day, outcome), RECOVERED_DAYS)
-    is_recovered = F.col("run_date").isin(sorted(recovered))
+    # Gold already holds the other days; their listings needn't be read again.
+    held, is_recovered = noted_days(wh, "days"), F.col("run_date").isin(sorted(recovered))
     rows = history.where(~is_recovered).select(*columns).unionByName(
         read_lake(wh.spark, wh.lake).where(is_recovered).select(*columns))
-    return replay_snapshots(wh, rows, skip_older=False)
+    return replay_snapshots(wh, rows.where(~F.col("run_date").isin(held)), skip_older=False)
 
 
 def bronze_of(wh: Warehouse) -> DataFrame:
