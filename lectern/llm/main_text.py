@@ -28,6 +28,11 @@ OTHER_PARTS = frozenset({
     "consent", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "notification", "pagination", "popup", "promo", "related", "replies", "respond",
     "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"})
+# Words that may go with those in the name of a box inside the article; with any other word the
+# name is about the text, as in "alert-levels".
+BOX_WORDS = frozenset({
+    "area", "bar", "block", "box", "btn", "button", "buttons", "content", "container", "form", "icons", "inline", "inner", "item",
+    "items", "link", "links", "list", "main", "section", "signup", "slot", "text", "thread", "unit", "wrap", "wrapper"})
 OTHER_ROLES = frozenset({"navigation", "banner", "contentinfo", "complementary", "search", "form", "dialog", "alert", "menu"})
 # Names such as "no-sidebar" or "hasSidebar" tell how a part is laid out, not what it is.
 LAYOUT = re.compile(r"(?<![a-z])(?:no|has|with|without)[-_]\S*")
@@ -62,18 +67,19 @@ def enclosing_parts(root: Element) -> set[Element]:
 
 def is_other(node: Element, in_article: bool, encloses: bool = False) -> bool:
     """Whether a part never belongs to the article. A header inside the article does, and so
-    does a part that ``encloses`` the article, whatever its name."""
+    does a part that ``encloses`` the article, whatever its name. Inside the article a name only
+    tells if it says nothing else, and headings and paragraphs stay whatever theirs."""
     if node.tag in NEVER_TEXT or node.tag == "header" and not in_article:
         return True
     if node.tag in ARTICLE or node.tag in ("html", "body") or not node.attrs:
         return False
     if "hidden" in node.attrs or node.attrs.get("aria-hidden") == "true" or node.attrs.get("role") in OTHER_ROLES:
         return True
-    if encloses:
+    if encloses or in_article and (node.tag == "p" or node.tag in HEADINGS):
         return False
     named = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}"
-    words = LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", named).lower())
-    return not OTHER_PARTS.isdisjoint(re.split(r"[^a-z]+", words))
+    names = [set(re.findall("[a-z]+", n)) for n in LAYOUT.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", named).lower()).split()]
+    return any(not OTHER_PARTS.isdisjoint(words) and (not in_article or words <= OTHER_PARTS | BOX_WORDS) for words in names)
 
 
 class Block:

@@ -47,7 +47,9 @@ class TextTokenizer:
     def __init__(self, definition: str, end_id: int | None):
         self.definition, self.end_id = definition, end_id
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text in a document
+        # Strings such as an end-of-text mark have an id of their own wherever they stand.
+        marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.marked = re.compile("|".join(map(re.escape, marks)) if marks else "(?!)")
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.kind = np.uint16 if self.width <= 16 else np.uint32
@@ -73,7 +75,7 @@ class TextTokenizer:
 
     def encode(self, text: str) -> bytes:
         end = b"" if self.end_id is None else self._pack([self.end_id])
-        if not self.by_word or "\0" in text or re.search(r"\s\s", text):
+        if not self.by_word or "\0" in text or re.search(r"\s\s", text) or self.marked.search(text):
             return self._whole(text) + end
         self.words.renew()
         words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")

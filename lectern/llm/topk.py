@@ -80,7 +80,8 @@ def best_in_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
 def best_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
                   vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, ``id_col``, score): for each query row the ``k`` highest inner products
-    with all other rows, ties to the smaller id.
+    with all other rows, ties to the smaller id. Query rows equal in id and vector are one query;
+    those that share only the id are ranked each for itself.
 
     Components must be whole numbers. Rows whose id or vector is NULL, or whose vector holds a
     NULL or a value that isn't finite, take no part; a shorter vector counts as padded with
@@ -98,19 +99,20 @@ def best_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str
                                   other_name: F.explode(F.sequence(F.lit(0), F.lit(other - 1)))})
 
     candidates = side(rows, blocks, "block", groups, "batch").select("block", "batch", "id", "vector")
-    queries = side(rows.where("asks"), groups, "batch", blocks, "block").select("block", "batch", "id", "vector")
+    asking = rows.where("asks").dropDuplicates(["id", "vector"]).withColumn("asker", F.xxhash64("id", "vector"))
+    queries = side(asking, groups, "batch", blocks, "block").select("block", "batch", "id", "vector", "asker")
 
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         parts = []
         if len(asking) and len(held):
             width = max(map(len, [*asking["vector"], *held["vector"]]))
             left, right = (np.array([np.pad(v, (0, width - len(v))) for v in f["vector"]]) for f in (asking, held))
-            query_ids, ids = asking["id"].to_numpy(), held["id"].to_numpy()
-            parts = [pd.DataFrame({"query_id": query_ids[q], "id": ids[c], "score": s.astype(np.int64)})
+            query_ids, ids, askers = asking["id"].to_numpy(), held["id"].to_numpy(), asking["asker"].to_numpy()
+            parts = [pd.DataFrame({"query_id": query_ids[q], "asker": askers[q], "id": ids[c], "score": s.astype(np.int64)})
                      for q, c, s in best_in_block(left, query_ids, right, ids, k)]
-        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
+        return pd.concat(parts) if parts else pd.DataFrame({"query_id": [], "asker": [], "id": [], "score": []}, dtype="int64")
 
     best = (queries.groupBy("block", "batch").cogroup(candidates.groupBy("block", "batch"))
-            .applyInPandas(search, "query_id long, id long, score long"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+            .applyInPandas(search, "query_id long, asker long, id long, score long"))
+    rank = F.row_number().over(Window.partitionBy("query_id", "asker").orderBy(F.desc("score"), "id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -1,6 +1,7 @@
 """Mix quotas, exact top-k, digests, secrets and main texts on small made-up rows."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -142,3 +143,34 @@ def test_sections_right_under_the_body_stay_together():
     links = "<div>" + "<a href=/>Another page</a> " * 5 + "</div>"
     page = f"<body>{links}<h1>Title</h1>{sections[0]}<h2>More</h2>{sections[1]}{links}{sections[2]}<div>Imprint</div></body>"
     assert main_text.main_text(page).split("\n") == ["Title", *paragraphs[:4], "More", *paragraphs[4:]]
+
+
+def test_parts_of_an_article_stay_whatever_their_names():
+    long = "A sentence of the article that is long enough to count as text of its own."
+    kept = [f'<h2 id="related-work">{long}</h2>', f'<p id="share-prices">{long}</p>', f'<div class="alert-levels">{long}</div>',
+            f'<section id="social-history"><p>{long}</p></section>']
+    cut = ['<div class="comments-list">someone said</div>', '<div id="cookie-notice">we use them</div>', '<div class="ad">buy</div>',
+           '<ul class="share-buttons"><li>post it</li></ul>']
+    page = f"<body><article><p>{long}</p>{''.join(a + b for a, b in zip(kept, cut))}</article></body>"
+    assert main_text.main_text(page).split("\n") == [long] * 5
+
+
+def test_deep_and_broken_pages_are_read_to_their_end_in_time():
+    began = time.perf_counter()
+    assert main_text.main_text("<div>" * 100_000 + "deep") == "deep"
+    assert time.perf_counter() - began < 20
+
+
+def test_a_long_run_of_token_beginnings_takes_no_time():
+    # Made up for the test: no real credentials.
+    token = "eyJhbGciOiJI.eyJzdWIiOiIx.c2lnbmF0dXJl"
+    began = time.perf_counter()
+    found = secrets.find_secrets(["eyJ" * 300_000 + " " + token], secrets.ALL_RULES)
+    assert [secrets.ALL_RULES[k].kind for _, k, _ in found[0]] == ["jwt"]
+    assert time.perf_counter() - began < 20
+
+
+def test_queries_that_share_an_id_are_ranked_apart(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (1, [0.0, 1.0]), (2, [5.0, 1.0]), (3, [2.0, 7.0]), (4, None)]
+    found = topk.best_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 1, k=2)
+    assert sorted((r["rank"], r["vec_id"], r["score"]) for r in found.collect()) == [(1, 2, 5), (1, 3, 7), (2, 2, 1), (2, 3, 2)]

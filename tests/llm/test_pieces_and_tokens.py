@@ -65,7 +65,6 @@ def test_wavelet_matrix_answers_in_place():
 def test_token_files_hold_every_document(spark):
     file = os.path.join(folder(), "byte_bpe_50k.json")
     own = Tokenizer.from_file(file)
-    own.encode_special_tokens = True
     docs = [(i * 7 % 101, t) for i, t in enumerate(TEXTS + random_texts(["the", " word", "é"], 60))]
     path = new_workspace(spark, "test-token-files")
     token_files.write_token_files(spark.createDataFrame(docs, "doc_id long, text string"),
