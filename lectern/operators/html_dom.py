@@ -8,6 +8,8 @@ entities and all, so a ``"</p>"`` inside a script does not end anything.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from html.parser import HTMLParser
 
 VOID_ELEMENTS = frozenset({
@@ -79,12 +81,20 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.stack = [self.root]
+        # How many elements of each tag are open, so that deep pages aren't searched in vain.
+        self.open = Counter()
+
+    def _close_from(self, i: int) -> None:
+        self.open.subtract(node.tag for node in self.stack[i:])
+        del self.stack[i:]
 
     def _close_paragraph(self) -> None:
+        if not self.open["p"]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             tag = self.stack[i].tag
             if tag == "p":
-                del self.stack[i:]
+                self._close_from(i)
                 return
             if tag in PARAGRAPH_SCOPE:
                 return
@@ -96,6 +106,7 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(node)
         if tag not in VOID_ELEMENTS:
             self.stack.append(node)
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         if tag in CLOSES_PARAGRAPH:
@@ -103,9 +114,11 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(Element(tag, dict(attrs), self.stack[-1]))
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self._close_from(i)
                 return
 
     def handle_data(self, data):
@@ -122,12 +135,15 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str | None) -> Element:
-    """Parse a page into an element tree; never raises on malformed markup."""
+    """Parse a page into an element tree; never raises on malformed markup. Where the parser gives
+    up, the rest of the page counts as text without its tags."""
     builder = _TreeBuilder()
     if html:
         try:
             builder.feed(html)
             builder.close()
-        except Exception:
-            pass
+        except (AssertionError, ValueError):
+            line, column = builder.getpos()
+            rest = html.split("\n", line - 1)[-1][column:]
+            builder.handle_data(re.sub(r"<[^<>]*>?", " ", rest))
     return builder.root
