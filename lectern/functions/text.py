@@ -42,12 +42,14 @@ def surrogate_key(*cols: Column | str) -> Column:
     return F.md5(F.concat_ws("-", *parts))
 
 
-def normalise_text(c: Column | str) -> Column:
-    """Decode entities, fold case, collapse white-space runs and trim.
-
-    Used to recognise one book under two encodings of its title or author.
-    """
+def fold_text(c: Column) -> Column:
+    """Fold case, collapse white-space runs and trim."""
     # Upper case first, so that 'ß' becomes 'ss'; lower case last, apart from it, because the
     # optimiser would drop an upper directly inside a lower.
-    folded = F.regexp_replace(F.upper(clean_text(c)), r"(?U)\s+", " ")
+    folded = F.regexp_replace(F.upper(c), r"(?U)\s+", " ")
     return F.regexp_replace(F.lower(folded), r"^ | $", "")
+
+
+def normalise_text(c: Column | str) -> Column:
+    """Decode entities and ``fold_text``: one book under two encodings of its title or author."""
+    return fold_text(clean_text(c))

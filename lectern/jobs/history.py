@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.jobs.common import as_date, latest_run_date
-from lectern.plans import history, lineage, operations
+from lectern.plans import catalogue, history, lineage, operations
 from lectern.sources.tables import load_runs, snapshots
 
 
@@ -84,3 +84,11 @@ def listing_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each book page's descriptive fields, with its period of validity."""
     return lineage.book_history(snapshots(spark, data_dir))
+
+
+def series_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.series_reading_order(snapshots(spark, data_dir))
+
+
+def top_shelf_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalogue.top_shelf_forecast(snapshots(spark, data_dir))
