@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -52,7 +53,7 @@ class TextTokenizer:
         self.marked = re.compile("|".join(map(re.escape, marks)) if marks else "(?!)")
         self.model, self.letters = self.tokenizer.model, byte_letters()
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.kind = np.uint16 if self.width <= 16 else np.uint32
+        self.kind, self.code = (np.uint16, "H") if self.width <= 16 else (np.uint32, "I")
         self.by_word = bool(re.search(r'"pre_tokenizer":\s*{\s*"type":\s*"ByteLevel",\s*"add_prefix_space":\s*false', definition)
                             and re.search(r'"normalizer":\s*null', definition))
         self.words = WordMemory(self._word)
@@ -61,7 +62,7 @@ class TextTokenizer:
         return TextTokenizer, (self.definition, self.end_id)
 
     def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
+        return array(self.code, ids).tobytes()
 
     def _whole(self, text: str) -> bytes:
         return self._pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -70,7 +71,11 @@ class TextTokenizer:
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
             return self.words[word[:-1]] + self.words[word[-1]]
         if word[word[:1] == " ":].isalpha():  # letters alone are never split before the merges
-            return self._pack([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))])
+            if word.isascii():  # apart from the space before it, such a word is written in its own letters
+                letters = self.letters[32] + word[1:] if word[0] == " " else word
+            else:
+                letters = word.encode().decode("latin-1").translate(self.letters)
+            return self._pack([t.id for t in self.model.tokenize(letters)])
         return self._whole(word) if word else b""
 
     def encode(self, text: str) -> bytes:
