@@ -1,7 +1,7 @@
 """Column-level functions: every one returns a JVM-side ``Column`` expression."""
 
 from lectern.functions.casts import (
-    is_integer_text, parse_publish_date, publish_date_is_valid, safe_cast_columns,
+    is_integer_text, parse_publish_date, publish_date_is_valid,
     safe_cast_decimal, safe_cast_integer, strip_whitespace,
 )
 from lectern.functions.flags import top_shelf
@@ -10,7 +10,7 @@ from lectern.functions.urls import genre_from_url, listing_url, page_kind, url_b
 
 __all__ = [
     "clean_text", "genre_from_url", "is_integer_text", "listing_url", "normalise_text",
-    "page_kind", "parse_publish_date", "publish_date_is_valid", "safe_cast_columns",
+    "page_kind", "parse_publish_date", "publish_date_is_valid",
     "safe_cast_decimal", "safe_cast_integer", "sentinel_to_null", "strip_whitespace",
     "surrogate_key", "top_shelf", "url_base",
 ]

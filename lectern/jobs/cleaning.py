@@ -71,8 +71,8 @@ def bronze_validation(spark: SparkSession, data_dir: str,
                       warehouse: Warehouse | None = None) -> DataFrame:
     """Quarantine raw rows with field problems, per run date; return the flagged rows.
 
-    Flagged rows go to the quarantine table partitioned by run date; clean
-    rows pass on unchanged (``validated_rows`` returns both sides).
+    Flagged rows go to the quarantine table partitioned by run date. Clean rows
+    stay where they are.
     """
     wh = warehouse or Warehouse.fresh(spark, "bronze-validation")
     checked = cleaning.validate_bronze(snapshots(spark, data_dir))
@@ -82,9 +82,3 @@ def bronze_validation(spark: SparkSession, data_dir: str,
     stored = spark.read.schema(flagged.schema).parquet(wh.quarantine)
     return stored.select("URL", "run_date", "fetched_at", "Title", "Author", "Genre", "NumberOfPages",
                          "PublishDate", "RatingCount", "AverageRating", "ReviewCount", "ISBN", "problems")
-
-
-def validated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows without problems, unchanged: what passes on to silver."""
-    checked = cleaning.validate_bronze(snapshots(spark, data_dir))
-    return checked.where(F.size("problems") == 0).drop("problems")

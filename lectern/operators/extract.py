@@ -189,12 +189,6 @@ def book_fields(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([book_page_record(h) for h in html], columns=BOOK_FIELDS)
 
 
-@pandas_udf(T.StringType())
-def json_ld_text(html: pd.Series) -> pd.Series:
-    """Column form of ``extract_json_ld``: the raw JSON-LD body of each page."""
-    return html.map(lambda h: extract_json_ld(parse_html(h)))
-
-
 @pandas_udf(T.ArrayType(T.StringType()))
 def page_authors(html: pd.Series) -> pd.Series:
     return html.map(author_names)

@@ -58,22 +58,6 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     return grouped.select(*out).select(*df.columns, *([count_as] if count_as else []))
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """Keep one whole row per key, the first by ``order_by`` ascending, NULLs last."""
-    return first_per_group(df, keys, order_by)
-
-
-def project_columns(df: DataFrame, mapping: dict[str, str] | Sequence[tuple[str, str]]) -> DataFrame:
-    """Select, order and rename columns: ``{source: target}`` in output order."""
-    pairs = mapping.items() if isinstance(mapping, dict) else mapping
-    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
-
-
-def distinct_members(df: DataFrame, col: str) -> DataFrame:
-    """Distinct values of one attribute; NULL is a member."""
-    return df.select(col).distinct()
-
-
 def high_water_mark(df: DataFrame, col: str) -> DataFrame:
     """One row holding the greatest value of ``col`` (NULL when empty)."""
     return df.agg(F.max(col).alias("mark"))
@@ -105,25 +89,6 @@ def incremental_filter(src: DataFrame, target: DataFrame, col: str, run_ts) -> D
     return src.limit(0)
 
 
-def lookup_key(df: DataFrame, dim: DataFrame, name: str, key: str) -> DataFrame:
-    """Left equi-join of a dimension's key on ``name``; NULL names get no key.
-
-    The join is left to the optimiser: adaptive execution broadcasts the
-    dimension when its measured size is small and keeps a sort-merge join
-    otherwise, so a dimension that grows with the data is never forced into
-    memory.
-    """
-    return df.join(dim.select(name, key), name, "left")
-
-
-def lookup_author_key(gold: DataFrame, dim: DataFrame) -> DataFrame:
-    return lookup_key(gold, dim, "author", "author_dim_id")
-
-
-def lookup_genre_key(gold: DataFrame, dim: DataFrame) -> DataFrame:
-    return lookup_key(gold, dim, "genre", "genre_dim_id")
-
-
 def unmatched_rows(src: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows whose key is not in the target; NULL keys never match."""
     return src.join(target.select(*keys).distinct(), list(keys), "left_anti")

@@ -98,10 +98,6 @@ def ensure_table(spark: SparkSession, name: str, schema: StructType, location: s
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet LOCATION '{location}'")
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def truncate_and_load(spark: SparkSession, name: str, src: DataFrame) -> None:
     """Empty the table, then insert ``src`` in table column order.
 
