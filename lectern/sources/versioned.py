@@ -272,7 +272,8 @@ class VersionedTable:
         if entry is None:
             kept = self._start().join(keys.select(self.key).distinct(), self.key, "left_anti")
             return self.write(kept.unionByName(self._conformed(rows)), stamp, source)
-        rows = materialise(self._conformed(rows))
+        same, rows = keys is rows, materialise(self._conformed(rows))
+        keys = rows if same else keys
         touched = self._buckets_of(entry, keys.select(self.key).unionByName(rows.select(self.key)))
         parts = {b: p for b, p in entry["parts"].items() if b not in touched}
         with self.log.together():
@@ -290,11 +291,9 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, stamp: dt.datetime | None = None, source: str | None = None) -> None:
         """Matched rows are replaced whole, new ones inserted, the rest kept. ``rows`` hold each key once."""
-        rows = materialise(self._conformed(rows))
         self.replace(rows, rows, stamp, source)
 
 
 def few(keys: DataFrame) -> DataFrame:
-    """``keys`` to be sent to the other side of a join if they are few, as counted here."""
-    keys = materialise(keys)
+    """``keys``, cheap to read, to be sent to the other side of a join if they are few, as counted here."""
     return F.broadcast(keys) if keys.count() <= FEW_KEYS else keys
