@@ -8,9 +8,10 @@ multivariate hypergeometric draw, so each shard is a fair sample of the mix and
 add up exactly. Shards own disjoint ranges of each source's permuted blocks, and documents
 are shuffled within their shard.
 
-Only the size of each source and its quotas are held on the calling process: the number of
-sources is bounded by ``MAX_SOURCES``. Documents keep to narrow rows until the texts are
-attached.
+The tree first deals to groups of sources, about as many as each group has members, and then
+inside each group in a task of its own, so that any number of sources can be mixed. Sizes, targets
+and quotas are columns of a table of sources, which the documents are joined to. Documents keep to
+narrow rows until the texts are attached.
 """
 
 from __future__ import annotations
@@ -18,16 +19,16 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.llm.frames import stored, temporary_name, with_row_key
 
-MAX_SOURCES = 100_000
+ROW_BITS = 33  # of the ids Spark gives rows in order; the bits above number the partition
 DRAWS = "array<struct<pass:int,shard:int,place:long,first_word:long,words:long>>"
 
 
@@ -41,29 +42,33 @@ def count_words(text: Column) -> Column:
     return count(text)
 
 
-def share_out(sizes: list[int], weights: list[float], total: float, most: float) -> list[float]:
-    """Divide ``total`` by weight; no share exceeds ``most`` times its size, and what is cut
-    off goes to the others by weight until none is above."""
-    targets, open_, left = [0.0] * len(sizes), set(range(len(sizes))), total
-    while open_:
-        weight = math.fsum(weights[i] for i in open_)
-        full = [i for i in open_ if left * weights[i] / weight >= most * sizes[i]]
-        for i in full or open_:
-            targets[i] = most * sizes[i] if full else left * weights[i] / weight
-        if not full:
-            break
-        open_.difference_update(full)
-        left = total - math.fsum(most * sizes[i] for i in range(len(sizes)) if i not in open_)
-    return targets
-
-
-def split_quotas(quotas: np.ndarray, shards: int, rng: np.random.Generator) -> np.ndarray:
-    """Blocks of each source (column) for each shard (row), by recursive halving."""
-    if shards == 1:
+def fill_level(sources: DataFrame, total: float, most: float) -> float:
+    """The share per unit of weight at which sources (``words``, ``weight``) together get ``total``.
+
+    No share exceeds ``most`` times the source's words; what is cut off goes to the others by
+    weight until none is above. Infinite if all sources get their most.
+    """
+    full = F.lit(most) * F.col("words") <= F.col("level") * F.col("weight")
+    level = 0.0
+    while True:
+        cut, weight = sources.withColumn("level", F.lit(level)).agg(
+            F.sum(F.when(full, F.lit(most) * F.col("words"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if not weight:
+            return math.inf
+        raised = (total - (cut or 0.0)) / weight
+        if raised <= level:
+            return level
+        level = raised
+
+
+def split_quotas(quotas: np.ndarray, shards: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Deal ``quotas`` (one for each column) to shards of the given sizes (one for each row), by
+    recursive halving. Both add up to the same number."""
+    if len(shards) == 1:
         return quotas[None, :]
-    left = shards // 2
-    drawn = rng.multivariate_hypergeometric(quotas, int(quotas.sum()) * left // shards, method="marginals")
-    return np.vstack([split_quotas(drawn, left, rng), split_quotas(quotas - drawn, shards - left, rng)])
+    half = len(shards) // 2
+    drawn = rng.multivariate_hypergeometric(quotas, int(shards[:half].sum()), method="marginals")
+    return np.vstack([split_quotas(drawn, shards[:half], rng), split_quotas(quotas - drawn, shards[half:], rng)])
 
 
 def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray:
@@ -86,64 +91,104 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
     return out.astype(np.int64)
 
 
-@dataclass(frozen=True)
-class MixPlan:
-    """Per source, in the order of ``sources``: words, target, words to take and block quotas."""
-
-    sources: list[str | None]
-    words: np.ndarray
-    target: np.ndarray
-    take: np.ndarray
-    shard_ends: np.ndarray
-    block: int
-    seed: int
-
-    def draw(self, source: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, dict]:
-        """The parts taken of documents lying at ``start`` in their source: the document's
-        index for each part, and the part's fields."""
-        first, last = start // self.block, (start + np.maximum(size, 1) - 1) // self.block
-        passes = -(-self.take // np.maximum(self.words, 1))[source]
-        per_pass = np.where(size > 0, last - first + 1, 0)
-        doc = np.repeat(np.arange(len(source)), per_pass * passes)
-        nth = np.arange(len(doc)) - np.repeat(np.cumsum(per_pass * passes) - per_pass * passes, per_pass * passes)
-        turn, block, src = nth // per_pass[doc], first[doc] + nth % per_pass[doc], source[doc]
-        words, blocks = self.words[src], -(-self.words[src] // self.block)
-        key = (src * 1_000_003 + turn * 7919 + self.seed).astype(np.uint64)
-        place = permuted(block, blocks, key)
-        # The source's last block may be short; blocks placed after it start that much earlier.
-        short = blocks * self.block - words
-        begins = turn * words + place * self.block - np.where(place > permuted(blocks - 1, blocks, key), short, 0)
-        length = np.minimum(self.block, words - block * self.block)
-        taken = np.clip(self.take[src] - begins, 0, length)
-        low = np.maximum(start[doc], block * self.block)
-        high = np.minimum(start[doc] + size[doc], block * self.block + taken)
-        kept = high > low
-        drawn = turn * blocks + place
-        shard = np.array([np.searchsorted(self.shard_ends[s], p, "right") for s, p in zip(src[kept], drawn[kept])], np.int64)
-        mixed = permuted(drawn[kept], np.full(kept.sum(), 1 << 62), key[kept])
-        return doc[kept], {"pass": turn[kept].astype(np.int32), "shard": shard.astype(np.int32), "place": mixed,
-                           "first_word": (low - start[doc])[kept], "words": (high - low)[kept]}
-
-
-def plan_mix(totals: list[tuple[str | None, int]], weigh: Callable[[int], float], share: float, most: float,
-             shards: int, block: int, seed: int) -> MixPlan:
-    """Quotas for sources given with their words; sources are ordered by code point, NULL last,
-    and ``weigh`` gives the weight at each place."""
-    totals = sorted(totals, key=lambda t: (t[0] is None, t[0] or ""))
-    words = np.array([w for _, w in totals], dtype=np.int64)
-    target = np.array(share_out(words.tolist(), [weigh(i) for i in range(len(words))], share * int(words.sum()), most))
-    take = np.rint(target).astype(np.int64)
-    block = max(block, int(take.sum()) // 500_000_000)  # the draws need fewer than 1e9 blocks
+def pass_key(place: np.ndarray, turn: np.ndarray, seed: int) -> np.ndarray:
+    """The permutation key of a pass over the source at ``place``."""
+    return (place * 1_000_003 + turn * 7919 + seed).astype(np.uint64)
+
+
+def block_quota(place: np.ndarray, words: np.ndarray, take: np.ndarray, block: int, seed: int) -> np.ndarray:
+    """How many blocks each source must begin to give ``take`` words."""
     blocks = -(-words // block)
     full, rest = np.divmod(take, np.maximum(words, 1))
-    key = (np.arange(len(words)) * 1_000_003 + full * 7919 + seed).astype(np.uint64)
-    last = permuted(np.maximum(blocks - 1, 0), np.maximum(blocks, 1), key)
+    last = permuted(np.maximum(blocks - 1, 0), np.maximum(blocks, 1), pass_key(place, full, seed))
     # Blocks of the last pass that are begun; one more if the short block is among them.
     begun = -(-rest // block)
     early = begun > last
     begun = np.where(early, np.maximum(last + 1, -(-(rest + blocks * block - words) // block)), begun)
-    quotas = split_quotas(full * blocks + begun, shards, np.random.default_rng(seed)) if len(words) else np.zeros((shards, 0), int)
-    return MixPlan([s for s, _ in totals], words, target, take, np.cumsum(quotas, axis=0).T.copy(), block, seed)
+    return full * blocks + begun
+
+
+def draw_parts(start: np.ndarray, size: np.ndarray, place: np.ndarray, words: np.ndarray, take: np.ndarray,
+               shard_ends: np.ndarray, block: int, seed: int) -> tuple[np.ndarray, dict]:
+    """The parts taken of documents lying at ``start`` in their source, which the other arrays
+    describe: the document's index for each part, and the part's fields."""
+    first, last = start // block, (start + np.maximum(size, 1) - 1) // block
+    per_pass = np.where(size > 0, last - first + 1, 0)
+    parts = per_pass * -(-take // np.maximum(words, 1))
+    doc = np.repeat(np.arange(len(size)), parts)
+    nth = np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)
+    turn, at, total = nth // per_pass[doc], first[doc] + nth % per_pass[doc], words[doc]
+    blocks, key = -(-total // block), pass_key(place[doc], turn, seed)
+    order = permuted(at, blocks, key)
+    # The source's last block may be short; blocks placed after it start that much earlier.
+    short = blocks * block - total
+    begins = turn * total + order * block - np.where(order > permuted(blocks - 1, blocks, key), short, 0)
+    taken = np.clip(take[doc] - begins, 0, np.minimum(block, total - at * block))
+    low = np.maximum(start[doc], at * block)
+    high = np.minimum(start[doc] + size[doc], at * block + taken)
+    kept = high > low
+    drawn = turn * blocks + order
+    shard = np.array([np.searchsorted(shard_ends[d], n, "right") for d, n in zip(doc[kept], drawn[kept])], np.int64)
+    mixed = permuted(drawn[kept], np.full(kept.sum(), 1 << 62), key[kept])
+    return doc[kept], {"pass": turn[kept].astype(np.int32), "shard": shard.astype(np.int32), "place": mixed,
+                       "first_word": (low - start[doc])[kept], "words": (high - low)[kept]}
+
+
+def ranked_sources(docs: DataFrame, weigh: Callable[[int], float], source_col: str, size_col: str) -> DataFrame:
+    """(source, words, rows, place, weight) of each source; places go by code point, NULL last, and
+    ``weigh`` gives the weight at each."""
+
+    @F.arrow_udf("double")
+    def weight(places: pa.Array) -> pa.Array:
+        return pa.array([float(weigh(place)) for place in places.to_pylist()], pa.float64())
+
+    totals = docs.groupBy(F.col(source_col).alias("source")).agg(
+        F.coalesce(F.sum(size_col), F.lit(0)).cast("long").alias("words"), F.count(F.lit(1)).alias("rows"))
+    by_name = F.col("source").asc_nulls_last()
+    listed = stored(totals.repartitionByRange(by_name).sortWithinPartitions(by_name)
+                    .withColumn("row", F.monotonically_increasing_id()), "sources")
+    part, earlier, offsets = F.shiftright("row", ROW_BITS), 0, {}
+    for number, rows in sorted(listed.groupBy(part).count().collect()):  # one row per partition
+        offsets[number] = earlier - (number << ROW_BITS)
+        earlier += rows
+    offset = F.create_map(*[F.lit(n).cast("long") for pair in offsets.items() for n in pair]) if offsets else None
+    place = F.col("row") + offset[part] if offsets else F.col("row")
+    return listed.withColumn("place", place).withColumn("weight", weight("place")).drop("row")
+
+
+def plan_sources(docs: DataFrame, weigh: Callable[[int], float], share: float, most: float, source_col: str,
+                 size_col: str, shards: int, block: int, seed: int) -> tuple[DataFrame, int, int]:
+    """Each source's words, target, words to take and the number of its blocks up to the end of each
+    shard; with the words in a block and the number of documents."""
+    ranked = ranked_sources(docs, weigh, source_col, size_col)
+    count, words, rows = (n or 0 for n in ranked.agg(F.count(F.lit(1)), F.sum("words"), F.sum("rows")).first())
+    level = fill_level(ranked, share * words, most)
+    block = max(block, int(share * words) // 500_000_000)  # the draws need fewer than 1e9 blocks
+    groups = math.isqrt(count) + 1
+
+    @F.arrow_udf("long")
+    def quota(place: pa.Array, words: pa.Array, take: pa.Array) -> pa.Array:
+        return pa.array(block_quota(*(a.to_numpy(zero_copy_only=False) for a in (place, words, take)), block, seed))
+
+    target = F.least(F.lit(most) * F.col("words"), F.lit(level) * F.col("weight"))
+    planned = (ranked.withColumn("target", target).withColumn("take", F.rint("target").cast("long"))
+               .withColumn("quota", quota("place", "words", "take")).withColumn("group", F.col("place") % groups))
+    sums = np.zeros(groups, np.int64)
+    for group, total in planned.groupBy("group").agg(F.sum("quota")).collect():  # the root of the number of sources
+        sums[group] = total
+    even = np.diff([int(sums.sum()) * i // shards for i in range(shards + 1)])
+    dealt = split_quotas(sums, even, np.random.default_rng(seed))
+
+    def deal(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("place")
+        group = int(own["group"].iloc[0])
+        parts = split_quotas(own["quota"].to_numpy(), dealt[:, group], np.random.default_rng([seed, group]))
+        return own[["source", "words", "target", "take", "place"]].assign(shard_ends=list(np.cumsum(parts, axis=0).T))
+
+    source_type = docs.schema[source_col].dataType.simpleString()
+    ends = planned.groupBy("group").applyInPandas(
+        deal, f"source {source_type}, words long, target double, take long, place long, shard_ends array<long>")
+    return stored(ends, "source-shards"), block, rows
 
 
 def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1.5, most: float = 2.0,
@@ -156,15 +201,10 @@ def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1
     its own. The result depends only on the rows. Repeated rows are separate documents; rows with
     no words get no draws.
     """
-    spark = docs.sparkSession
-    totals = docs.groupBy(source_col).agg(F.sum(size_col).alias("words"), F.count(F.lit(1)).alias("rows"))
-    found = totals.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group the small ones first")
-    plan = plan_mix([(r[0], int(r[1] or 0)) for r in found], weigh, share, most, shards, block, seed)
+    sources, block, count = plan_sources(docs, weigh, share, most, source_col, size_col, shards, block, seed)
     # A document's place in its source: sums over buckets, then inside the bucket, so that
     # neither step needs a whole source in one task.
-    buckets = math.isqrt(sum(r[2] for r in found)) + 1
+    buckets = math.isqrt(count) + 1
     rows = docs.withColumn("__bucket", F.pmod(F.xxhash64(*key_cols, size_col), F.lit(buckets)))
     sums = rows.groupBy(source_col, "__bucket").agg(F.sum(size_col).alias("__sum"))
     earlier = Window.partitionBy(source_col).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -174,22 +214,19 @@ def mix_sources(docs: DataFrame, weigh: Callable[[int], float], share: float = 1
               .rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("__within", F.coalesce(F.sum(size_col).over(within), F.lit(0)))
     placed = rows.join(sums, rows[source_col].eqNullSafe(sums["__source"]) & (rows["__bucket"] == sums["__at"]))
-    plan_ref = spark.sparkContext.broadcast((plan, {s: i for i, s in enumerate(plan.sources)}))
-
-    @F.arrow_udf("struct<source_size:long,target:double,draws:" + DRAWS + ">")
-    def draw(source: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
-        plan, index = plan_ref.value
-        src = np.array([index[s] for s in source.to_pylist()], dtype=np.int64)
-        size = size.to_numpy(zero_copy_only=False)
-        doc, parts = plan.draw(src, start.to_numpy(zero_copy_only=False), size)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(src)))]).astype(np.int32)
-        fields = pa.StructArray.from_arrays([pa.array(v) for v in parts.values()], list(parts))
-        return pa.StructArray.from_arrays(
-            [pa.array(plan.words[src]), pa.array(plan.target[src]), pa.ListArray.from_arrays(pa.array(ends), fields)],
-            ["source_size", "target", "draws"])
-
-    mixed = placed.withColumn("__mix", draw(source_col, F.col("__before") + F.col("__within"), F.col(size_col)))
-    return mixed.select(*docs.columns, "__mix.source_size", "__mix.target", "__mix.draws")
+    own = sources.select(F.struct("*").alias("__own"))
+    placed = placed.join(own, placed[source_col].eqNullSafe(own["__own.source"]))
+
+    @F.arrow_udf(DRAWS)
+    def draw(start: pa.Array, size: pa.Array, place: pa.Array, words: pa.Array, take: pa.Array, ends: pa.Array) -> pa.Array:
+        numbers = [a.to_numpy(zero_copy_only=False) for a in (start, size, place, words, take)]
+        doc, parts = draw_parts(*numbers, ends.flatten().to_numpy().reshape(-1, shards), block, seed)
+        upto = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=len(size)))]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(upto), pa.StructArray.from_arrays([pa.array(v) for v in parts.values()], list(parts)))
+
+    draws = draw(F.col("__before") + F.col("__within"), F.col(size_col),
+                 *[F.col(f"__own.{name}") for name in ("place", "words", "take", "shard_ends")])
+    return placed.select(*docs.columns, F.col("__own.words").alias("source_size"), "__own.target", draws.alias("draws"))
 
 
 def word_range(text: bytes, first: int, words: int) -> bytes:

@@ -15,10 +15,20 @@ def weigh(place: int) -> float:
     return (3.0, 1.0, 2.0)[place % 3]
 
 
-def test_shares_stop_at_their_limit():
-    assert mixing.share_out([10, 100, 100], [3, 1, 2], 315, 2.0) == pytest.approx([20, 295 / 3, 590 / 3])
-    assert mixing.share_out([0, 10], [3, 1], 15, 2.0) == [0, 15]
-    assert mixing.share_out([], [], 0, 2.0) == []
+@pytest.mark.parametrize("words, weights, total, want", [
+    ([10, 100, 100], [3, 1, 2], 315, [20, 295 / 3, 590 / 3]), ([0, 10], [3, 1], 15, [0, 15]), ([4, 4], [1, 9], 16, [8, 8]), ([], [], 0, [])])
+def test_shares_stop_at_their_limit(spark, words, weights, total, want):
+    sources = spark.createDataFrame(list(zip(words, map(float, weights))), "words long, weight double")
+    level = mixing.fill_level(sources, total, 2.0)
+    assert [min(2.0 * n, level * w) for n, w in zip(words, weights)] == pytest.approx(want)
+
+
+def test_many_sources_are_mixed_whole(spark):
+    docs = spark.range(200_000).selectExpr("id as doc_id", "concat('s', id) as source", "1 + id % 50 as size")
+    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda total, part: total + part["words"])
+    off, over, rows = mixing.mix_sources(docs, weigh, shards=8).select(
+        F.max(F.abs(taken - F.col("target"))), F.max(taken - 2 * F.col("size")), F.count(F.lit(1))).first()
+    assert off <= 1 and over <= 0 and rows == 200_000
 
 
 def test_permutations_are_whole():
