@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.jobs.common import as_date, latest_run_date
-from lectern.plans import catalogue, history, lineage, operations
+from lectern.plans import catalogue, forecast, history, lineage, operations
 from lectern.sources.tables import load_runs, snapshots
 
 
@@ -92,3 +92,11 @@ def series_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_shelf_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.top_shelf_forecast(snapshots(spark, data_dir))
+
+
+def most_read_forecast(spark: SparkSession, data_dir: str, cutoff=None, horizon: int = 7) -> DataFrame:
+    """Which books each genre's list will show in the ``horizon`` days after ``cutoff`` (by default
+    as many days before the latest run date)."""
+    rows = snapshots(spark, data_dir)
+    day = as_date(cutoff) or latest_run_date(rows) - dt.timedelta(days=horizon)
+    return forecast.most_read_forecast(rows, day, horizon)

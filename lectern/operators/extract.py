@@ -32,6 +32,7 @@ FAILED_NUMBER = "-1"
 BOOK_FIELDS = ["Title", "Author", "NumberOfPages", "PublishDate", "RatingCount", "AverageRating",
                "ReviewCount", "ISBN"]
 BOOK_FIELDS_TYPE = T.StructType([T.StructField(c, T.StringType()) for c in BOOK_FIELDS])
+BOOK_TEXTS_TYPE = T.StructType([T.StructField(c, T.StringType()) for c in ("Title", "Author", "Description")])
 JSON_LD_TYPE = "application/ld+json"
 PUBLISHED_MARKER = "First published"
 
@@ -158,6 +159,15 @@ def book_page_record(html: str | None) -> dict[str, str | None]:
     return {k: record[k] for k in BOOK_FIELDS}
 
 
+def book_page_texts(html: str | None) -> dict[str, str | None]:
+    """Title, author and description of a book page; markup separates words."""
+    root = parse_html(html)
+    record = extract_book_fields(parse_json_ld(extract_json_ld(root)))
+    about = root.find("div", class_token="DetailsLayoutRightParagraph")
+    return {"Title": record["Title"], "Author": record["Author"],
+            "Description": _plain(about.text(" ")) if about is not None else None}
+
+
 def author_names(html: str | None) -> list[str | None] | None:
     """The name of every author of a book page, None for an entry without one; None for a page
     whose JSON-LD document lists no authors."""
@@ -189,6 +199,11 @@ def book_fields(html: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([book_page_record(h) for h in html], columns=BOOK_FIELDS)
 
 
+@pandas_udf(BOOK_TEXTS_TYPE)
+def book_texts(html: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([book_page_texts(h) for h in html], columns=BOOK_TEXTS_TYPE.names)
+
+
 @pandas_udf(T.ArrayType(T.StringType()))
 def page_authors(html: pd.Series) -> pd.Series:
     return html.map(author_names)

@@ -59,7 +59,7 @@ class Element:
     def find(self, tag: str, class_token: str | None = None, class_exact: str | None = None):
         return next(self.find_all(tag, class_token, class_exact), None)
 
-    def text(self) -> str:
+    def text(self, separator: str = "") -> str:
         parts: list[str] = []
         stack: list[Element | str] = [self]
         while stack:
@@ -68,7 +68,7 @@ class Element:
                 parts.append(node)
             else:
                 stack.extend(reversed(node.children))
-        return "".join(parts)
+        return separator.join(parts)
 
     def own_text(self) -> str | None:
         """The text of a single-text element (e.g. a script body); None when empty."""

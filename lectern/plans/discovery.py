@@ -3,9 +3,7 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.functions import normalise_text, surrogate_key
@@ -13,6 +11,8 @@ from lectern.functions.text import SENTINEL
 from lectern.operators.components import connected_components
 from lectern.operators.sketches import approx_distinct_with_exact_tail, approx_quantiles
 from lectern.operators.similarity import signatures, top_k_by_signature
+from lectern.operators.sketched_sets import likeness, neighbours, sketches
+from lectern.session import materialise
 
 
 def approx_distinct_books_per_genre(snapshots: DataFrame) -> DataFrame:
@@ -97,36 +97,46 @@ def read_next_by_genre_overlap(snapshots: DataFrame, k: int = 5) -> DataFrame:
     return top.select("URL", "rank", F.col("other").alias("other_url"), "similarity")
 
 
-def rating_quality(gold: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """(URL, quality): a book's rating shrunk toward the catalogue mean by its rating count,
-    weighted by how many days it was listed.
+def shrunk_ratings(gold: DataFrame) -> DataFrame:
+    """(URL, quality): a book's rating, drawn toward the catalogue's mean the fewer ratings it has.
 
-    The Bayesian average ``(v*R + m*C) / (v + m)`` uses the catalogue mean
-    rating ``C`` and, as the prior weight ``m``, the median rating count;
-    both are learned from gold. Listing days reward books that the lists keep
-    showing.
+    The Bayesian average ``(v*R + m*C) / (v + m)`` takes the mean rating ``C`` and, as the
+    weight ``m``, the median rating count from gold.
     """
-    rated = gold.where(F.col("averagerating").isNotNull() & F.col("ratingcount").isNotNull())
-    prior = rated.agg(F.avg(F.col("averagerating").cast("double")).alias("c"),
-                      F.percentile_approx("ratingcount", 0.5).alias("m")).first()
-    c = prior["c"] if prior["c"] is not None else 0.0
-    m = float(prior["m"] or 1)
+    rated = gold.where("averagerating is not null and ratingcount is not null and bookurl is not null")
     per_url = rated.groupBy(F.col("bookurl").alias("URL")).agg(
-        F.max(F.col("averagerating").cast("double")).alias("r"), F.max("ratingcount").alias("v"))
-    days = snapshots.groupBy("URL").agg(F.count_distinct("run_date").alias("days"))
-    shrunk = (F.col("v") * F.col("r") + F.lit(m * c)) / (F.col("v") + F.lit(m))
-    joined = days.join(per_url, "URL", "left")
-    return joined.select("URL", (F.coalesce(shrunk, F.lit(c)) * F.log1p("days") / math.log(2)).alias("quality"))
+        F.max_by(F.col("averagerating").cast("double"), "ratingcount").alias("r"), F.max("ratingcount").alias("v"))
+    mean, median = rated.agg(F.avg(F.col("averagerating").cast("double")), F.percentile_approx("ratingcount", 0.5)).first()
+    weight = float(median or 1)
+    return per_url.select("URL", ((F.col("v") * F.col("r") + weight * (mean or 0.0)) / (F.col("v") + weight)).alias("quality"))
 
 
 def read_next_recommender(snapshots: DataFrame, gold: DataFrame, k: int = 5) -> DataFrame:
-    """Per URL, ``k`` books to read next: the most alike by listing genres, best first.
-
-    Candidates are books whose listing genres overlap the reader's book,
-    ranked by the Jaccard similarity of the two genre sets, then by the
-    candidate's learned quality (``rating_quality``), then by URL. Exact
-    top-k per book.
+    """Per URL, the ``k`` books to read next: those that the same lists show on the same days,
+    the better rated first among equally close ones.
+
+    ``together`` estimates how many of the (genre, day) lists that show either book show both.
+    The score is ``together`` times the rating drawn toward the mean (``shrunk_ratings``); a book
+    without ratings counts with the lowest one. Candidates are a book's neighbours among the
+    sketches of its lists and the best-rated books of the genre that lists it most, so a book
+    with few list-mates still gets suggestions, ranked after them. Ties go to the smaller URL.
     """
-    sigs = signatures(snapshots.where(F.col("Genre").isNotNull()), "URL", "Genre")
-    top = top_k_by_signature(sigs, "URL", k, quality=rating_quality(gold, snapshots))
-    return top.select("URL", "rank", F.col("other").alias("recommended_url"), "similarity", "quality")
+    listed = snapshots.where("URL is not null and Genre is not null")
+    sketched = materialise(sketches(listed, "URL", "Genre", "run_date"))
+    rated = materialise(sketched.join(shrunk_ratings(gold), "URL", "left"))
+    lowest = rated.agg(F.coalesce(F.min("quality"), F.lit(0.0))).first()[0]
+    rated = rated.fillna(lowest, ["quality"])
+
+    per_genre = listed.groupBy("URL", "Genre").agg(F.count_distinct("run_date").alias("days"))
+    main = per_genre.groupBy("URL").agg(F.min_by("Genre", F.struct(F.negative("days"), "Genre")).alias("Genre"))
+    best_first = Window.partitionBy("Genre").orderBy(F.col("quality").desc(), "URL")
+    heads = (main.join(rated.select("URL", "quality"), "URL").withColumn("place", F.row_number().over(best_first))
+             .where(F.col("place") <= k + 1).select("Genre", F.col("URL").alias("other")))
+    candidates = neighbours(sketched, "URL").unionByName(main.join(heads, "Genre").select("URL", "other")).distinct()
+
+    others = rated.select(F.col("URL").alias("other"), F.col("sketch").alias("other_sketch"), "quality")
+    scored = (candidates.where("URL <> other").join(sketched, "URL").join(others, "other")
+              .select("URL", F.col("other").alias("recommended_url"), likeness("sketch", "other_sketch").alias("together"), "quality"))
+    order = Window.partitionBy("URL").orderBy((F.col("together") * F.col("quality")).desc(), F.col("quality").desc(), "recommended_url")
+    return (scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
+            .select("URL", "rank", "recommended_url", "together", "quality"))

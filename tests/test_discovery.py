@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
 import pytest
 
 from lectern.jobs import discovery
+from lectern.plans import discovery as plans
 from tests.conftest import duck
 
 
@@ -159,19 +161,35 @@ def test_genre_overlap_matches_all_pairs(spark, small_dir, odd_dir, which):
     assert all(math.isclose(g[3], w[3]) for g, w in zip(got, want))
 
 
-def test_recommender_matches_all_pairs(spark, small_dir):
-    from lectern.plans.discovery import rating_quality
+def test_sketches_estimate_shared_lists(spark, small_dir):
     from lectern.sources.tables import gold_books, snapshots
-    quality = {r["URL"]: r["quality"] for r in
-               rating_quality(gold_books(spark, small_dir), snapshots(spark, small_dir)).collect()}
-    sets = defaultdict(set)
-    for url, genre in duck(small_dir).execute("SELECT URL, Genre FROM book_snapshots").fetchall():
-        sets[url].add(genre)
-    want = _jaccard_top(sets, 5, quality)
-    got = sorted(tuple(r)[:4] for r in discovery.read_next_recommender(spark, small_dir).collect())
-    assert len(got) == len(want)
-    for g, w in zip(got, want):
-        assert g[:3] == w[:3] and math.isclose(g[3], w[3], rel_tol=1e-9)
+    lists = defaultdict(set)
+    for url, genre, day in duck(small_dir).execute("SELECT URL, Genre, run_date FROM book_snapshots").fetchall():
+        lists[url].add((genre, day))
+    got = plans.read_next_recommender(snapshots(spark, small_dir), gold_books(spark, small_dir)).collect()
+    off = [abs(r["together"] - len(lists[r["URL"]] & lists[r["recommended_url"]]) / len(lists[r["URL"]] | lists[r["recommended_url"]]))
+           for r in got]
+    assert sum(off) / len(off) < 0.09 and max(off) < 0.45
+    assert len({(r["URL"], r["recommended_url"]) for r in got}) == len(got)
+    assert all(r["URL"] != r["recommended_url"] for r in got)
+
+
+def test_list_mates_come_before_books_of_the_same_genre(spark):
+    # Made-up listings: each trio shares its days, all books share the genre.
+    day = dt.date(2025, 1, 1)
+    rows = [(f"u{i:03d}", "fantasy", day + dt.timedelta(days=(i // 3) * 10 + d)) for i in range(90) for d in range(10)]
+    rows += [("new", "poetry", day), ("none", None, day)]
+    listings = spark.createDataFrame(rows, "URL string, Genre string, run_date date")
+    gold = spark.createDataFrame([(f"u{i:03d}", 3.0 + (i % 20) / 10, 100 * i) for i in range(80)] + [(None, None, None)],
+                                 "bookurl string, averagerating double, ratingcount long")
+    found = defaultdict(list)
+    for r in sorted(plans.read_next_recommender(listings, gold, k=4).collect()):
+        found[r["URL"]].append(r["recommended_url"])
+    for i in range(90):
+        mates = {f"u{j:03d}" for j in range(i // 3 * 3, i // 3 * 3 + 3)} - {f"u{i:03d}"}
+        assert len(found[f"u{i:03d}"]) == 4 and set(found[f"u{i:03d}"][:2]) == mates
+    assert "new" not in found and "none" not in found
+    assert plans.read_next_recommender(listings.limit(0), gold.limit(0)).count() == 0
 
 
 def test_overlap_with_a_hot_genre_is_exact(spark):
