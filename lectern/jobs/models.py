@@ -128,8 +128,13 @@ def fact_key_orphans(spark: SparkSession, data_dir: str, run_ts=None) -> DataFra
 
 
 def top_shelf_changes(spark: SparkSession, data_dir: str, run_date=None) -> DataFrame:
-    """Books whose top-shelf state differs before and after a run date is upserted into gold."""
+    """Books whose top-shelf state differs before and after a run date is upserted into gold.
+
+    A key twice in the day's silver fails the job, as it fails the upsert.
+    """
     silver, day = _silver_of_day(spark, data_dir, run_date)
+    silver = materialise(silver)
+    require_unique(silver, ["book_id"], "gold upsert source")
     stamp = run_stamp(day)
     before = gold_books(spark, data_dir)
     if not load_passes(stamp, mark_value(before, "insertdatetime")):
