@@ -6,11 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lectern.functions.casts import is_integer_text, safe_cast_integer
 from lectern.functions.text import normalise_text
+from lectern.jobs.models import top_shelf_changes
 from lectern.operators.extract import book_page_record
+from lectern.operators.relational import DuplicateKeyError
 from lectern.plans.discovery import approx_top_authors
 from lectern.plans.history import sentinel_rate_by_day
 from lectern.plans.operations import resume_after_stop
@@ -78,3 +81,11 @@ def test_top_authors_at_any_support(spark):
     rows = spark.range(1000).select(F.lit("t").alias("Title"), F.when(F.col("id") < 60, "often").when(
         F.col("id") < 105, "less").otherwise(F.concat(F.lit("a"), "id")).alias("Author"))
     assert {(r["Author"], r["approx_rows"], r["share"]) for r in approx_top_authors(rows, support=0.05).collect()} == {("often", 60.0, 0.06)}
+
+
+def test_top_shelf_changes_refuse_a_repeated_key(spark, tmp_path):
+    rows = listing(spark, "a-b", Author="c").unionByName(listing(spark, "a", Author="b-c"))
+    rows.write.parquet(str(tmp_path / "book_snapshots.parquet"))
+    spark.createDataFrame([], GOLD).write.parquet(str(tmp_path / "gold_books.parquet"))
+    with pytest.raises(DuplicateKeyError):
+        top_shelf_changes(spark, str(tmp_path))
