@@ -1,23 +1,25 @@
-"""Exact top-k neighbours by set similarity, without forming pairs of items.
-
-Every item has a set of attributes (a book's genres). Similarity depends only
-on the two sets, so items are grouped by their set (the signature). Within a
-signature all items are interchangeable candidates, so only the first
-``k + 1`` of each signature by tie-break order can ever reach anyone's top
-``k`` (one extra for the item itself). Similarities are computed between
-signatures that share an attribute; each signature's best ``k + 1``
-candidates are ranked once; each item then takes them, minus itself.
-This is exact, and the work grows with items times ``k``, not with the square
-of a large signature.
+"""Exact top-k neighbours by set similarity, without forming pairs of items or of sets.
+
+Every item has a set of attributes (a book's genres), its signature. Two sets that share exactly
+the attributes ``U`` are the more alike the smaller they are. So for each ``U`` only the first
+``k + 1`` items whose sets hold it, smallest sets first, can be among the ``k`` best of any item
+that shares just ``U`` with them (one extra for the item itself). These short lists are made once;
+a signature then looks up the lists of its own subsets. The work grows with the items, not with
+the pairs of signatures.
+
+A set of ``n`` attributes has ``2**n - 1`` subsets, so sets of more than ``WIDEST`` attributes are
+compared with the others directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lectern.session import materialise
 
+# Sets of up to this many attributes (1,023 subsets) are matched by their subsets.
+WIDEST = 10
 # Salt buckets spreading one attribute's signatures over several join tasks.
 DEFAULT_SALT_BUCKETS = 16
 
@@ -31,26 +33,28 @@ def signatures(members: DataFrame, item: str, attribute: str) -> DataFrame:
     return members.groupBy(item).agg(F.sort_array(F.collect_set(attribute)).alias("sig"))
 
 
-def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
-    """(sig_a, sig_b, similarity) for distinct signatures sharing an attribute.
+def subsets(sig: str) -> Column:
+    """All subsets of a sorted set but the empty one, each sorted."""
+    return F.expr(f"transform(sequence(1, shiftleft(1, size({sig})) - 1), "
+                  f"m -> filter({sig}, (x, i) -> (shiftright(m, i) & 1) = 1))")
+
 
-    Only ``open_sigs`` (when given) are taken as ``sig_a``. Similarity is
-    Jaccard: shared attributes over the union. Signatures meet through their
+def signature_pairs(left_sigs: DataFrame, right_sigs: DataFrame, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+    """(sig_a, sig_b, similarity) for signatures of the two sides that share an attribute.
+
+    Similarity is Jaccard: shared attributes over the union. Signatures meet through their
     attributes; a popular attribute would send all its signatures to one
     task, so the ``sig_a`` side is salted into ``salt_buckets`` and the
     ``sig_b`` side is copied once per bucket. Each pair is emitted once, by
     its smallest shared attribute, so no deduplication shuffle follows.
     """
-    distinct = sigs.select("sig").distinct()
-    by_attr = distinct.select("sig", F.explode("sig").alias("attr"))
-    left_sigs = distinct if open_sigs is None else open_sigs.select("sig")
     left = left_sigs.select("sig", F.explode("sig").alias("attr"),
                             F.pmod(F.xxhash64("sig"), F.lit(salt_buckets)).alias("salt"))
-    right = by_attr.select("sig", "attr", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
+    right = (right_sigs.select("sig", F.explode("sig").alias("attr"))
+             .select("sig", "attr", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt")))
     # The join multiplies rows, so its width is fixed at the shuffle setting rather
     # than left to size-based coalescing of its (much smaller) inputs.
-    width = int(sigs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    width = int(left_sigs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = left.repartition(width, "attr", "salt")
     met = (left.alias("a").join(right.alias("b"), ["attr", "salt"])
            .select("attr", F.col("a.sig").alias("sig_a"), F.col("b.sig").alias("sig_b")))
@@ -60,15 +64,15 @@ def signature_pairs(sigs: DataFrame, open_sigs: DataFrame | None = None,
     return pairs.withColumn("similarity", (F.size(shared) / union).cast("double"))
 
 
-def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame | None = None) -> DataFrame:
+def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame | None = None,
+                       widest: int = WIDEST) -> DataFrame:
     """(item, rank, other, similarity, quality) — each item's ``k`` best others.
 
     Others are ranked by similarity descending, then by ``quality`` (item,
     quality; higher first, 0 when missing) when given, then by ``other``
     ascending. A signature with at least ``k + 1`` members fills every
     member's list from its own members (similarity 1 beats any other
-    signature), so it needs no signature pairs at all; only the smaller
-    signatures look at their neighbours.
+    signature), so it looks up its own set only, no smaller subset.
     """
     sigs = materialise(sigs)
     cands = sigs.select("sig", F.col(item).alias("other"))
@@ -78,19 +82,29 @@ def top_k_by_signature(sigs: DataFrame, item: str, k: int, quality: DataFrame |
     else:
         cands = cands.withColumn("quality", F.lit(0.0))
     per_sig = Window.partitionBy("sig").orderBy(F.col("quality").desc(), F.col("other").asc())
-    heads = cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1).drop("r")
+    heads = materialise(cands.withColumn("r", F.row_number().over(per_sig)).where(F.col("r") <= k + 1).drop("r"))
     sizes = sigs.groupBy("sig").agg(F.count(F.lit(1)).alias("members"))
-    full = sizes.where(F.col("members") > k).select("sig")
-    open_sigs = sizes.where(F.col("members") <= k).select("sig")
-    own = heads.join(full, "sig").select(F.col("sig").alias("sig_a"), "other",
-                                         F.lit(1.0).alias("similarity"), "quality")
-    pairs = signature_pairs(sigs, open_sigs)
-    scored = pairs.join(heads.withColumnRenamed("sig", "sig_b"), "sig_b")
+    narrow, wide = F.size("sig") <= widest, F.size("sig") > widest
+
+    per_subset = Window.partitionBy("shared").orderBy(F.col("width").asc(), F.col("quality").desc(), F.col("other").asc())
+    lists = (heads.where(narrow).select(F.explode(subsets("sig")).alias("shared"), F.size("sig").alias("width"), "other", "quality")
+             .withColumn("r", F.row_number().over(per_subset)).where(F.col("r") <= k + 1).drop("r"))
+    looked_up = sizes.where(narrow).select(
+        F.col("sig").alias("sig_a"), F.explode(F.when(F.col("members") > k, F.array("sig")).otherwise(subsets("sig"))).alias("shared"))
+    # An item found by several subsets counts with the largest: all that the two sets share.
+    union = F.size("sig_a") + F.col("width") - F.size("shared")
+    scored = (looked_up.join(lists, "shared")
+              .select("sig_a", "other", (F.size("shared") / union).cast("double").alias("similarity"), "quality")
+              .groupBy("sig_a", "other").agg(F.max("similarity").alias("similarity"), F.first("quality").alias("quality")))
+    if not heads.where(wide).isEmpty():
+        open_sigs = sizes.where((F.col("members") <= k) | wide).select("sig")
+        pairs = signature_pairs(open_sigs.where(wide), sizes.select("sig")).unionByName(
+            signature_pairs(open_sigs.where(narrow), sizes.where(wide).select("sig")))
+        scored = scored.unionByName(pairs.join(heads.withColumnRenamed("sig", "sig_b"), "sig_b")
+                                    .select("sig_a", "other", "similarity", "quality"))
     order = [F.col("similarity").desc(), F.col("quality").desc(), F.col("other").asc()]
     per_a = Window.partitionBy("sig_a").orderBy(*order)
-    near = (scored.withColumn("r", F.row_number().over(per_a)).where(F.col("r") <= k + 1)
-            .select("sig_a", "other", "similarity", "quality"))
-    best = own.unionByName(near)
+    best = scored.withColumn("r", F.row_number().over(per_a)).where(F.col("r") <= k + 1).drop("r")
     mine = sigs.select(item, F.col("sig").alias("sig_a"))
     offered = mine.join(best, "sig_a").where(F.col("other") != F.col(item))
     per_item = Window.partitionBy(item).orderBy(*order)

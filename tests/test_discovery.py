@@ -224,6 +224,30 @@ def test_quality_ranked_top_k_with_a_hot_genre_is_exact(spark):
     assert [g[:3] for g in got] == [w[:3] for w in want]
 
 
+@pytest.mark.parametrize("widest", [10, 2])
+def test_overlap_forms_pairs_of_wide_genre_sets_only(spark, monkeypatch, widest):
+    # Made-up listings: 120 books under one to four of seven genres, so that nearly every set is another.
+    from lectern.operators import similarity
+    rows = [(f"u{i:03d}", f"g{(i * (j + 3) + j * j) % 7}") for i in range(120) for j in range(i % 4 + 1)]
+    sets = defaultdict(set)
+    for u, g in rows:
+        sets[u].add(g)
+    form_pairs = similarity.signature_pairs
+
+    def checked_pairs(left_sigs, right_sigs, **options):
+        a, b = (min(len(r["sig"]) for r in side.collect()) for side in (left_sigs, right_sigs))
+        assert max(a, b) > widest
+        return form_pairs(left_sigs, right_sigs, **options)
+
+    monkeypatch.setattr(similarity, "signature_pairs", checked_pairs)
+    sigs = similarity.signatures(spark.createDataFrame(rows, "URL string, Genre string"), "URL", "Genre")
+    got = sorted((r["URL"], r["rank"], r["other"], r["similarity"])
+                 for r in similarity.top_k_by_signature(sigs, "URL", 5, widest=widest).collect())
+    want = _jaccard_top(sets, 5)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(math.isclose(g[3], w[3]) for g, w in zip(got, want))
+
+
 def test_components_settle_fast_on_a_long_chain(spark):
     from lectern.operators.components import connected_components
     # A chain of 300 keys, each sharing one group with the next, plus odd rows:
