@@ -1,8 +1,9 @@
 """Streaming jobs: run each stream over the stored table until it has caught up,
 then return its output table.
 
-The stored table is read as a file stream (``maxFilesPerTrigger`` controls the
-batch split); checkpoints and outputs live in a fresh folder under the
+The stored table is read as a file stream in batches of up to ``BATCH_BYTES`` of files: every
+batch updates the stored result, which costs about the same however few rows it brings, so the
+number of batches must follow the data and not the number of files. Checkpoints and outputs live in a fresh folder under the
 session's checkpoint root unless ``root`` is given, and rerunning with the same
 ``root`` resumes from the checkpoint.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lectern.schemas import CRAWL_PAGES, SNAPSHOT
-from lectern.session import new_workspace
+from lectern.session import limit_batches, limit_scans, new_workspace
 from lectern.sources import lake, storage
 from lectern.sources.tables import gold_books
 from lectern.sources.versioned import VersionedTable
@@ -21,11 +22,17 @@ from lectern.streaming.pages import PageExtractStream
 from lectern.streaming.quality import DAILY_QUALITY, start_daily_quality
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+# Size of the files that make up one batch; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """``<folder>/<name>.parquet`` as a file stream: a folder of parts is streamed
-    file by file; a single file is picked out of its folder by name."""
+    batch by batch; a single file is picked out of its folder by name."""
+    limit_scans(spark)
+    limit_batches(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if storage.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

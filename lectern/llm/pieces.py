@@ -27,7 +27,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from lectern.llm.frames import limit_batches
 from lectern.llm.word_memory import WordMemory
 
 SPACE = "▁"  # stands for a space inside pieces

@@ -16,6 +16,11 @@ from tests.conftest import duck, duck_rows, spark_rows
 SQL_DIR = Path(__file__).resolve().parents[1] / "lectern" / "jobs"
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def split_table(spark, df, name: str, parts: int, seed: int = 7) -> str:
     """Write ``df`` as ``parts`` shuffled part files of ``<tmp>/<name>.parquet``; return ``<tmp>``."""
     folder = tempfile.mkdtemp(prefix="lectern-stream-in-")
@@ -103,3 +108,14 @@ def test_page_stream_completes_days_as_later_days_arrive(spark, small_dir):
     folder = split_table(spark, pages.orderBy("run_date"), "crawl_pages", 6, seed=11)
     got = spark_rows(streams.streaming_page_extract(spark, folder, root=fresh_root(), complete_after_days=1))
     assert got == spark_rows(extract_books(pages).drop("fetched_at"))
+
+
+@pytest.mark.parametrize("batch_bytes, batches", [(1, 4), (1 << 30, 1)])
+@pytest.mark.parametrize("job", ["streaming_daily_quality", "streaming_snapshot_upsert", "streaming_page_extract"])
+def test_batches_follow_the_data_and_not_the_files(spark, small_dir, monkeypatch, job, batch_bytes, batches):
+    monkeypatch.setattr(streams, "BATCH_BYTES", batch_bytes)
+    name, table = ("crawl_pages", crawl_pages) if job == "streaming_page_extract" else ("book_snapshots", snapshots)
+    folder, root = split_table(spark, table(spark, small_dir), name, 4), fresh_root()
+    Path(folder, "gold_books.parquet").symlink_to(Path(small_dir, "gold_books.parquet"))
+    getattr(streams, job)(spark, folder, root=root)
+    assert len([f for f in Path(root, "checkpoint", "commits").iterdir() if f.name.isdigit()]) == batches
