@@ -17,9 +17,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lectern.functions import surrogate_key
-from lectern.functions.text import SENTINEL
 from lectern.operators.relational import DuplicateKeyError, survivor_struct
-from lectern.plans.models import LISTING_ORDER, silver_columns
+from lectern.plans.models import LISTING_ORDER, latest_listings, silver_columns
 from lectern.plans.stamps import run_stamp_col
 from lectern.schemas import GOLD
 from lectern.sources.versioned import VersionedTable
@@ -47,12 +46,11 @@ def _state_schema(candidate_type: T.DataType) -> T.StructType:
 
 
 def batch_candidates(rows: DataFrame) -> DataFrame:
-    """Per (book, run date) in a batch, the smallest listing by the silver survivor order."""
-    valid = rows.where(F.col("Title") != SENTINEL)
-    packed = survivor_struct(LISTING_ORDER, RAW_FIELDS)
-    return (valid.groupBy("run_date", "Title", "Author").agg(F.min(packed).alias("survivor"))
-            .select(surrogate_key("Title", "Author").alias("book_id"), F.col("run_date").alias("seen_run_date"),
-                    F.col("Title").alias("raw_title"), F.col("Author").alias("raw_author"), "survivor"))
+    """Per raw (Title, Author) in a batch, the survivor of its latest run date by the silver order."""
+    return latest_listings(rows).select(
+        surrogate_key("Title", "Author").alias("book_id"), F.col("run_date").alias("seen_run_date"),
+        F.col("Title").alias("raw_title"), F.col("Author").alias("raw_author"),
+        survivor_struct(LISTING_ORDER, RAW_FIELDS).alias("survivor"))
 
 
 def merge_candidates(state: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -3,14 +3,17 @@ and a restart from the checkpoint continues without counting anything twice."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lectern.jobs import crawl, streams
 from lectern.operators.extract import extract_books
 from lectern.sources.tables import crawl_pages, snapshots
+from lectern.streaming.gold import batch_candidates
 from tests.conftest import duck, duck_rows, spark_rows
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "lectern" / "jobs"
@@ -119,3 +122,14 @@ def test_batches_follow_the_data_and_not_the_files(spark, small_dir, monkeypatch
     Path(folder, "gold_books.parquet").symlink_to(Path(small_dir, "gold_books.parquet"))
     getattr(streams, job)(spark, folder, root=root)
     assert len([f for f in Path(root, "checkpoint", "commits").iterdir() if f.name.isdigit()]) == batches
+
+
+def test_a_batch_keeps_only_the_latest_day_of_a_book(spark):
+    # Made-up listings of one book on 30 days, twice a day.
+    days = [dt.date(2025, 1, d) for d in range(1, 31)]
+    rows = spark.createDataFrame([("u", day, "T", "A", genre) for day in days for genre in ("b", "a")],
+                                 "URL string, run_date date, Title string, Author string, Genre string")
+    padded = rows.select("*", F.lit(None).cast("timestamp_ntz").alias("fetched_at"), *[
+        F.lit("1").alias(c) for c in ("NumberOfPages", "PublishDate", "RatingCount", "AverageRating", "ReviewCount", "ISBN")])
+    kept = batch_candidates(padded).collect()
+    assert [(r["seen_run_date"], r["survivor"]["row"]["Genre"]) for r in kept] == [(days[-1], "a")]
