@@ -26,6 +26,7 @@ from lectern.operators.extract import (
     assemble_records, parse_book_pages, parse_index_pages, parse_listing_pages,
 )
 from lectern.schemas import CRAWL_PAGES
+from lectern.session import materialise
 from lectern.sources import lake, storage
 
 PIECES = ("index", "listings", "books")
@@ -94,29 +95,25 @@ class PageExtractStream:
         return latest
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._store(batch, batch_id)
-            touched = batch.select("run_date").distinct()
-            if self.complete_after_days is None:
-                self._write_days(touched, hold_unresolved=True)
-                return
-            lag = dt.timedelta(days=self.complete_after_days)
-            now, before = self._latest_day(), self._latest_day(before_batch=batch_id)
-            if now is None:
-                return
-            cutoff = now - lag
-            self._write_days(touched.where(F.col("run_date") > F.lit(cutoff)), hold_unresolved=True)
-            newly = F.col("run_date") <= F.lit(cutoff)
-            if before is not None:
-                newly = newly & (F.col("run_date") > F.lit(before - lag))
-            complete = touched.where(F.col("run_date") <= F.lit(cutoff))
-            index = self._pieces()[0]
-            if index is not None:
-                complete = complete.unionByName(index.select("run_date").distinct().where(newly)).distinct()
-            self._write_days(complete, hold_unresolved=False)
-        finally:
-            batch.unpersist()
+        self._store(batch, batch_id)
+        touched = materialise(batch.select("run_date").distinct())
+        if self.complete_after_days is None:
+            self._write_days(touched, hold_unresolved=True)
+            return
+        lag = dt.timedelta(days=self.complete_after_days)
+        now, before = self._latest_day(), self._latest_day(before_batch=batch_id)
+        if now is None:
+            return
+        cutoff = now - lag
+        self._write_days(touched.where(F.col("run_date") > F.lit(cutoff)), hold_unresolved=True)
+        newly = F.col("run_date") <= F.lit(cutoff)
+        if before is not None:
+            newly = newly & (F.col("run_date") > F.lit(before - lag))
+        complete = touched.where(F.col("run_date") <= F.lit(cutoff))
+        index = self._pieces()[0]
+        if index is not None:
+            complete = complete.unionByName(index.select("run_date").distinct().where(newly)).distinct()
+        self._write_days(complete, hold_unresolved=False)
 
     def finalize(self) -> None:
         """Write every run date in full; links without a page get sentinel records."""
