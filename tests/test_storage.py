@@ -229,3 +229,36 @@ def test_changed_rows_keep_dimensions_and_fact_as_a_rebuild_would(spark):
     # A run older than gold's newest load changes no book.
     transform_day(wh, listing(spark, "One", Genre="late"), stamps[0])
     assert {r["genre"] for r in wh.gold.read().collect()} == {"1", "new"}
+
+
+def test_replay_keeps_one_row_per_book_and_finds_hidden_repeats(spark, monkeypatch):
+    # Made-up listings: one book on 20 days; "a-b" by "c" and "a" by "b-c" share a key on the first day only.
+    from lectern.operators.relational import DuplicateKeyError
+    from lectern.plans import pipeline
+    from lectern.schemas import SNAPSHOT
+    days = [dt.date(2025, 1, d) for d in range(1, 21)]
+
+    def listings(*books):
+        rows = [{"URL": "u", "run_date": day, "Title": title, "Author": author, "Genre": "g"} for day, title, author in books]
+        return spark.createDataFrame([tuple(r.get(f) for f in SNAPSHOT.fieldNames()) for r in rows],
+                                     "struct<" + ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in SNAPSHOT.fields) + ">")
+
+    stored = []
+    monkeypatch.setattr(pipeline, "materialise", lambda df: stored.append(df.count()) or df)
+    daily = [(day, "T", "A") for day in days]
+    latest, seen = pipeline.latest_rows(listings(*daily))
+    assert [r["insertdatetime"].date() for r in latest.collect()] == [days[-1]] and sorted(seen) == days
+    assert stored == [1]
+    repeated = [(days[0], "a-b", "c"), (days[0], "a", "b-c"), (days[5], "a", "b-c")]
+    with pytest.raises(DuplicateKeyError, match="2025-01-01"):
+        pipeline.latest_rows(listings(*daily, *repeated))
+    assert pipeline.latest_rows(listings(*daily, *repeated[1:]))[0].count() == 2
+
+
+def test_tables_limit_what_one_task_holds(spark, small_dir):
+    from lectern.sources.tables import crawl_pages, snapshots
+    limits = {"spark.sql.files.maxPartitionBytes": ("128MB", 16 << 20), "spark.sql.execution.arrow.maxRecordsPerBatch": ("10000", 1000)}
+    for name, (default, _) in limits.items():
+        spark.conf.set(name, default)
+    snapshots(spark, small_dir), crawl_pages(spark, small_dir)
+    assert all(int(spark.conf.get(name).rstrip("b")) <= most for name, (_, most) in limits.items())
