@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from lectern.llm.word_memory import WordMemory
+from lectern.session import limit_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 MOST_BORDERS = 100_000  # remembered pairs of pieces

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lectern.llm.frames import with_range_bucket
+from lectern.session import limit_batches
 from lectern.llm.wavelet import WaveletMatrix
 from lectern.llm.word_memory import WordMemory
 
