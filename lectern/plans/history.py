@@ -77,28 +77,36 @@ def previous_run_dates(snapshots: DataFrame) -> DataFrame:
     return days.withColumn("prev_run_date", F.lag("run_date").over(Window.orderBy("run_date")))
 
 
+# Run dates in one 64-bit mask of ``listing_churn``: one bit each, and one for the date before them.
+DAYS_PER_MASK = 62
+
+
 def listing_churn(snapshots: DataFrame) -> DataFrame:
     """Per (genre, run date): URLs listed, entered since the previous day and left.
 
-    Each (genre, day, URL) is tagged as present today and, keyed to the next
-    day, as present the day before; two aggregations then count the three
-    cases without joining the days against each other.
+    The run dates are numbered, and the days on which a genre lists a URL are kept as the bits of a
+    mask. Masks combine before the shuffle, so its size follows the listed books and not the days
+    they were listed. Two bits side by side tell whether a book entered, stayed or left.
     """
-    listed = snapshots.select("Genre", "run_date", "URL").distinct()
-    days = previous_run_dates(snapshots)
-    nxt = days.where(F.col("prev_run_date").isNotNull()).select(
-        F.col("prev_run_date").alias("run_date"), F.col("run_date").alias("next_run_date"))
-    today = listed.select("Genre", "run_date", "URL", F.lit(1).alias("now"), F.lit(0).alias("before"))
-    yesterday = listed.join(nxt, "run_date").select(
-        "Genre", F.col("next_run_date").alias("run_date"), "URL", F.lit(0).alias("now"), F.lit(1).alias("before"))
-    per_url = today.unionByName(yesterday).groupBy("Genre", "run_date", "URL").agg(
-        F.max("now").alias("now"), F.max("before").alias("before"))
-    counts = per_url.groupBy("Genre", "run_date").agg(
-        F.sum("now").cast("bigint").alias("listed"),
-        F.sum(F.when((F.col("now") == 1) & (F.col("before") == 0), 1).otherwise(0)).cast("bigint").alias("entered"),
-        F.sum(F.when((F.col("now") == 0) & (F.col("before") == 1), 1).otherwise(0)).cast("bigint").alias("left"))
-    with_prev = counts.join(days.where(F.col("prev_run_date").isNotNull()), "run_date")
-    return with_prev.select("Genre", "run_date", "prev_run_date", "listed", "entered", "left")
+    days = previous_run_dates(snapshots).withColumn("n", F.row_number().over(Window.orderBy("run_date")) - 1)
+    days = days.select("run_date", "prev_run_date", F.floor(F.col("n") / DAYS_PER_MASK).cast("int").alias("block"),
+                       (F.col("n") % DAYS_PER_MASK + 1).alias("bit"))
+    masks = snapshots.select("Genre", "URL", "run_date").join(F.broadcast(days), "run_date").groupBy("Genre", "URL", "block").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))).alias("mask"))
+    # The last date of a block is also the one before the next block's first.
+    last = F.call_function("shiftright", "mask", F.lit(DAYS_PER_MASK)).bitwiseAND(F.lit(1))
+    carried = masks.where(last == 1).select("Genre", "URL", (F.col("block") + 1).alias("block"), F.lit(1).cast("bigint").alias("mask"))
+    masks = masks.unionByName(carried).groupBy("Genre", "URL", "block").agg(F.bit_or("mask").alias("mask"))
+
+    def held(bit: F.Column) -> F.Column:
+        return F.call_function("shiftright", "mask", bit).bitwiseAND(F.lit(1))
+
+    bits = masks.select("Genre", "block", "mask", F.explode(F.sequence(F.lit(1), F.lit(DAYS_PER_MASK))).alias("bit"))
+    moves = bits.select("Genre", "block", "bit", held(F.col("bit")).alias("now"), held(F.col("bit") - 1).alias("before"))
+    counts = moves.where("now + before > 0").groupBy("Genre", "block", "bit").agg(
+        F.sum("now").alias("listed"), F.count_if(F.expr("before = 0")).alias("entered"), F.count_if(F.expr("now = 0")).alias("left"))
+    return counts.join(days.where(F.col("prev_run_date").isNotNull()), ["block", "bit"]).select(
+        "Genre", "run_date", "prev_run_date", "listed", "entered", "left")
 
 
 def multi_genre_books(snapshots: DataFrame) -> DataFrame:

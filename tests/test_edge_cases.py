@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lectern.jobs.models import top_shelf_changes
 from lectern.operators.extract import book_page_record
 from lectern.operators.relational import DuplicateKeyError
 from lectern.plans.discovery import approx_top_authors
-from lectern.plans.history import sentinel_rate_by_day
+from lectern.plans.history import DAYS_PER_MASK, listing_churn, sentinel_rate_by_day
 from lectern.plans.operations import resume_after_stop
 from lectern.plans.pipeline import replay_snapshots
 from lectern.plans.warehouse import Warehouse
@@ -89,3 +90,20 @@ def test_top_shelf_changes_refuse_a_repeated_key(spark, tmp_path):
     spark.createDataFrame([], GOLD).write.parquet(str(tmp_path / "gold_books.parquet"))
     with pytest.raises(DuplicateKeyError):
         top_shelf_changes(spark, str(tmp_path))
+
+
+def test_listing_churn_over_a_long_history(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=n + (n > 70)) for n in range(2 * DAYS_PER_MASK + 3)]  # a gap after 70 days
+    listed = {("art", day, f"u{u}") for n, day in enumerate(days) for u in range(1, 9) if (n + u) // u % 2}
+    listed |= {("war", days[0], "u1"), ("war", days[DAYS_PER_MASK - 1], "u1"), ("war", days[-1], "u1")}
+    days = sorted({day for _, day, _ in listed})
+    expected = set()
+    for before, day in zip(days, days[1:]):
+        for genre in ("art", "war"):
+            now, then = ({u for g, d, u in listed if (g, d) == (genre, at)} for at in (day, before))
+            if now | then:
+                expected.add((genre, day, before, len(now), len(now - then), len(then - now)))
+    churn = listing_churn(spark.createDataFrame(sorted(listed) * 2, "Genre string, run_date date, URL string"))
+    assert sorted(tuple(r) for r in churn.collect()) == sorted(expected)
+    # The days of a book combine before they are shuffled.
+    assert not re.search(r"hashpartitioning\([^)]*run_date[^)]*URL", churn._jdf.queryExecution().toString())
