@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 import json
+import tracemalloc
+import weakref
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +15,7 @@ from lectern.operators.extract import (
     book_page_record, extract_books, extract_book_links, extract_genre_links, genre_index_hrefs,
     listing_box_hrefs,
 )
+from lectern.operators.html_dom import parse_html
 from lectern.schemas import CRAWL_PAGES
 from tests.conftest import duck
 
@@ -152,3 +156,33 @@ def test_whole_crawl_one_record_per_reached_link(spark, small_dir, odd_dir, whic
     for r in records.collect():
         if r["URL"] not in book_urls:
             assert r["Title"] == "None" and r["ISBN"] == "None"
+
+
+def test_long_listings_are_read_without_keeping_them():
+    box = '<div class="leftAlignedImage bookBox"><p><a href="/book/show/{}">x</a></p><a href="/author/1">y</a></div>'
+    page = "".join(box.format(n) for n in range(5000))
+    tracemalloc.start()
+    try:
+        links = listing_box_hrefs(page)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert links == [f"/book/show/{n}" for n in range(5000)]
+    assert peak < 4 * len(page)
+
+
+def test_nested_and_unclosed_boxes_take_their_first_link():
+    box = '<div class="leftAlignedImage bookBox">'
+    assert listing_box_hrefs(f'{box}{box}</div><a>no href</a><a href="/1">x</a></div><a href="/2">y</a>{box}<a href="/3">') == ["/1", "/3"]
+
+
+def test_a_page_is_freed_with_its_root():
+    gc.disable()
+    try:
+        root = parse_html("<div><p>one<b>two</b></p></div>")
+        inner = weakref.ref(root.find("b"))
+        assert inner().parent.tag == "p"
+        del root
+        assert inner() is None
+    finally:
+        gc.enable()
