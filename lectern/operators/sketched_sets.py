@@ -29,13 +29,23 @@ def likeness(a: str | Column, b: str | Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, same: n + same) / HASHES
 
 
-def neighbours(sketched: DataFrame, item: str, reach: int = 4) -> DataFrame:
-    """Distinct (item, other) pairs that stand within ``reach`` places of each other in a tree and
-    agree in its first hash function; each pair in both directions."""
-    trees = F.array(*[F.struct(F.lit(t).alias("tree"), *[F.col("sketch")[t * DEPTH + d].alias(f"d{d}") for d in range(DEPTH)])
-                      for t in range(HASHES // DEPTH)])
-    placed = sketched.select(item, F.explode(trees).alias("at")).select(item, "at.*")
+def neighbours(sketched: DataFrame, item: str, *carried: str, reach: int = 4) -> DataFrame:
+    """(item, other, likeness, and the ``carried`` columns of the other) for items that stand within
+    ``reach`` places of each other in a tree and agree in its first hash function.
+
+    Each pair comes in both directions, and once from every tree that brings it together. Sketches
+    are compared where they stand side by side, so that they aren't sent to every pair.
+    """
+    placed = sketched.select(item, "sketch", *carried, F.explode(F.sequence(F.lit(0), F.lit(HASHES // DEPTH - 1))).alias("tree"))
+    placed = placed.withColumns({f"d{d}": F.get("sketch", F.col("tree") * DEPTH + d) for d in range(DEPTH)})
     order = Window.partitionBy("tree", "d0").orderBy(*[f"d{d}" for d in range(1, DEPTH)], item)
-    following = placed.select(item, F.array(*[F.lead(item, n).over(order) for n in range(1, reach + 1)]).alias("next"))
-    near = following.select(item, F.explode(F.array_compact("next")).alias("other"))
-    return near.unionByName(near.select(F.col("other").alias(item), F.col(item).alias("other"))).distinct()
+    this = F.struct(item, "sketch", *carried)
+    following = placed.select(this.alias("this"), F.array(*[F.lead(this, n).over(order) for n in range(1, reach + 1)]).alias("next"))
+    near = following.select("this", F.explode(F.array_compact("next")).alias("that"))
+    near = near.select("this", "that", likeness("this.sketch", "that.sketch").alias("likeness"))
+
+    def direction(one: str, other: str) -> Column:
+        return F.struct(F.col(f"{one}.{item}").alias(item), F.col(f"{other}.{item}").alias("other"), "likeness",
+                        *[F.col(f"{other}.{c}").alias(c) for c in carried])
+
+    return near.select(F.explode(F.array(direction("this", "that"), direction("that", "this"))).alias("pair")).select("pair.*")

@@ -130,13 +130,15 @@ def read_next_recommender(snapshots: DataFrame, gold: DataFrame, k: int = 5) ->
     per_genre = listed.groupBy("URL", "Genre").agg(F.count_distinct("run_date").alias("days"))
     main = per_genre.groupBy("URL").agg(F.min_by("Genre", F.struct(F.negative("days"), "Genre")).alias("Genre"))
     best_first = Window.partitionBy("Genre").orderBy(F.col("quality").desc(), "URL")
-    heads = (main.join(rated.select("URL", "quality"), "URL").withColumn("place", F.row_number().over(best_first))
-             .where(F.col("place") <= k + 1).select("Genre", F.col("URL").alias("other")))
-    candidates = neighbours(sketched, "URL").unionByName(main.join(heads, "Genre").select("URL", "other")).distinct()
-
-    others = rated.select(F.col("URL").alias("other"), F.col("sketch").alias("other_sketch"), "quality")
-    scored = (candidates.where("URL <> other").join(sketched, "URL").join(others, "other")
-              .select("URL", F.col("other").alias("recommended_url"), likeness("sketch", "other_sketch").alias("together"), "quality"))
+    placed = main.join(rated, "URL")
+    heads = (placed.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k + 1)
+             .select("Genre", F.col("URL").alias("other"), F.col("sketch").alias("other_sketch"), "quality"))
+    best_of_genre = placed.drop("quality").join(heads, "Genre").where("URL <> other").select(
+        "URL", "other", likeness("sketch", "other_sketch").alias("likeness"), "quality")
+
+    scored = neighbours(rated, "URL", "quality").unionByName(best_of_genre).select(
+        "URL", F.col("other").alias("recommended_url"), F.col("likeness").alias("together"), "quality")
+    # A candidate found in several ways has one rank, so that each task can drop all but k before the shuffle.
     order = Window.partitionBy("URL").orderBy((F.col("together") * F.col("quality")).desc(), F.col("quality").desc(), "recommended_url")
-    return (scored.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= k)
-            .select("URL", "rank", "recommended_url", "together", "quality"))
+    ranked = scored.withColumn("rank", F.dense_rank().over(order).cast("bigint")).where(F.col("rank") <= k)
+    return ranked.groupBy("URL", "rank").agg(*[F.first(c).alias(c) for c in ("recommended_url", "together", "quality")])

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from lectern.jobs import discovery
+from lectern.operators.sketched_sets import HASHES, neighbours, sketches
 from lectern.plans import discovery as plans
 from tests.conftest import duck
 
@@ -307,3 +308,15 @@ def test_author_groups_on_made_up_spellings(spark):
         ("Solo", "Solo", "Solo", 1, 1),
         ("jane o'hara", "Jane  O&apos;Hara", "Jane O'Hara", 3, 1),
     ]
+
+
+def test_neighbours_compare_sketches_and_carry_values(spark):
+    members = [(f"b{b}", m, b * 1.5) for b in range(12) for m in range(b // 4 * 10, b // 4 * 10 + 5 + b % 4)]
+    rows = spark.createDataFrame(members, "item string, member int, weight double")
+    sketched = sketches(rows, "item", "member").join(rows.select("item", "weight").distinct(), "item")
+    held = {r["item"]: r["sketch"] for r in sketched.collect()}
+    found = [tuple(r) for r in neighbours(sketched, "item", "weight").collect()]
+    assert {(a, b) for a, b, *_ in found} == {(b, a) for a, b, *_ in found} and ("b0", "b1") in {(a, b) for a, b, *_ in found}
+    for item, other, alike, weight in found:
+        assert item != other and weight == int(other[1:]) * 1.5
+        assert alike == sum(x == y for x, y in zip(held[item], held[other])) / HASHES
