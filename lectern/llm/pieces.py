@@ -10,7 +10,8 @@ there every arc is free, and two pieces connect only if merging by score would l
 side by side. Exactly one path then has a finite weight, and it is the BPE result.
 
 No piece continues past the start of a new word, so the graph falls apart into words.
-Each distinct word is solved once and remembered by the worker.
+Each distinct word is solved once and remembered by the worker; the new words of several
+texts are solved together.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 import math
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,15 +30,30 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
+from lectern.llm.piece_paths import PiecePaths
 from lectern.llm.word_memory import WordMemory
 from lectern.session import limit_batches
 
 SPACE = "▁"  # stands for a space inside pieces
 MOST_BORDERS = 100_000  # remembered pairs of pieces
+TOGETHER = 400_000  # characters of texts whose new words are solved together
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 BPE = 2
 
 
+def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Texts in groups of about ``TOGETHER`` characters, or one text."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
 class PieceTransducer:
     """The compiled model. ``encode`` gives ids as packed 32-bit integers."""
 
@@ -62,6 +80,7 @@ class PieceTransducer:
         self.halves: dict[str, tuple[str, str]] = {}
         if self.bpe:
             self.score = {p: s for p, s in self.score.items() if len(p) == 1 or self._reached(p)}
+        self.paths = PiecePaths(self.score, self.halves, self.ids) if self.bpe else None
         # Every beginning of a piece; None where no piece ends.
         self.arcs = {p[:n]: None for p in self.score for n in range(1, len(p))} | self.score
         # Marks that no piece has after a letter, so that they can be cut off a word.
@@ -186,22 +205,35 @@ class PieceTransducer:
                 out.append(self.unknown)
         return out.tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if self.words is None:
-            self.words = WordMemory(self._solve)
-        self.words.renew()
+    def split(self, text: str) -> list[str]:
+        """The words of a text, spaces included; no piece spans two of them."""
         text = text.replace(SPACE, " ")
         if self.squeeze:
             text = re.sub(" +", " ", text).strip(" ")
         if not text:
-            return b""
+            return []
         if "  " in text or not self.prefix or text[0] == " " or text[-1] == " ":
             words = re.findall(" *[^ ]+| +", " " * self.prefix + text)
-            return b"".join([self.words[w.replace(" ", SPACE)] for w in words])
+            return [w.replace(" ", SPACE) for w in words]
         text = SPACE + text.replace(" ", " " + SPACE)
         if self.lines:
             text = text.replace("\n", " \n ")
-        return b"".join(map(self.words.__getitem__, text.split(" ")))
+        return text.split(" ")
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Ids of each text in turn."""
+        if self.words is None:
+            self.words = WordMemory(self._solve)
+        for some in _grouped(texts):
+            self.words.renew()
+            split = [self.split(text) for text in some]
+            if self.paths:
+                self.words.learn(set(chain.from_iterable(split)), self.paths.solve)
+            for words in split:
+                yield b"".join(map(self.words.__getitem__, words))
+
+    def encode(self, text: str) -> bytes:
+        return next(self.encode_all([text]))
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids; control pieces have none."""
@@ -232,8 +264,8 @@ def encoded(text: Column, model: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         ids, ends = bytearray(), [0]
-        for text in texts:
-            ids += model.value.encode(text.as_py() or "")
+        for coded in model.value.encode_all(text.as_py() or "" for text in texts):
+            ids += coded
             ends.append(len(ids) // 4)
         # The array takes over the buffer: a batch of long texts is held once.
         values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(ids)])

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 
 
 class WordMemory(dict):
@@ -23,6 +24,13 @@ class WordMemory(dict):
         self[word] = found
         return found
 
+    def learn(self, words: Iterable[str], solve: Callable[[Sequence[str]], dict[str, bytes]]) -> None:
+        """Work out the new ones of ``words`` together; what ``solve`` leaves out is worked out when asked for."""
+        found = {}
+        for some in batched((w for w in words if w not in self and w not in self.older), 20_000):
+            found.update(solve(some))
+        self.update(found)
+
     def renew(self) -> None:
         if len(self) > self.most:
             self.older = dict(self)

@@ -41,6 +41,22 @@ def test_paths_equal_the_library():
         assert transducer.decode(ids) == library.decode(ids)
 
 
+def test_new_words_are_solved_together(monkeypatch):
+    model_file = os.path.join(folder(), "piece_bpe_32k.model")
+    with open(model_file, "rb") as file:
+        transducer = pieces.PieceTransducer(file.read())
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    alone, search = [], transducer.shortest_path
+    monkeypatch.setattr(transducer, "shortest_path", lambda word: alone.append(word) or search(word))
+    monkeypatch.setattr(pieces, "TOGETHER", 5000)
+    draw = random.Random(4)
+    words = ["".join(draw.choices("etaoinshrdluE,.%é", k=draw.randint(1, 20))) for _ in range(20_000)]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, len(words), 50)] + ["", "a\n\nb", "long" * 50, "\U00013000x"]
+    got = [np.frombuffer(ids, np.int32).tolist() for ids in transducer.encode_all(texts)]
+    assert got == [library.encode(text) for text in texts]
+    assert {w.lstrip("▁") for w in alone} == {"", "\n", "long" * 50, "\U00013000x"}  # too long, or without pieces
+
+
 def test_columns_round_trip(spark):
     model = pieces.load_pieces(spark, os.path.join(folder(), "piece_bpe_32k.model"))
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "id long, text string")
